@@ -1,0 +1,22 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def left_join_non_null(
+    left: DataFrame, right: DataFrame, left_key: Column, right_key: Column, key_guard: Column
+) -> DataFrame:
+    """Left join in which rows whose key is NULL skip the shuffle.
+
+    NULL keys never match, but an ordinary shuffle join still hashes every one of
+    them to the same task.  Rows with a NULL ``key_guard`` go straight to the
+    output with NULLs for the right side; only keyed rows are joined.
+    """
+    keyed = left.where(key_guard.isNotNull()).join(right, left_key == right_key, "left")
+    unkeyed = left.where(key_guard.isNull())
+    for field in right.schema.fields:
+        unkeyed = unkeyed.withColumn(field.name, F.lit(None).cast(field.dataType))
+    return keyed.unionByName(unkeyed)
