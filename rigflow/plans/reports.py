@@ -159,8 +159,11 @@ def measure_rule_columns(
     }
 
 
-def measure_report(detail: DataFrame) -> DataFrame:
-    """Measure workflow report over ``measure_detail`` rows."""
+def measure_report(detail: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Measure workflow report over ``measure_detail`` rows.
+
+    ``carry`` names detail columns to keep after the report columns.
+    """
     rules = measure_rule_columns(
         "medida_texto_status_sistema", "medida_texto_status_usuario",
         "medida_numero_ordem_manuntecao", "medida_codigo_code_medida",
@@ -208,6 +211,7 @@ def measure_report(detail: DataFrame) -> DataFrame:
         rules["quit"].alias("quit"),
         rules["canc"].alias("canc"),
         rules["dt_encerramento"].alias("dt_encerramento"),
+        *carry,
     )
 
 
