@@ -27,7 +27,6 @@ from rigflow.functions.text import (
     strip_spaces,
     system_code,
 )
-from rigflow.operators.joins import left_join_non_null
 from rigflow.sources.tables import Tables
 
 NOTE_DETAIL_COLUMNS = [
@@ -120,17 +119,23 @@ def measure_detail(
     obj = F.col("medida_numero_objeto")
     if normalize_keys:
         text = text.withColumn("__text_key", strip_spaces("txt_longo_telo_cd_objeto"))
-        with_measures = with_measures.withColumn("__obj_key", strip_spaces(obj))
-        text_key, obj_key = F.col("__text_key"), F.col("__obj_key")
+        text_key = F.col("__text_key")
+        obj_key = strip_spaces(obj)
     else:
-        with_measures = with_measures.withColumn("__obj_key", obj)
-        text_key, obj_key = F.col("txt_longo_telo_cd_objeto"), F.col("__obj_key")
-
-    # Notes without measures carry NULL object keys; keep them out of the shuffles.
-    with_text = left_join_non_null(with_measures, text, obj_key, text_key, F.col("__obj_key"))
-    detail = left_join_non_null(
-        with_text, miles, F.col("__obj_key"), F.col("status_hiso_cd_objeto"), F.col("__obj_key")
+        text_key = F.col("txt_longo_telo_cd_objeto")
+        obj_key = obj
+    with_measures = with_measures.withColumn("__obj_key", obj_key)
+
+    # Notes without measures carry NULL object keys: they skip both joins instead of
+    # being hashed into one task.
+    keyed = with_measures.where(F.col("__obj_key").isNotNull())
+    keyed = keyed.join(text, F.col("__obj_key") == text_key, "left").join(
+        miles, F.col("__obj_key") == F.col("status_hiso_cd_objeto"), "left"
     )
+    unkeyed = with_measures.where(F.col("__obj_key").isNull())
+    for field in text.schema.fields + miles.schema.fields:
+        unkeyed = unkeyed.withColumn(field.name, F.lit(None).cast(field.dataType))
+    detail = keyed.unionByName(unkeyed)
     return detail.select(
         *[f"nota_{c}" for c in NOTE_DETAIL_COLUMNS],
         *[f"medida_{c}" for c in MEASURE_DETAIL_COLUMNS],
