@@ -25,7 +25,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if hasattr(v, "item"):
@@ -42,7 +42,16 @@ def rows_of_duck(con, sql):
 
 
 def _key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+    return tuple(
+        (v is None, str(type(v)), (round(v, 3) if isinstance(v, float) else v) if v is not None else 0)
+        for v in row
+    )
+
+
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def assert_same_rows(spark_df, con, sql):
@@ -52,4 +61,4 @@ def assert_same_rows(spark_df, con, sql):
     want = sorted(rows_of_duck(con, sql), key=_key)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert len(g) == len(w) and all(_same(a, b) for a, b in zip(g, w)), (g, w)
