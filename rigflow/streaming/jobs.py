@@ -70,8 +70,8 @@ def idempotent_append(table_root: str, columns: list[str]) -> Callable[[DataFram
         spark = batch.sparkSession
         rows = batch.select(*columns).distinct()
         if fs.exists(spark, table_root):
-            others = spark.read.parquet(table_root).where(F.col(BATCH) != batch_id).select(*columns)
-            rows = rows.subtract(others)
+            stored = spark.read.schema(rows.schema.add(BATCH, "long")).parquet(table_root)
+            rows = rows.subtract(stored.where(F.col(BATCH) != batch_id).select(*columns))
         (
             rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
@@ -84,9 +84,10 @@ def idempotent_append(table_root: str, columns: list[str]) -> Callable[[DataFram
 
 
 def read_appended(spark: SparkSession, table_root: str, columns: list[str], schema_of: DataFrame) -> DataFrame:
+    schema = schema_of.select(*columns).schema
     if not fs.exists(spark, table_root):
-        return spark.createDataFrame([], schema_of.select(*columns).schema)
-    return spark.read.parquet(table_root).select(*columns)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema.add(BATCH, "long")).parquet(table_root).select(*columns)
 
 
 def stream_scoped_append(spark: SparkSession, tables_dir: str, feed: str, key: str, strip_key: bool, columns: list[str], root: str | None = None) -> DataFrame:

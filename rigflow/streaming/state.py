@@ -34,7 +34,8 @@ class KeyedTable:
         # Dynamic partition overwrite writes no _SUCCESS marker at the root.
         if not fs.exists(self.spark, self.root):
             return self.spark.createDataFrame([], self.schema).withColumn(BUCKET, F.lit(0))
-        return self.spark.read.parquet(self.root)
+        stored = StructType(self.schema.fields).add(BUCKET, "int")
+        return self.spark.read.schema(stored).parquet(self.root)
 
     def read(self) -> DataFrame:
         return self._raw().drop(BUCKET).select(*self.schema.fieldNames())
