@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.ml.feature import (
     CountVectorizer,
     HashingTF,
@@ -70,13 +72,25 @@ def classifier(categorical: list[str], numeric: list[str], text: str | None, lab
             HashingTF(inputCol="__tokens", outputCol="__tf", numFeatures=TEXT_FEATURES),
         ]
         inputs.append("__tf")
-    stages += [
-        VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep"),
-        LogisticRegression(labelCol=label, featuresCol="features", regParam=0.05, elasticNetParam=0.0, maxIter=50),
-    ]
+    lr = LogisticRegression(labelCol=label, featuresCol="features", elasticNetParam=0.0, maxIter=50)
+    stages += [VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep"), lr]
     return Pipeline(stages=stages)
 
 
+# Regularisation strengths tried; the strongest one is close to predicting the base rate.
+REG_PARAMS = [0.003, 0.03, 0.3, 3.0]
+
+
+def tuned(pipeline: Pipeline, label: str = "label") -> TrainValidationSplit:
+    """Pick the regularisation by log loss on a validation fifth of the training rows."""
+    lr = pipeline.getStages()[-1]
+    grid = ParamGridBuilder().addGrid(lr.regParam, REG_PARAMS).build()
+    evaluator = MulticlassClassificationEvaluator(labelCol=label, metricName="logLoss")
+    return TrainValidationSplit(
+        estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, trainRatio=0.8, seed=SEED
+    )
+
+
 def probability(scored: DataFrame) -> F.Column:
     return vector_to_array("probability")[1]
 
@@ -92,7 +106,7 @@ def log_loss(scored: DataFrame, label: str = "label", p: F.Column | None = None)
 def holdout_report(train: DataFrame, pipeline: Pipeline) -> dict:
     """Fit on 80% of the training rows; log loss of the model and of the constant rate on the rest."""
     fit_part, held = train.randomSplit([1 - HOLDOUT, HOLDOUT], seed=SEED)
-    model = pipeline.fit(fit_part)
+    model = tuned(pipeline).fit(fit_part)
     rate = fit_part.agg(F.avg("label")).first()[0]
     scored = model.transform(held)
     return {
@@ -128,7 +142,7 @@ def predict_note_cancellation(notes: DataFrame) -> DataFrame:
     """Cancellation probability of every open non-ZR note, learned from settled notes."""
     train, open_notes = note_cancellation_training(notes)
     train, open_notes = category_values(train, NOTE_CATEGORICAL), category_values(open_notes, NOTE_CATEGORICAL)
-    model = classifier(NOTE_CATEGORICAL, [], "texto_breve").fit(train)
+    model = tuned(classifier(NOTE_CATEGORICAL, [], "texto_breve")).fit(train)
     return model.transform(open_notes).select("nota", probability(open_notes).alias("probabilidade"))
 
 
@@ -152,7 +166,7 @@ def predict_measure_overdue(summary: DataFrame) -> DataFrame:
     """Lateness probability of pending measures with a due date, learned from closed measures."""
     train, pending = measure_lateness_rows(summary)
     train, pending = category_values(train, MEASURE_CATEGORICAL), category_values(pending, MEASURE_CATEGORICAL)
-    model = classifier(MEASURE_CATEGORICAL, ["dias_ph_venc"], None).fit(train)
+    model = tuned(classifier(MEASURE_CATEGORICAL, ["dias_ph_venc"], None)).fit(train)
     return model.transform(pending).select("numero_objeto", probability(pending).alias("probabilidade"))
 
 
@@ -181,14 +195,16 @@ TOP_TERMS = 6
 def notification_text_topics(notes: DataFrame, long_text: DataFrame, topics: int = TOPICS) -> DataFrame:
     """Maintenance topics learned with LDA from note short texts and measure long texts.
 
-    One row per document (fonte 'nota' or 'medida'): its most likely topic, that
+    One row per document (a note, or a measure's text of one type): its most likely topic, that
     topic's weight in the document and the topic's leading words.
     """
     note_docs = current_notes(notes).select(
-        F.lit("nota").alias("fonte"), F.col("nota").alias("documento"), F.col("texto_breve").alias("texto")
+        F.lit("nota").alias("fonte"), F.col("nota").alias("documento"),
+        F.lit(None).cast("string").alias("tipo_texto"), F.col("texto_breve").alias("texto"),
     )
     text_docs = measure_text_assembled(long_text).select(
-        F.lit("medida").alias("fonte"), F.col("objeto").alias("documento"), "texto"
+        F.lit("medida").alias("fonte"), F.col("objeto").alias("documento"),
+        F.col("telo_cd_tipo_texto").alias("tipo_texto"), "texto",
     )
     docs = note_docs.unionByName(text_docs).where(F.col("texto").isNotNull())
     prep = Pipeline(
@@ -209,9 +225,9 @@ def notification_text_topics(notes: DataFrame, long_text: DataFrame, topics: int
     dist = vector_to_array("__dist")
     best = F.array_position(dist, F.array_max(dist)) - 1
     out = lda.transform(counted).select(
-        "fonte", "documento", best.cast("int").alias("topico"), F.array_max(dist).alias("peso")
+        "fonte", "documento", "tipo_texto", best.cast("int").alias("topico"), F.array_max(dist).alias("peso")
     )
-    return out.join(F.broadcast(terms), "topico").select("fonte", "documento", "topico", "peso", "termos")
+    return out.join(F.broadcast(terms), "topico").select("fonte", "documento", "tipo_texto", "topico", "peso", "termos")
 
 
 # ------------------------------------------------------------ entry points
