@@ -27,6 +27,7 @@ from rigflow.functions.text import (
     strip_spaces,
     system_code,
 )
+from rigflow.operators.skew import DEFAULT_HOT_ROWS, salted_left_join
 from rigflow.sources.tables import Tables
 
 NOTE_DETAIL_COLUMNS = [
@@ -96,17 +97,20 @@ def measure_detail(
     long_text: DataFrame,
     history: DataFrame,
     normalize_keys: bool = False,
+    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """ZR notes x measures x long-text lines, with the milestone dates of each measure.
 
     Keys compare as stored unless ``normalize_keys``, which removes every space
-    from both sides of the text and milestone joins.
+    from both sides of the text and milestone joins.  The two fan-out joins
+    (measures of a note, lines of a measure) salt keys with more than
+    ``hot_rows`` rows on the many side.
     """
     zr = notes.where(is_zr()).select(
         *[F.col(c).alias(f"nota_{c}") for c in NOTE_DETAIL_COLUMNS]
     )
     meas = measures.select(*[F.col(c).alias(f"medida_{c}") for c in MEASURE_DETAIL_COLUMNS])
-    with_measures = zr.join(meas, F.col("nota_nota") == F.col("medida_numero_nota"), "left")
+    with_measures = salted_left_join(zr, meas, "nota_nota", "medida_numero_nota", hot_rows)
 
     text = long_text.select(
         F.col("telo_cd_objeto").alias("txt_longo_telo_cd_objeto"),
@@ -119,17 +123,16 @@ def measure_detail(
     obj = F.col("medida_numero_objeto")
     if normalize_keys:
         text = text.withColumn("__text_key", strip_spaces("txt_longo_telo_cd_objeto"))
-        text_key = F.col("__text_key")
         obj_key = strip_spaces(obj)
     else:
-        text_key = F.col("txt_longo_telo_cd_objeto")
+        text = text.withColumn("__text_key", F.col("txt_longo_telo_cd_objeto"))
         obj_key = obj
     with_measures = with_measures.withColumn("__obj_key", obj_key)
 
     # Notes without measures carry NULL object keys: they skip both joins instead of
     # being hashed into one task.
     keyed = with_measures.where(F.col("__obj_key").isNotNull())
-    keyed = keyed.join(text, F.col("__obj_key") == text_key, "left").join(
+    keyed = salted_left_join(keyed, text, "__obj_key", "__text_key", hot_rows).join(
         miles, F.col("__obj_key") == F.col("status_hiso_cd_objeto"), "left"
     )
     unkeyed = with_measures.where(F.col("__obj_key").isNull())

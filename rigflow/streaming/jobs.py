@@ -19,6 +19,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from rigflow.functions.text import norm_code, strip_spaces
 from rigflow.operators import upsert as up
@@ -70,7 +71,7 @@ def idempotent_append(table_root: str, columns: list[str]) -> Callable[[DataFram
         spark = batch.sparkSession
         rows = batch.select(*columns).distinct()
         if fs.exists(spark, table_root):
-            stored = spark.read.schema(rows.schema.add(BATCH, "long")).parquet(table_root)
+            stored = spark.read.schema(StructType(rows.schema.fields).add(BATCH, LongType())).parquet(table_root)
             rows = rows.subtract(stored.where(F.col(BATCH) != batch_id).select(*columns))
         (
             rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
@@ -87,7 +88,7 @@ def read_appended(spark: SparkSession, table_root: str, columns: list[str], sche
     schema = schema_of.select(*columns).schema
     if not fs.exists(spark, table_root):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema.add(BATCH, "long")).parquet(table_root).select(*columns)
+    return spark.read.schema(StructType(schema.fields).add(BATCH, LongType())).parquet(table_root).select(*columns)
 
 
 def stream_scoped_append(spark: SparkSession, tables_dir: str, feed: str, key: str, strip_key: bool, columns: list[str], root: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
 from rigflow.sources import fs
 
@@ -34,7 +34,7 @@ class KeyedTable:
         # Dynamic partition overwrite writes no _SUCCESS marker at the root.
         if not fs.exists(self.spark, self.root):
             return self.spark.createDataFrame([], self.schema).withColumn(BUCKET, F.lit(0))
-        stored = StructType(self.schema.fields).add(BUCKET, "int")
+        stored = StructType(self.schema.fields).add(BUCKET, IntegerType())
         return self.spark.read.schema(stored).parquet(self.root)
 
     def read(self) -> DataFrame:

@@ -97,3 +97,17 @@ def test_similar_pairs_match_brute_force(spark):
             if sim >= 0.8:
                 want[(a, b)] = round(sim, 9)
     assert want and got == want
+
+
+def test_salted_left_join_equals_plain_left_join(spark):
+    from rigflow.operators.skew import salted_left_join
+
+    left = spark.createDataFrame(
+        [("hot", 1), ("hot", 2), ("cold", 3), ("none", 4), (None, 5)], "k string, a int"
+    )
+    right_rows = [("hot", i % 7) for i in range(200)] + [("cold", 1), ("cold", 1), ("other", 9)]
+    right = spark.createDataFrame(right_rows, "rk string, b int")
+    got = salted_left_join(left, right, "k", "rk", hot_rows=10)
+    want = left.join(right, left["k"] == right["rk"], "left")
+    norm = lambda df: sorted((r["k"] or "", r["a"], r["rk"] or "", -1 if r["b"] is None else r["b"]) for r in df.collect())
+    assert norm(got) == norm(want)

@@ -31,3 +31,11 @@ def test_publish_report_views_counts(spark, sf001):
     }
     assert out["measure_report"][0] == out["measure_detail"][0]
     assert spark.sql("SELECT count(*) FROM work_order_report").first()[0] == out["work_order_report"][0]
+
+
+def test_measure_detail_with_every_key_salted_matches_reference_sql(spark, odd_dir):
+    from rigflow.sources.tables import Tables
+
+    t = Tables(spark, odd_dir)
+    df = reports.measure_detail(t.notifications, t.measures, t.long_text, t.status_history, hot_rows=1)
+    assert_same_rows(df, duck(odd_dir), sql_text("measure_detail"))
