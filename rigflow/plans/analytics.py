@@ -21,6 +21,7 @@ from rigflow.functions.text import (
     system_code,
 )
 from rigflow.functions.versions import current_measures, current_notes, current_orders
+from rigflow.operators.quantiles import exact_median
 from rigflow.operators.sequence import DEFAULT_CHUNK_ROWS, with_successor
 from rigflow.plans.history import measure_text_assembled
 from rigflow.plans.reports import (
@@ -44,6 +45,7 @@ MEASURE_TEXT_TYPE = "LTXT"
 AGE_BUCKETS = [("0-30", 0), ("31-90", 31), ("91-365", 91), (">365", 366)]
 
 TOP_EQUIPMENT = 10
+MICROS_PER_DAY = 86_400_000_000.0
 REPEAT_WINDOW_HOURS = 30 * 24
 
 
@@ -113,16 +115,28 @@ def sla_compliance_by_platform(summary: DataFrame) -> DataFrame:
 
 
 def ph_to_closure_days_by_platform(summary: DataFrame) -> DataFrame:
-    """Exact median and mean days from action-plan approval to closure, per platform."""
+    """Exact median and mean days from action-plan approval to closure, per platform.
+
+    The median is found by interval narrowing over whole microseconds
+    (``exact_median``), so no platform's values are gathered in one task.
+    """
     rows = summary.where(
         F.col("dt_ph").isNotNull()
         & F.col("dt_encerramento").isNotNull()
         & (F.col("dt_encerramento") >= F.col("dt_ph"))
-    ).select("cod_plat", days_between("dt_encerramento", "dt_ph").alias("dias"))
-    return rows.groupBy("cod_plat").agg(
-        F.count(F.lit(1)).alias("n_medidas"),
-        F.median("dias").alias("mediana_dias"),
-        F.avg("dias").alias("media_dias"),
+    ).select(
+        "cod_plat",
+        F.timestamp_diff("MICROSECOND", F.col("dt_ph"), F.col("dt_encerramento")).alias("micros"),
+    )
+    means = rows.groupBy("cod_plat").agg(
+        F.avg(F.col("micros") / F.lit(MICROS_PER_DAY)).alias("media_dias")
+    )
+    medians = exact_median(rows, "cod_plat", "micros")
+    return medians.join(means, medians["cod_plat"].eqNullSafe(means["cod_plat"])).select(
+        medians["cod_plat"],
+        F.col("n").alias("n_medidas"),
+        (F.col("median") / F.lit(MICROS_PER_DAY)).alias("mediana_dias"),
+        "media_dias",
     )
 
 

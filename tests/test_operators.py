@@ -111,3 +111,22 @@ def test_salted_left_join_equals_plain_left_join(spark):
     want = left.join(right, left["k"] == right["rk"], "left")
     norm = lambda df: sorted((r["k"] or "", r["a"], r["rk"] or "", -1 if r["b"] is None else r["b"]) for r in df.collect())
     assert norm(got) == norm(want)
+
+
+def test_exact_median_matches_sorting(spark):
+    import statistics
+
+    from rigflow.operators.quantiles import exact_median
+
+    rnd = random.Random(5)
+    rows = [("hot", rnd.randint(-10**12, 10**12)) for _ in range(3001)]
+    rows += [("even", v) for v in (5, 1, 9, 7)] + [("one", 42), ("dups", 3), ("dups", 3), ("dups", 3), ("dups", 8)]
+    rows += [(None, 11), (None, 12), ("nulls", None), ("nulls", 2)]
+    df = spark.createDataFrame(rows, "g string, v long")
+    got = {r["g"]: (r["n"], r["median"]) for r in exact_median(df, "g", "v", bins=16).collect()}
+    groups = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    want = {g: (len(vs), float(statistics.median(vs))) for g, vs in groups.items()}
+    assert got == want
