@@ -164,3 +164,30 @@ def test_stream_append_restart_is_exactly_once(spark, tables):
     # a restart on the same checkpoint finds nothing new and changes nothing
     again = streams.stream_scoped_append(spark, tables, "status_history", "hiso_cd_objeto", False, HISTORY_COLUMNS, root=root)
     assert again.count() == n1 == 3
+
+
+def test_streams_over_many_micro_batches_equal_batch_results(spark, tables):
+    """History split into several files streams one file per micro-batch; late and repeated rows included."""
+    from rigflow.plans.reports import measure_milestones
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ["platforms", "load_control", "notifications", "measures", "long_text", "equipment",
+                 "equipment_target", "func_locations", "func_locations_target"]:
+        spark.read.parquet(f"{tables}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    rows = []
+    for i in range(60):
+        obj = ["QM1", "QM 1", "QM2", "QM9"][i % 4]
+        code = ["PH", "MSUC", "ELIM", "CANC", "INIT", "ph "][i % 6]
+        rows.append(hist(obj, i % 5, T0 + dt.timedelta(hours=i), code=code, inactive=[None, None, "X", ""][i % 4]))
+    rows += rows[:7]  # exact repeats arriving in a later batch
+    df = spark.createDataFrame(rows, HISTORY_SCHEMA)
+    # late rows (old change dates) land in the last file
+    df.repartition(5).write.parquet(f"{folder}/status_history.parquet")
+    got = {tuple(r) for r in streams.run_stream_measure_milestones(spark, folder).collect()}
+    want = {tuple(r) for r in measure_milestones(spark.read.parquet(f"{folder}/status_history.parquet")).collect()}
+    assert got == want and got
+    daily = {(r["dia"], r["codigo"]): r["n_mudancas"] for r in streams.run_stream_daily_status_counts(spark, folder).collect()}
+    assert sum(daily.values()) == len(rows)
+    appended = streams.run_stream_status_history_append(spark, folder)
+    batch = spark.read.parquet(f"{folder}/status_history.parquet").where(F.col("hiso_cd_objeto") == "QM1").distinct()
+    assert sorted(map(tuple, appended.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
