@@ -165,8 +165,9 @@ def notification_backlog_by_platform_stage(notes: DataFrame) -> DataFrame:
     return notification_backlog(current_note_report(notes))
 
 
-def notification_backlog(report: DataFrame) -> DataFrame:
-    return report.groupBy("cod_plat", "sit_notas").agg(
+def notification_backlog(report: DataFrame, extra_keys: list[str] = ()) -> DataFrame:
+    """Counts per platform and stage (and any ``extra_keys``) over notification report rows."""
+    return report.groupBy(*extra_keys, "cod_plat", "sit_notas").agg(
         F.count(F.lit(1)).alias("n_notas"),
         F.count_if(F.col("pend") == 1).alias("n_pend"),
         F.count_if(F.col("quit") == 1).alias("n_quit"),

@@ -19,7 +19,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import IntegerType, LongType, StructType
 
 from rigflow.functions.text import norm_code, strip_spaces
 from rigflow.operators import upsert as up
@@ -32,6 +32,7 @@ from rigflow.session import new_run_folder
 from rigflow.sources import fs
 from rigflow.sources.store import SnapshotTable
 from rigflow.sources.tables import Tables
+from rigflow.streaming.state import BUCKET as BUCKET_COL
 from rigflow.streaming.state import KeyedTable, replace_by_key
 
 BATCH = "batch_id"
@@ -158,28 +159,56 @@ def run_stream_equipment_upsert(spark: SparkSession, tables_dir: str) -> DataFra
 
 # -------------------------------------------------------------- aggregates
 
+BACKLOG_COUNTS = ["n_notas", "n_pend", "n_quit", "n_canc"]
+
+
 def run_stream_notification_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-platform, per-stage backlog of non-ZR notes, kept current as note versions stream in.
 
-    State is the current version of every note, in a keyed table: a batch's
-    versions replace a note's row only when newer (latest load time, ties to
-    the greatest row), so a late older version changes nothing.
+    State is the current version of every note in a bucketed keyed table: a
+    batch's versions replace a note's row only when newer (latest load time,
+    ties to the greatest row), so a late older version changes nothing.  The
+    backlog is kept as partial counts per bucket; a micro-batch recounts only
+    the buckets it touched, so its cost follows the batch.  Both steps derive
+    from the merged state, so a replayed batch rewrites the same rows.
     """
     t = Tables(spark, tables_dir)
     root = new_run_folder(spark, "stream_notification_backlog")
     notes_schema = t.notifications.schema
     columns = notes_schema.fieldNames()
-    current = KeyedTable(spark, f"{root}/current_notes", ["nota"], notes_schema)
+    current = KeyedTable(spark, f"{root}/current_notes", ["nota"], notes_schema, buckets=256)
     merge = newest_wins("nota", "data_hora_atualizacao_ods", columns)
-    backlog = SnapshotTable(spark, f"{root}/backlog")
+    partials_root = f"{root}/backlog_partials"
+    partial_schema = spark.createDataFrame(
+        [], "cod_plat string, sit_notas string, n_notas long, n_pend long, n_quit long, n_canc long, __marker boolean"
+    ).schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         latest = latest_per_key(batch, ["nota"], "data_hora_atualizacao_ods")
-        current.merge(latest, merge)
-        backlog.write(notification_backlog(notification_report(current.read())))
+        touched = current.merge(latest, merge)
+        if not touched:
+            return
+        counts = notification_backlog(notification_report(current.read_buckets(touched)).withColumn(
+            BUCKET_COL, current.bucket_of(F.col("nota_nr"))
+        ), extra_keys=[BUCKET_COL]).withColumn("__marker", F.lit(False))
+        # one marker row per touched bucket, so a bucket whose notes all left the backlog is rewritten too
+        markers = spark.createDataFrame([(b,) for b in touched], f"{BUCKET_COL} int").select(
+            F.lit(None).cast("string").alias("cod_plat"), F.lit(None).cast("string").alias("sit_notas"),
+            *[F.lit(0).cast("long").alias(c) for c in BACKLOG_COUNTS], F.lit(True).alias("__marker"), BUCKET_COL,
+        )
+        (
+            counts.select(*partial_schema.fieldNames(), BUCKET_COL).unionByName(markers)
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET_COL).parquet(partials_root)
+        )
 
     run_to_end(read_stream(spark, t, "notifications"), handle, f"{root}/checkpoint")
-    return backlog.read()
+    if not fs.exists(spark, partials_root):
+        return spark.createDataFrame([], "cod_plat string, sit_notas string, n_notas long, n_pend long, n_quit long, n_canc long")
+    partials = spark.read.schema(StructType(partial_schema.fields).add(BUCKET_COL, IntegerType())).parquet(partials_root)
+    return partials.where(~F.col("__marker")).groupBy("cod_plat", "sit_notas").agg(
+        *[F.sum(c).cast("long").alias(c) for c in BACKLOG_COUNTS]
+    )
 
 
 def run_stream_measure_milestones(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,7 +28,15 @@ class KeyedTable:
         self.buckets = buckets
 
     def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+        return self.bucket_of(*[F.col(k) for k in self.keys])
+
+    def bucket_of(self, *key_cols: F.Column) -> F.Column:
+        """The bucket of a key given as columns (same hash as the table's own keys)."""
+        return F.pmod(F.xxhash64(*key_cols), F.lit(self.buckets)).cast("int")
+
+    def read_buckets(self, buckets: list[int]) -> DataFrame:
+        """Rows of the given buckets only (partition pruning on the bucket folders)."""
+        return self._raw().where(F.col(BUCKET).isin(buckets)).drop(BUCKET).select(*self.schema.fieldNames())
 
     def _raw(self) -> DataFrame:
         # Dynamic partition overwrite writes no _SUCCESS marker at the root.
@@ -40,12 +48,15 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self._raw().drop(BUCKET).select(*self.schema.fieldNames())
 
-    def merge(self, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the rows of the touched buckets by ``combine(old rows of those buckets, updates)``."""
+    def merge(self, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[int]:
+        """Replace the rows of the touched buckets by ``combine(old rows of those buckets, updates)``.
+
+        Returns the touched buckets (at most ``buckets`` numbers).
+        """
         upd = updates.withColumn(BUCKET, self._bucket())
-        touched = [r[BUCKET] for r in upd.select(BUCKET).distinct().collect()]
+        touched = sorted(r[BUCKET] for r in upd.select(BUCKET).distinct().collect())
         if not touched:
-            return
+            return touched
         old = self._raw().where(F.col(BUCKET).isin(touched))
         merged = combine(old.drop(BUCKET), upd.drop(BUCKET)).withColumn(BUCKET, self._bucket())
         (
@@ -55,6 +66,7 @@ class KeyedTable:
             .partitionBy(BUCKET)
             .parquet(self.root)
         )
+        return touched
 
 
 def replace_by_key(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:

@@ -191,3 +191,17 @@ def test_streams_over_many_micro_batches_equal_batch_results(spark, tables):
     appended = streams.run_stream_status_history_append(spark, folder)
     batch = spark.read.parquet(f"{folder}/status_history.parquet").where(F.col("hiso_cd_objeto") == "QM1").distinct()
     assert sorted(map(tuple, appended.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
+
+
+def test_backlog_stream_ignores_late_older_versions(spark, odd_dir):
+    from rigflow.plans.analytics import notification_backlog_by_platform_stage
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    notes = spark.read.parquet(f"{odd_dir}/notifications.parquet")
+    # newest versions first, older ones in later files: late versions must change nothing
+    notes.orderBy(F.col("data_hora_atualizacao_ods").desc()).repartitionByRange(
+        4, F.col("data_hora_atualizacao_ods").desc()
+    ).write.parquet(f"{folder}/notifications.parquet")
+    got = {tuple(r) for r in streams.run_stream_notification_backlog(spark, folder).collect()}
+    want = {tuple(r) for r in notification_backlog_by_platform_stage(notes).collect()}
+    assert got == want
