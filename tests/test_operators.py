@@ -130,3 +130,9 @@ def test_exact_median_matches_sorting(spark):
             groups.setdefault(g, []).append(v)
     want = {g: (len(vs), float(statistics.median(vs))) for g, vs in groups.items()}
     assert got == want
+
+
+def test_platform_predicates_cover_each_code_once():
+    from rigflow.sources.jdbc import platform_predicates
+
+    assert platform_predicates("loc", ["900001", "90'2"]) == ["loc LIKE '900001%'", "loc LIKE '90''2%'"]
