@@ -22,7 +22,7 @@ import datetime as dt
 import getpass
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -166,9 +166,13 @@ def run_upsert(
     _, quarantined = up.split_quarantine(extracted, spec.key)
     quarantined.write.mode("append").parquet(f"{wh.root}/quarantine/{spec.name}")
 
-    # Stage the change set so the upsert, the counts and the bookmark see the same rows.
+    # Stage the change set so the upsert, the counts and the bookmark see the same rows;
+    # its size and latest change time are observed while it is written.
     staging = StagingTable(wh.spark, wh.run_folder(f"staging/{spec.name}"))
-    staged = staging.overwrite(marked)
+    staged_stats = Observation(f"{spec.name}_changes")
+    staged = staging.overwrite(
+        marked.observe(staged_stats, F.max(spec.time_col).alias("w"), F.count(F.lit(1)).alias("n"))
+    )
     kept = staged.drop("acao")
     target = wh.targets[spec.target]
     new_target = up.upsert(target.read(), kept, spec.key)
@@ -178,7 +182,7 @@ def run_upsert(
         )
     try:
         path = target.write(new_target)
-        stats = kept.agg(F.max(spec.time_col).alias("w"), F.count(F.lit(1)).alias("n")).first()
+        stats = staged_stats.get
     finally:
         staging.drop()
     run = UpsertRun(spec, extracted, kept)
@@ -273,23 +277,28 @@ def run_append(
     platforms: list[str] | None = None,
     ignore_watermark: bool = False,
 ) -> AppendRun:
-    """Append the new scoped rows, then (optionally) move the bookmark to the batch's latest load time."""
+    """Append the new scoped rows, then (optionally) move the bookmark to the batch's latest load time.
+
+    Two write jobs: the batch is staged (its latest load time observed while it
+    is written), then the rows not yet in the table are appended (their number
+    observed while they are written).
+    """
     watermark = ctl.read_watermark(wh.control.read(), spec.name)
     scope = platforms if platforms is not None else wh.scope_codes()
     staging = StagingTable(wh.spark, wh.run_folder(f"staging/{spec.name}"))
-    batch = staging.overwrite(append_batch(wh, spec, watermark, scope, ignore_watermark))
+    staged_stats = Observation(f"{spec.name}_batch")
+    batch = staging.overwrite(
+        append_batch(wh, spec, watermark, scope, ignore_watermark).observe(
+            staged_stats, F.max(spec.time_col).alias("latest")
+        )
+    )
     try:
         table = wh.appends[spec.name]
         fresh = new_rows(batch, table.read(), spec, None if ignore_watermark else watermark)
-        staged_new = StagingTable(wh.spark, wh.run_folder(f"staging/{spec.name}-new"))
-        try:
-            fresh = staged_new.overwrite(fresh)
-            appended = fresh.count()
-            if appended:
-                table.append(fresh)
-        finally:
-            staged_new.drop()
-        latest = batch.agg(F.max(spec.time_col)).first()[0]
+        appended_stats = Observation(f"{spec.name}_appended")
+        table.append(fresh.observe(appended_stats, F.count(F.lit(1)).alias("rows")))
+        appended = appended_stats.get["rows"]
+        latest = staged_stats.get["latest"]
     finally:
         staging.drop()
     if advance:
