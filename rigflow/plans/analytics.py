@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rigflow.functions import status as st
 from rigflow.functions.text import (
     days_between,
     hours_between,
@@ -404,3 +405,32 @@ def run_measure_order_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_platform_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return platform_overview(Tables(spark, tables_dir))
+
+
+# ------------------------------------------------------- cross-object checks
+
+# Note stages that mean the note itself is finished.
+FINISHED_NOTE_STAGES = ["5 - QUITADA/ENCERRADA", "6 - ELIMINADA"]
+
+
+def closed_notes_with_open_measures(notes: DataFrame, measures: DataFrame, history: DataFrame) -> DataFrame:
+    """Current ZR notes whose own status says settled or eliminated while measures are still pending.
+
+    The note stage uses the note rules on the note's status; pending measures
+    come from the measure summary of the same notes.
+    """
+    cur = current_notes(notes).where(is_zr())
+    status = st.status_string("status_sistema", "status_usuario")
+    staged = cur.select(
+        "nota", platform_code("local_instalacao").alias("cod_plat"),
+        st.note_stage(status, F.col("ordem")).alias("sit_nota"),
+    ).where(F.col("sit_nota").isin(*FINISHED_NOTE_STAGES))
+    pending = measure_summary(notes, measures, history, None).where(F.col("pend") == 1).groupBy("nota").agg(
+        F.count(F.lit(1)).alias("n_medidas_pendentes")
+    )
+    return staged.join(pending, "nota")
+
+
+def run_closed_notes_with_open_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return closed_notes_with_open_measures(t.notifications, t.measures, t.status_history)

@@ -52,3 +52,26 @@ def run_equipment_current_snapshot(spark: SparkSession, tables_dir: str) -> Data
 
 def run_equipment_location_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return equipment_location_history(Tables(spark, tables_dir).equipment)
+
+
+def equipment_platform_moves(feed: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Moves of equipment between platforms, from consecutive location intervals.
+
+    One row per (origin platform, destination platform) with the number of moves
+    and of distinct pieces of equipment moved; a move between two known
+    locations whose first six characters differ.
+    """
+    intervals = equipment_location_history(feed, chunk_rows).withColumn(
+        "cod_plat", F.substring(LOCATION, 1, 6)
+    )
+    seq = with_successor(intervals, KEY, ["valido_de"], ["cod_plat"], chunk_rows)
+    moves = seq.where(
+        F.col("cod_plat").isNotNull() & F.col("next_cod_plat").isNotNull() & (F.col("cod_plat") != F.col("next_cod_plat"))
+    )
+    return moves.groupBy(F.col("cod_plat").alias("de"), F.col("next_cod_plat").alias("para")).agg(
+        F.count(F.lit(1)).alias("n_movimentos"), F.countDistinct(KEY).alias("n_equipamentos")
+    )
+
+
+def run_equipment_platform_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return equipment_platform_moves(Tables(spark, tables_dir).equipment)
