@@ -10,15 +10,19 @@ partial aggregate), and for keys with more than ``hot_rows`` rows:
 * copies each left row of the key once per salt and joins on (key, salt).
 
 Hot keys always have right rows, so their left rows are inner-joined; other
-keys take the ordinary left join.  The hot-key table is broadcast: it has at
-most ``rows / hot_rows`` entries.
+keys take the ordinary left join.  The hot-key table is written once to the
+run folder (its size observed while it is written) and broadcast: it has at
+most ``rows / hot_rows`` entries.  When no key is hot the plain left join is
+used, so the common case costs one extra partial count of the right side.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from rigflow.session import new_run_folder
+
 DEFAULT_HOT_ROWS = 2_000_000
 
 
@@ -30,11 +34,16 @@ def salted_left_join(
     hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """``left LEFT JOIN right ON left_key = right_key`` with hot right keys salted."""
+    spark = right.sparkSession
     counts = right.groupBy(F.col(right_key).alias("__hk")).agg(F.count(F.lit(1)).alias("__n"))
-    hot = counts.where(F.col("__n") > hot_rows).select(
+    found = Observation("hot_keys")
+    path = f"{new_run_folder(spark, 'hot_keys')}/keys"
+    counts.where(F.col("__n") > hot_rows).select(
         "__hk", F.ceil(F.col("__n") / F.lit(hot_rows)).cast("int").alias("__salts")
-    )
-    hot_b = F.broadcast(hot)
+    ).observe(found, F.count(F.lit(1)).alias("keys")).write.parquet(path)
+    if found.get["keys"] == 0:
+        return left.join(right, F.col(left_key) == F.col(right_key), "left")
+    hot_b = F.broadcast(spark.read.parquet(path))
 
     r = right.join(hot_b, F.col(right_key) == F.col("__hk"), "left")
     row_hash: Column = F.xxhash64(*[F.col(c) for c in right.columns])
