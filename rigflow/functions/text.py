@@ -60,6 +60,13 @@ def days_between(later: Column | str, earlier: Column | str) -> Column:
     return hours_between(later, earlier) / F.lit(24.0)
 
 
+def epoch_micros(c: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a zone-less timestamp, independent of the session zone."""
+    return F.timestamp_diff(
+        "MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col(c).cast("timestamp_ntz")
+    )
+
+
 def hours_between(later: Column | str, earlier: Column | str) -> Column:
     """Exact difference of two timestamps in hours, as a double (microsecond precision)."""
     micros = F.timestamp_diff("MICROSECOND", col(earlier), col(later))

@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rigflow.functions.text import epoch_micros
+
 DEFAULT_CHUNK_ROWS = 2_000_000
 
 
@@ -42,7 +44,7 @@ def with_successor(
     ``next_*`` is NULL on the last event of a group.
     """
     time_col = order[0]
-    t_us = F.unix_micros(F.col(time_col).cast("timestamp"))
+    t_us = epoch_micros(time_col)
     stats = df.groupBy(group).agg(
         F.count(F.lit(1)).alias("__n"),
         F.min(t_us).alias("__t0"),

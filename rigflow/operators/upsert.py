@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from rigflow.functions.text import epoch_micros
 from rigflow.functions.versions import latest_per_key
 
 
@@ -106,7 +107,7 @@ def render_as_text(df: DataFrame) -> DataFrame:
     for f in df.schema.fields:
         c = F.col(f.name)
         if f.dataType.typeName() in ("timestamp", "timestamp_ntz"):
-            micros = F.unix_micros(c.cast("timestamp")) % F.lit(1_000_000)
+            micros = F.pmod(epoch_micros(c), F.lit(1_000_000))
             frac = F.regexp_replace(F.lpad(micros.cast("string"), 6, "0"), "0+$", "")
             text = F.concat(
                 F.date_format(c, "yyyy-MM-dd HH:mm:ss"),
