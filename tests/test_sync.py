@@ -205,3 +205,32 @@ def test_backlog_stream_ignores_late_older_versions(spark, odd_dir):
     got = {tuple(r) for r in streams.run_stream_notification_backlog(spark, folder).collect()}
     want = {tuple(r) for r in notification_backlog_by_platform_stage(notes).collect()}
     assert got == want
+
+
+def test_streamed_equipment_upsert_matches_brute_force(spark, odd_dir):
+    """Newest version wins per target row; out-of-scope and keyless rows never land; new keys are inserted."""
+    feed = spark.read.parquet(f"{odd_dir}/equipment.parquet")
+    target = spark.read.parquet(f"{odd_dir}/equipment_target.parquet")
+    scope = [r["cod_plat"] for r in spark.read.parquet(f"{odd_dir}/platforms.parquet").where("em_escopo").collect()]
+    cols = target.columns
+    time_i = cols.index("equi_df_atualizacao_ods")
+
+    def rank(row):
+        values = [row[time_i]] + [v for i, v in enumerate(row) if i != time_i]
+        return [(v is not None, v) for v in values]
+
+    best = {}
+    for r in map(tuple, feed.select(*cols).collect()):
+        loc = r[cols.index("loin_nm_local_instalacao")]
+        if r[0] is None or loc is None or not any(loc.startswith(c) for c in scope):
+            continue
+        if r[0] not in best or rank(r) > rank(best[r[0]]):
+            best[r[0]] = r
+    want, seen = [], set()
+    for r in map(tuple, target.collect()):
+        k = best.get(r[0])
+        want.append(k if k is not None and rank(k) > rank(r) else r)
+        seen.add(r[0])
+    want += [r for key, r in best.items() if key not in seen]
+    got = [tuple(r) for r in streams.run_stream_equipment_upsert(spark, odd_dir).select(*cols).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
