@@ -98,6 +98,7 @@ class Warehouse:
             spec.name: AppendTable(
                 spark, f"{self.root}/{spec.name}",
                 sources.get(spec.feed).select(*spec.columns).schema,
+                day_of=spec.time_col,
             )
             for spec in (STATUS_HISTORY, LONG_TEXT)
         }
@@ -255,11 +256,10 @@ def append_batch(
     return batch.withColumn(spec.not_null, checked.cast("long"))
 
 
-def new_rows(batch: DataFrame, existing: DataFrame, spec: AppendSpec, watermark: dt.datetime | None) -> DataFrame:
-    """Batch rows not yet in the table.  Only table rows at or after the bookmark can be equal."""
-    if watermark is not None:
-        existing = existing.where(F.col(spec.time_col) >= F.lit(watermark).cast("timestamp_ntz"))
-    return batch.subtract(existing.select(*spec.columns))
+def new_rows(batch: DataFrame, table: AppendTable, spec: AppendSpec, watermark: dt.datetime | None) -> DataFrame:
+    """Batch rows not yet in the table.  Only table rows loaded at or after the bookmark can be
+    equal, so only the table's load-day folders from the bookmark's day on are read."""
+    return batch.subtract(table.read(loaded_since=watermark).select(*spec.columns))
 
 
 @dataclasses.dataclass
@@ -294,7 +294,7 @@ def run_append(
     )
     try:
         table = wh.appends[spec.name]
-        fresh = new_rows(batch, table.read(), spec, None if ignore_watermark else watermark)
+        fresh = new_rows(batch, table, spec, None if ignore_watermark else watermark)
         appended_stats = Observation(f"{spec.name}_appended")
         table.append(fresh.observe(appended_stats, F.count(F.lit(1)).alias("rows")))
         appended = appended_stats.get["rows"]

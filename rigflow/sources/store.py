@@ -13,7 +13,8 @@ per batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from rigflow.sources import fs
 
@@ -63,18 +64,43 @@ class SnapshotTable:
 
 
 class AppendTable:
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+    """An append-only table, optionally partitioned by the day of a load-time column.
+
+    With ``day_of`` set, every batch lands in ``load_day=YYYY-MM-DD`` folders, so
+    a lookup of rows loaded since a bookmark reads only the folders from the
+    bookmark's day on.
+    """
+
+    DAY = "load_day"
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, day_of: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-
-    def read(self) -> DataFrame:
-        if fs.exists(self.spark, f"{self.root}/_SUCCESS") or fs.exists(self.spark, self.root):
-            return self.spark.read.schema(self.schema).parquet(self.root)
-        return self.spark.createDataFrame([], self.schema)
+        self.day_of = day_of
+
+    def _stored_schema(self) -> StructType:
+        fields = list(self.schema.fields)
+        if self.day_of:
+            fields.append(StructField(self.DAY, DateType()))
+        return StructType(fields)
+
+    def read(self, loaded_since=None) -> DataFrame:
+        """All rows, or (with ``loaded_since``) the rows whose load time is at or after it."""
+        if not fs.exists(self.spark, self.root):
+            return self.spark.createDataFrame([], self.schema)
+        df = self.spark.read.schema(self._stored_schema()).parquet(self.root)
+        if loaded_since is not None and self.day_of:
+            since = F.lit(loaded_since).cast("timestamp_ntz")
+            df = df.where((F.col(self.DAY) >= F.to_date(since)) & (F.col(self.day_of) >= since))
+        return df.select(*self.schema.fieldNames())
 
     def append(self, df: DataFrame) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("append").parquet(self.root)
+        out = df.select(*self.schema.fieldNames())
+        if self.day_of:
+            out.withColumn(self.DAY, F.to_date(self.day_of)).write.mode("append").partitionBy(self.DAY).parquet(self.root)
+        else:
+            out.write.mode("append").parquet(self.root)
 
 
 class StagingTable:
