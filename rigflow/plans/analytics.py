@@ -283,6 +283,35 @@ def work_center_hours_by_month(operations: DataFrame) -> DataFrame:
     )
 
 
+def order_operation_hours_by_stage(operations: DataFrame, orders: DataFrame) -> DataFrame:
+    """Planned versus actual operation hours per platform and stage of the current work orders.
+
+    Operations are summed per order first (distinct rows, map-side partial
+    sums), so the join to the orders sees one row per order on both sides and a
+    hot order cannot skew it.  Orders without operations still count in
+    ``n_ordens``; the ratio is actual over planned hours where planned is positive.
+    """
+    per_order = operations.distinct().groupBy("ordem").agg(
+        F.count_distinct(F.struct("sequencia_criacao_oper", "operacao")).alias("__ops"),
+        F.sum("trabalho").alias("__plan"),
+        F.sum("trabalho_real").alias("__real"),
+    )
+    stages = work_order_report(current_orders(orders)).select("ordem", "cod_plat", "sit_ordem")
+    planned, actual = F.sum("__plan"), F.sum("__real")
+    return (
+        stages.join(per_order, "ordem", "left")
+        .groupBy("cod_plat", "sit_ordem")
+        .agg(
+            F.count(F.lit(1)).alias("n_ordens"),
+            F.count("__ops").alias("n_ordens_com_operacoes"),
+            F.coalesce(F.sum("__ops"), F.lit(0)).cast("long").alias("n_operacoes"),
+            planned.alias("horas_planejadas"),
+            actual.alias("horas_reais"),
+            F.when(planned > 0, actual / planned).alias("razao_real_planejado"),
+        )
+    )
+
+
 def order_schedule_slip(orders: DataFrame) -> DataFrame:
     """Days the actual finish slipped past the planned finish, per current order."""
     cur = current_orders(orders).where(F.col("data_fim_real").isNotNull())
@@ -394,6 +423,11 @@ def run_work_center_hours_by_month(spark: SparkSession, tables_dir: str) -> Data
     return work_center_hours_by_month(Tables(spark, tables_dir).order_operations)
 
 
+def run_order_operation_hours_by_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return order_operation_hours_by_stage(t.order_operations, t.work_orders)
+
+
 def run_order_schedule_slip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_schedule_slip(Tables(spark, tables_dir).work_orders)
 
