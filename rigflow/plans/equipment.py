@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigflow.functions.versions import latest_per_key
+from rigflow.functions.text import days_between, platform_code
+from rigflow.functions.versions import current_notes, latest_per_key
 from rigflow.operators.sequence import DEFAULT_CHUNK_ROWS, with_successor
 from rigflow.sources.tables import Tables
 
@@ -75,3 +76,40 @@ def equipment_platform_moves(feed: DataFrame, chunk_rows: int = DEFAULT_CHUNK_RO
 
 def run_equipment_platform_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return equipment_platform_moves(Tables(spark, tables_dir).equipment)
+
+
+DAYS_PER_YEAR = 365.25
+
+
+def equipment_notification_rate(notes: DataFrame, feed: DataFrame) -> DataFrame:
+    """Notes per year of service of every current piece of equipment.
+
+    Service runs from the equipment's validity start to the latest note
+    creation time in the feed (one scalar subquery reading a single column),
+    so the figure does not depend on when the job runs.  Notes are counted per equipment with map-side
+    partial counts before the join, so an equipment holding a large share of
+    the notes stays one row per map task.  The rate is NULL where there is no
+    positive service time.
+    """
+    cur = current_notes(notes)
+    as_of = notes.select(F.max("data_criacao")).scalar()
+    counts = cur.where(F.col("equipamento").isNotNull()).groupBy(
+        F.col("equipamento").alias(KEY)
+    ).agg(F.count(F.lit(1)).alias("n_notas"))
+    years = days_between(as_of, "equi_dt_inicio_validade") / F.lit(DAYS_PER_YEAR)
+    eq = equipment_current_snapshot(feed).select(
+        KEY, platform_code(LOCATION).alias("cod_plat"), years.alias("anos_servico")
+    )
+    n = F.coalesce(F.col("n_notas"), F.lit(0)).cast("long")
+    return eq.join(counts, KEY, "left").select(
+        KEY,
+        "cod_plat",
+        n.alias("n_notas"),
+        "anos_servico",
+        F.when(F.col("anos_servico") > 0, n / F.col("anos_servico")).alias("notas_por_ano"),
+    )
+
+
+def run_equipment_notification_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return equipment_notification_rate(t.notifications, t.equipment)
