@@ -8,11 +8,9 @@ checked on a random held-out fifth of its training rows.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.ml.feature import (
     CountVectorizer,
     HashingTF,
@@ -32,6 +30,7 @@ from rigflow.operators.similarity import similar_pairs, word_sets
 from rigflow.plans.analytics import measure_summary
 from rigflow.plans.history import measure_text_assembled
 from rigflow.plans.reports import notification_report
+from rigflow.session import new_run_folder
 from rigflow.sources.tables import Tables
 
 SEED = 7
@@ -81,14 +80,37 @@ def classifier(categorical: list[str], numeric: list[str], text: str | None, lab
 REG_PARAMS = [0.003, 0.03, 0.3, 3.0]
 
 
-def tuned(pipeline: Pipeline, label: str = "label") -> TrainValidationSplit:
-    """Pick the regularisation by log loss on a validation fifth of the training rows."""
+def _fit_stored(pipeline: Pipeline, rows: DataFrame, params: dict, folder: str) -> PipelineModel:
+    """Fit, write the model to ``folder`` and load it back.
+
+    The loaded model carries only its parameters and coefficients, not the
+    training summary (which holds the fitting session), so scoring tasks stay
+    small and serialisable whatever else the session has run.
+    """
+    pipeline.fit(rows, params).write().overwrite().save(folder)
+    return PipelineModel.load(folder)
+
+
+def fit_selected(pipeline: Pipeline, train: DataFrame, label: str = "label") -> PipelineModel:
+    """Pick the regularisation by log loss on a validation fifth of the training rows, then refit
+    the chosen one on all training rows.
+
+    The training rows are written once to a fresh folder under the checkpoint
+    root, so the candidate fits read them back instead of recomputing their
+    lineage each time; the models go to the same folder.
+    """
     lr = pipeline.getStages()[-1]
-    grid = ParamGridBuilder().addGrid(lr.regParam, REG_PARAMS).build()
-    evaluator = MulticlassClassificationEvaluator(labelCol=label, metricName="logLoss")
-    return TrainValidationSplit(
-        estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, trainRatio=0.8, seed=SEED
-    )
+    spark = train.sparkSession
+    folder = new_run_folder(spark, "models")
+    train.write.parquet(f"{folder}/train")
+    train = spark.read.parquet(f"{folder}/train")
+    fit_part, validation = train.randomSplit([1 - HOLDOUT, HOLDOUT], seed=SEED)
+    losses = []
+    for i, reg in enumerate(REG_PARAMS):
+        model = _fit_stored(pipeline, fit_part, {lr.regParam: reg}, f"{folder}/candidate={i}")
+        losses.append(log_loss(model.transform(validation), label))
+    best = REG_PARAMS[min(range(len(REG_PARAMS)), key=lambda i: (losses[i] is None, losses[i] or 0.0))]
+    return _fit_stored(pipeline, train, {lr.regParam: best}, f"{folder}/selected")
 
 
 def probability(scored: DataFrame) -> F.Column:
@@ -106,7 +128,7 @@ def log_loss(scored: DataFrame, label: str = "label", p: F.Column | None = None)
 def holdout_report(train: DataFrame, pipeline: Pipeline) -> dict:
     """Fit on 80% of the training rows; log loss of the model and of the constant rate on the rest."""
     fit_part, held = train.randomSplit([1 - HOLDOUT, HOLDOUT], seed=SEED)
-    model = tuned(pipeline).fit(fit_part)
+    model = fit_selected(pipeline, fit_part)
     rate = fit_part.agg(F.avg("label")).first()[0]
     scored = model.transform(held)
     return {
@@ -142,7 +164,7 @@ def predict_note_cancellation(notes: DataFrame) -> DataFrame:
     """Cancellation probability of every open non-ZR note, learned from settled notes."""
     train, open_notes = note_cancellation_training(notes)
     train, open_notes = category_values(train, NOTE_CATEGORICAL), category_values(open_notes, NOTE_CATEGORICAL)
-    model = tuned(classifier(NOTE_CATEGORICAL, [], "texto_breve")).fit(train)
+    model = fit_selected(classifier(NOTE_CATEGORICAL, [], "texto_breve"), train)
     return model.transform(open_notes).select("nota", probability(open_notes).alias("probabilidade"))
 
 
@@ -166,7 +188,7 @@ def predict_measure_overdue(summary: DataFrame) -> DataFrame:
     """Lateness probability of pending measures with a due date, learned from closed measures."""
     train, pending = measure_lateness_rows(summary)
     train, pending = category_values(train, MEASURE_CATEGORICAL), category_values(pending, MEASURE_CATEGORICAL)
-    model = tuned(classifier(MEASURE_CATEGORICAL, ["dias_ph_venc"], None)).fit(train)
+    model = fit_selected(classifier(MEASURE_CATEGORICAL, ["dias_ph_venc"], None), train)
     return model.transform(pending).select("numero_objeto", probability(pending).alias("probabilidade"))
 
 
