@@ -37,3 +37,12 @@ def learnable(key: Column) -> Column:
 def text_key(text: Column) -> Column:
     """Two 64-bit hashes of a text as one value: equal texts have equal keys, others don't for all practical purposes."""
     return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
+
+
+#: Rows of a few numbers that are sent to every executor at most, some tens of MB.
+BROADCAST_ROWS = 500_000
+
+
+def sent_if_small(rows: DataFrame) -> DataFrame:
+    """``rows`` (stored, of a few numbers each) marked for broadcast if there are few enough; else the join shuffles both sides."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows

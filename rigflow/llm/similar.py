@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigflow.llm.columns import written
+from rigflow.llm.columns import sent_if_small, written
 from rigflow.llm.components import components
 from rigflow.llm.textbytes import Chunk, chunks, mix, ngrams, within_docs, words
 from rigflow.sources.tables import read_table
@@ -218,17 +218,21 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", recall
     # From here on, rows with equal sets count as one.
     sets = written(found.groupBy("set").agg(F.count("*").alias("copies"), F.min("row").alias("row"), F.min("key").alias("first_key")), "similar_sets")
     one = found.join(sets.select("row", "copies"), "row")
-    members = one.select("set", "sketch", F.explode("buckets").alias("bucket"))
+    members = one.select("set", F.explode("buckets").alias("bucket"))
     crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    candidates = members.join(crowded, "bucket").select("bucket", "set", "sketch").repartition("bucket").sortWithinPartitions("bucket")
+    # Most buckets hold one set; sketches travel only for the others.
+    candidates = members.join(crowded, "bucket").join(one.select("set", "sketch"), "set").select("bucket", "set", "sketch").repartition("bucket").sortWithinPartitions("bucket")
     groups = written(components(candidates.mapInArrow(_link, "a long, b long")), "similar_groups")
 
     # Large groups are compared block by block, each pair of blocks in a task of its own.
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     mine = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
+    wanted = written(
+        groups.withColumnRenamed("node", "set").join(sizes, "component").join(sets, "set").select("row", "component", "set", "copies", "blocks", mine.alias("block")),
+        "similar_groups",
+    )
     dealt = (
-        one.join(groups.withColumnRenamed("node", "set"), "set").join(sizes, "component")
-        .select("component", "set", "copies", "elements", "blocks", mine.alias("block"))
+        found.select("row", "elements").join(sent_if_small(wanted), "row")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("component", "set", "copies", "elements", "block", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
     )
