@@ -29,8 +29,8 @@ LENGTH = 100
 GRAM = 32
 BEFORE = LENGTH - GRAM
 FILTER_BITS = 1 << 26
-#: Suffixes searched for equal passages at once, or more if more share an anchor.
-SEARCHED = 10_000
+#: Suffixes searched for equal passages at once.
+SEARCHED = 5_000
 
 _VALUES = byte_values(np.ones(256, bool), fold_case=False)
 _LAST = np.iinfo(np.int64).max
@@ -99,7 +99,7 @@ def _sorted_runs(batches: Iterator[pa.RecordBatch], known: np.ndarray, parts: in
     bits = np.uint64(FILTER_BITS - 1)
     for batch in batches:
         ids = [np.asarray(batch.column(c)) for c in ("key", "hash")]
-        for chunk in chunks(batch.column("__text"), most_bytes=8 << 20):
+        for chunk in chunks(batch.column("__text"), most_bytes=4 << 20):
             starts, places, hashes = _anchors(chunk)
             at = hashes & bits
             own = known[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8) & 1 > 0
@@ -179,8 +179,12 @@ def merge_runs(runs: list[Iterator[tuple[int, bytes, int, int]]]) -> Iterator[tu
             winner, losers[node] = play(winner, losers[node])
 
 
-def _repeated(strings: np.ndarray, meta: np.ndarray) -> Iterator[np.ndarray]:
-    """Starts of repeated passages, as rows (key, hash, first, last), among suffixes with their bytes before."""
+def _repeated(strings: np.ndarray, meta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of repeated passages, as rows (key, hash, first, last), among suffixes with their bytes before.
+
+    Also returns which suffixes hold the first occurrence of a passage: the only
+    ones that later suffixes have to be compared with.
+    """
     order = np.lexsort((meta[:, 2], meta[:, 1], meta[:, 0]))
     strings, meta = strings[order], meta[order]
     powers = np.full(strings.shape[1], _RADIX, np.uint64)
@@ -198,12 +202,12 @@ def _repeated(strings: np.ndarray, meta: np.ndarray) -> Iterator[np.ndarray]:
     # A repeated row of the table is the same text, not an earlier one.
     later = np.zeros(len(keys), bool)
     later[by_key] = (meta[first, :3] != meta[row[by_key], :3]).any(axis=1)
+    firsts = order[np.unique(row[by_key][new])]
     row, place = row[later], place[later]
     heads = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(place, prepend=-2) != 1))
-    if len(heads):
-        tails = np.append(heads[1:], len(row)) - 1
-        own = meta[row[heads]]
-        yield np.stack([own[:, 0], own[:, 1], own[:, 2] - back[place[heads]], own[:, 2] - back[place[tails]]], axis=1)
+    tails = np.append(heads[1:], len(row))[: len(heads)] - 1
+    own = meta[row[heads]]
+    return np.stack([own[:, 0], own[:, 1], own[:, 2] - back[place[heads]], own[:, 2] - back[place[tails]]], axis=1), firsts
 
 
 def _merge(table: pa.Table) -> pa.Table:
@@ -212,13 +216,21 @@ def _merge(table: pa.Table) -> pa.Table:
     meta = [np.frombuffer(x, np.int64).reshape(-1, 5) for x in meta]
     strings, picked, found = [], [], [np.zeros((0, 4), np.int64)]
 
-    def search() -> None:
-        found.extend(_repeated(np.frombuffer(b"".join(strings), np.uint8).reshape(-1, BEFORE + LENGTH), np.array(picked)))
+    def search() -> np.ndarray:
+        spans, firsts = _repeated(np.frombuffer(b"".join(strings), np.uint8).reshape(-1, BEFORE + LENGTH), np.array(picked))
+        found.append(spans)
+        return firsts
 
+    limit = SEARCHED
     for same, suffix, run, i in merge_runs([_decoded(r, s, t) for r, (s, t) in enumerate(zip(shared, tails, strict=True))]):
-        if same < GRAM and len(strings) >= SEARCHED:
+        if len(strings) >= SEARCHED and same < GRAM:
             search()
-            strings, picked = [], []
+            strings, picked, limit = [], [], SEARCHED
+        elif len(strings) >= limit:
+            # Many suffixes share this anchor: go on with the first occurrences alone.
+            firsts = search()
+            strings, picked = [strings[j] for j in firsts], [picked[j] for j in firsts]
+            limit = max(SEARCHED, 2 * len(strings))
         strings.append(heads[run][i * BEFORE : (i + 1) * BEFORE] + suffix)
         picked.append(meta[run][i])
     if strings:

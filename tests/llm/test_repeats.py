@@ -3,6 +3,9 @@
 import hashlib
 import random
 
+import pytest
+
+from rigflow.llm import repeats
 from rigflow.llm.repeats import remove_repeats, run_repeated_passages
 
 
@@ -21,7 +24,9 @@ def plain_removal(rows):
     return out
 
 
-def test_equals_plain_removal(spark):
+@pytest.mark.parametrize("searched", [5000, 3])
+def test_equals_plain_removal(spark, monkeypatch, searched):
+    monkeypatch.setattr(repeats, "SEARCHED", searched)
     rng = random.Random(8)
     text = lambda n: "".join(rng.choice("abcdé \n") for _ in range(n))
     shared = [text(n) for n in (60, 99, 100, 101, 130, 300, 900)] + ["ab" * 200, "x" * 333]
