@@ -76,9 +76,11 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(F.size(used) > 0, F.size(same) / F.size(used)).otherwise(1.0)
 
 
-def with_next(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
+def with_next(rows: DataFrame, key: str, columns: list[str], derived: dict[str, Column] | None = None) -> DataFrame:
     """``rows`` with ``next_<column>`` from the row that follows in descending ``key``; the first follows the last.
 
+    ``derived`` are further columns to add first, which get a ``next_`` of their own.
+
     ``key`` is a whole number; NULL comes last, and rows with one key are ordered by
     their hash.  The key's range is cut into about as many stretches as a stretch has
     rows, so neither the stretches nor their list is too much for a task.  Each stretch
@@ -88,15 +90,17 @@ def with_next(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     low, high = span.low or 0, span.high or 0
     width = max(1, math.ceil((high - low + 1) / math.ceil(math.sqrt(span.n + 1))))
     stretch = F.coalesce(F.floor((F.col(key) - low) / width), F.lit(-1)).cast("long")
-    placed = rows.withColumns({"__stretch": stretch, "__borrowed": F.lit(False)})
+    derived = derived or {}
+    placed = rows.withColumns({"__stretch": stretch, "__borrowed": F.lit(False)} | derived)
     order = Window.orderBy(F.desc("__stretch"))
     heads = rows.groupBy(stretch.alias("__stretch")).agg(F.max(key).alias("__head"))
     above = F.coalesce(F.lag("__stretch").over(order), F.min("__stretch").over(Window.partitionBy()))
     heads = heads.select(F.col("__stretch").alias("__own"), "__head", above.alias("__above"))
-    first = placed.join(heads, (F.col("__stretch") == F.col("__own")) & F.col(key).eqNullSafe(F.col("__head")))
-    first = first.withColumns({"__stretch": F.col("__above"), "__borrowed": F.lit(True)}).select(placed.columns)
+    # One row per stretch, so the list grows with the square root of the rows and may be sent to every task.
+    first = rows.withColumn("__stretch", stretch).join(F.broadcast(heads), (F.col("__stretch") == F.col("__own")) & F.col(key).eqNullSafe(F.col("__head")))
+    first = first.withColumns({"__stretch": F.col("__above"), "__borrowed": F.lit(True)} | derived).select(placed.columns)
     within = Window.partitionBy("__stretch").orderBy("__borrowed", F.desc_nulls_last(key), F.xxhash64(*columns))
-    following = placed.unionByName(first).withColumns({f"next_{c}": F.lead(c).over(within) for c in columns})
+    following = placed.unionByName(first).withColumns({f"next_{c}": F.lead(c).over(within) for c in [*columns, *derived]})
     return following.where(~F.col("__borrowed")).drop("__stretch", "__borrowed")
 
 
@@ -109,11 +113,10 @@ def run_document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     lexicon = learn_lexicon(docs)
-    marked = docs.withColumn("fingerprint", fingerprint(F.col("text"), lexicon))
     n = F.length("text")
     half = F.floor(n / 2).cast("int")
     edited = F.concat(F.substr("text", F.lit(1), n - half), F.substr("next_text", F.lit(1), half))
-    rows = with_next(marked, "doc_id", ["text", "fingerprint"]).select(
+    rows = with_next(docs, "doc_id", ["text"], {"fingerprint": fingerprint(F.col("text"), lexicon)}).select(
         "doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), "fingerprint", likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next")
     )
     rows = rows.select("*", F.sha2("edited", 256).alias("edited_sha256"), fingerprint(F.col("edited"), lexicon).alias("edited_fingerprint"))
