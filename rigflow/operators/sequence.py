@@ -55,7 +55,7 @@ def with_successor(
         "__t0",
         F.greatest(
             F.lit(1),
-            F.ceil((F.col("__t1") - F.col("__t0") + 1) * F.lit(chunk_rows) / F.col("__n")),
+            F.ceil((F.col("__t1") - F.col("__t0") + 1) * (F.lit(float(chunk_rows)) / F.col("__n"))),
         ).cast("long").alias("__width"),
     )
     chunk = F.coalesce(

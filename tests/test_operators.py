@@ -136,3 +136,18 @@ def test_platform_predicates_cover_each_code_once():
     from rigflow.sources.jdbc import platform_predicates
 
     assert platform_predicates("loc", ["900001", "90'2"]) == ["loc LIKE '900001%'", "loc LIKE '90''2%'"]
+
+
+def test_successor_of_a_hot_group_over_years(spark):
+    """A group past the default chunk size whose events span several years, one a minute."""
+    from pyspark.sql import functions as F
+
+    from rigflow.operators.sequence import with_successor
+
+    n = 2_000_100
+    events = spark.range(n).select(
+        F.lit("g").alias("g"), "id", F.expr("timestamp_ntz'2020-01-01 00:00:00' + make_dt_interval(0, 0, cast(id as int), 0)").alias("at")
+    )
+    found = with_successor(events, "g", ["at"], ["id"])
+    right = F.col("next_id").eqNullSafe(F.when(F.col("id") < n - 1, F.col("id") + 1))
+    assert found.agg(F.count("*"), F.count_if(right)).first() == (n, n)
