@@ -5,10 +5,11 @@ When one object holds a large share of all events that task becomes the job.
 ``with_successor`` instead cuts every group with more than ``chunk_rows`` events
 into time chunks of about that size:
 
-1. per-group counts and time range (a partial aggregate; hot groups are
+1. per-group counts and time quantiles (a partial aggregate; hot groups are
    pre-aggregated in every map task),
-2. the hot groups' chunk widths, broadcast - their number is bounded by
-   ``rows / chunk_rows``, so the broadcast cannot grow with the group sizes,
+2. the times that cut each hot group into chunks with equally many events, however
+   unevenly they are spread over time; broadcast, as the number of hot groups is
+   bounded by ``rows / chunk_rows`` and each has at most ``MOST_CHUNKS`` chunks,
 3. ``lead()`` within (group, chunk),
 4. the last event of each chunk takes the first event of the next non-empty
    chunk of its group (one row per chunk, again bounded by ``rows / chunk_rows``).
@@ -27,6 +28,26 @@ from pyspark.sql import functions as F
 from rigflow.functions.text import epoch_micros
 
 DEFAULT_CHUNK_ROWS = 2_000_000
+#: Chunks of a group at most; beyond ``MOST_CHUNKS * chunk_rows`` events they grow with the group.
+MOST_CHUNKS = 256
+
+
+def chunked(df: DataFrame, group: str, time_col: str, chunk_rows: int) -> DataFrame:
+    """``df`` with ``__chunk``, rising with time within a group, and whether the group is cut at all (``__hot``)."""
+    t_us = epoch_micros(time_col)
+    steps = [i / MOST_CHUNKS for i in range(1, MOST_CHUNKS)]
+    stats = df.groupBy(group).agg(F.count(F.lit(1)).alias("__n"), F.percentile_approx(t_us, steps).alias("__times"))
+    # Every k-th quantile, so that a chunk has about chunk_rows events.
+    every = F.greatest(F.lit(1), F.floor(F.lit(float(MOST_CHUNKS) * chunk_rows) / F.col("__n"))).cast("int")
+    hot = stats.where(F.col("__n") > chunk_rows).select(
+        group, F.array_distinct(F.filter("__times", lambda t, i: (i + 1) % every == 0)).alias("__cuts")
+    )
+    return (
+        df.join(F.broadcast(hot), group, "left")
+        .withColumn("__chunk", F.coalesce(F.size(F.filter("__cuts", lambda cut: cut < t_us)), F.lit(0)))
+        .withColumn("__hot", F.col("__cuts").isNotNull())
+        .drop("__cuts")
+    )
 
 
 def with_successor(
@@ -43,31 +64,7 @@ def with_successor(
     column must be a timestamp and is used to cut hot groups into chunks.
     ``next_*`` is NULL on the last event of a group.
     """
-    time_col = order[0]
-    t_us = epoch_micros(time_col)
-    stats = df.groupBy(group).agg(
-        F.count(F.lit(1)).alias("__n"),
-        F.min(t_us).alias("__t0"),
-        F.max(t_us).alias("__t1"),
-    )
-    hot = stats.where(F.col("__n") > chunk_rows).select(
-        group,
-        "__t0",
-        F.greatest(
-            F.lit(1),
-            F.ceil((F.col("__t1") - F.col("__t0") + 1) * (F.lit(float(chunk_rows)) / F.col("__n"))),
-        ).cast("long").alias("__width"),
-    )
-    chunk = F.coalesce(
-        F.floor((t_us - F.col("__t0")) / F.col("__width")).cast("long"), F.lit(0).cast("long")
-    )
-    salted = (
-        df.join(F.broadcast(hot), group, "left")
-        .withColumn("__chunk", chunk)
-        .withColumn("__hot", F.col("__width").isNotNull())
-        .drop("__t0", "__width")
-    )
-
+    salted = chunked(df, group, order[0], chunk_rows)
     ordering = [F.col(c).asc_nulls_first() for c in order]
     w = Window.partitionBy(group, "__chunk").orderBy(*ordering)
     local = salted.select(

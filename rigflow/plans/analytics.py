@@ -27,9 +27,7 @@ from rigflow.operators.sequence import DEFAULT_CHUNK_ROWS, with_successor
 from rigflow.plans.history import measure_text_assembled
 from rigflow.plans.reports import (
     is_zr,
-    measure_detail,
     measure_milestones,
-    measure_report,
     measure_rule_columns,
     notification_report,
     work_order_report,
@@ -141,17 +139,24 @@ def ph_to_closure_days_by_platform(summary: DataFrame) -> DataFrame:
     )
 
 
-def measure_backlog_by_platform_stage(detail: DataFrame) -> DataFrame:
-    """Distinct measures per platform and stage, free of the text-line fan-out."""
-    rep = measure_report(detail, carry=("medida_numero_objeto",)).where(
-        F.col("medida_numero_objeto").isNotNull()
+def measure_backlog_by_platform_stage(notes: DataFrame, measures: DataFrame) -> DataFrame:
+    """Distinct measures of ZR notes per platform and stage.
+
+    A measure with rows in several stages counts in each, and for a flag when any
+    of its rows in that stage has it.
+    """
+    zr = notes.where(is_zr()).select("nota", platform_code("local_instalacao").alias("cod_plat")).distinct()
+    status = st.status_string("texto_status_sistema", "texto_status_usuario")
+    flags = st.measure_flags(status)
+    rows = measures.where(F.col("numero_objeto").isNotNull()).select(
+        "numero_nota", "numero_objeto", st.measure_stage(status, F.col("numero_ordem_manuntecao")).alias("sit_medida"),
+        *[value.alias(name) for name, value in flags.items()],
+    ).distinct()
+    each = rows.join(zr, F.col("numero_nota") == F.col("nota")).groupBy("cod_plat", "sit_medida", "numero_objeto").agg(
+        *[F.max(name).alias(name) for name in flags]
     )
-    obj = F.col("medida_numero_objeto")
-    return rep.groupBy("cod_plat", "sit_medida").agg(
-        F.countDistinct(obj).alias("n_medidas"),
-        F.countDistinct(F.when(F.col("pend") == 1, obj)).alias("n_pend"),
-        F.countDistinct(F.when(F.col("quit") == 1, obj)).alias("n_quit"),
-        F.countDistinct(F.when(F.col("canc") == 1, obj)).alias("n_canc"),
+    return each.groupBy("cod_plat", "sit_medida").agg(
+        F.count(F.lit(1)).alias("n_medidas"), *[F.sum(name).cast("long").alias(f"n_{name}") for name in flags]
     )
 
 
@@ -381,9 +386,7 @@ def run_ph_to_closure_days_by_platform(spark: SparkSession, tables_dir: str) ->
 
 def run_measure_backlog_by_platform_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return measure_backlog_by_platform_stage(
-        measure_detail(t.notifications, t.measures, t.long_text, t.status_history)
-    )
+    return measure_backlog_by_platform_stage(t.notifications, t.measures)
 
 
 def run_notification_backlog_by_platform_stage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -210,7 +210,6 @@ def similar_notification_texts(notes: DataFrame, threshold: float = SIMILARITY_T
 # ------------------------------------------------------------------ topics
 
 TOPICS = 8
-VOCABULARY = 2000
 TOP_TERMS = 6
 
 
@@ -218,7 +217,7 @@ def notification_text_topics(notes: DataFrame, long_text: DataFrame, topics: int
     """Maintenance topics learned with LDA from note short texts and measure long texts.
 
     One row per document (a note, or a measure's text of one type): its most likely topic, that
-    topic's weight in the document and the topic's leading words.
+    topic's weight in the document and the topic's leading words.  Every word counts.
     """
     note_docs = current_notes(notes).select(
         F.lit("nota").alias("fonte"), F.col("nota").alias("documento"),
@@ -233,7 +232,7 @@ def notification_text_topics(notes: DataFrame, long_text: DataFrame, topics: int
         stages=[
             RegexTokenizer(inputCol="texto", outputCol="__tok", pattern=r"[^\p{L}]+", toLowercase=True, minTokenLength=3),
             StopWordsRemover(inputCol="__tok", outputCol="__words", stopWords=StopWordsRemover.loadDefaultStopWords("portuguese")),
-            CountVectorizer(inputCol="__words", outputCol="__counts", vocabSize=VOCABULARY, minDF=2.0),
+            CountVectorizer(inputCol="__words", outputCol="__counts", vocabSize=2**31 - 1, minDF=1.0),
         ]
     ).fit(docs)
     counted = prep.transform(docs).where(F.size("__words") > 0)

@@ -113,10 +113,12 @@ def status_code_catalog(tables: dict[str, DataFrame]) -> DataFrame:
 # ------------------------------------------------------------ references
 
 def _reference(name, rows: DataFrame, value, keys: DataFrame, key) -> DataFrame:
-    refs = rows.select(value.alias("__v")).where(F.col("__v").isNotNull() & (F.trim("__v") != ""))
+    # Counted per key first, so that a key with very many rows joins as one row.
+    refs = rows.select(value.alias("__v")).where(F.col("__v").isNotNull() & (F.trim("__v") != "")).groupBy("__v").agg(F.count(F.lit(1)).alias("__n"))
     targets = keys.select(key.alias("__v")).distinct().withColumn("__hit", F.lit(True))
     return refs.join(targets, "__v", "left").agg(
-        F.count(F.lit(1)).alias("n_linhas"), F.count_if(F.col("__hit").isNull()).alias("n_orfas")
+        F.coalesce(F.sum("__n"), F.lit(0)).alias("n_linhas"),
+        F.coalesce(F.sum(F.when(F.col("__hit").isNull(), F.col("__n"))), F.lit(0)).alias("n_orfas"),
     ).select(F.lit(name).alias("relacao"), "n_linhas", "n_orfas")
 
 

@@ -115,6 +115,9 @@ def measure_detail(
     text = long_text.select(
         F.col("telo_cd_objeto").alias("txt_longo_telo_cd_objeto"),
         F.col("telo_tx_linha").alias("txt_longo_telo_tx_linha"),
+        # A hot object's lines are spread by the whole row, and empty or repeated lines differ only in these.
+        "telo_qn_linha",
+        "telo_df_atualizacao_ods",
     )
     miles = measure_milestones(history, normalize_keys).select(
         F.col("hiso_cd_objeto").alias("status_hiso_cd_objeto"),
@@ -127,18 +130,12 @@ def measure_detail(
     else:
         text = text.withColumn("__text_key", F.col("txt_longo_telo_cd_objeto"))
         obj_key = obj
-    with_measures = with_measures.withColumn("__obj_key", obj_key)
 
-    # Notes without measures carry NULL object keys: they skip both joins instead of
-    # being hashed into one task.
-    keyed = with_measures.where(F.col("__obj_key").isNotNull())
-    keyed = salted_left_join(keyed, text, "__obj_key", "__text_key", hot_rows).join(
+    # Rows without an object key match nothing; a key made from the note spreads them over all tasks.
+    keyed = with_measures.withColumn("__obj_key", F.coalesce(obj_key, F.concat(F.lit("\0"), F.coalesce("nota_nota", F.lit("")))))
+    detail = salted_left_join(keyed, text, "__obj_key", "__text_key", hot_rows).join(
         miles, F.col("__obj_key") == F.col("status_hiso_cd_objeto"), "left"
     )
-    unkeyed = with_measures.where(F.col("__obj_key").isNull())
-    for field in text.schema.fields + miles.schema.fields:
-        unkeyed = unkeyed.withColumn(field.name, F.lit(None).cast(field.dataType))
-    detail = keyed.unionByName(unkeyed)
     return detail.select(
         *[f"nota_{c}" for c in NOTE_DETAIL_COLUMNS],
         *[f"medida_{c}" for c in MEASURE_DETAIL_COLUMNS],

@@ -2,7 +2,8 @@
 
 Each ``<name>.sql`` file states in plain SQL what the query of that name returns
 over tables registered under their own names.  ``{other}`` placeholders pull in
-another file's SQL as a subquery.
+another file's SQL as a subquery; where ``other`` has no file, the SQL reads that
+query's stored result, registered as a view under the query's name.
 """
 
 from __future__ import annotations
@@ -18,7 +19,19 @@ def available() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql"))
 
 
-def sql_text(name: str) -> str:
+def _body(name: str) -> str:
     raw = (_HERE / f"{name}.sql").read_text()
-    body = "\n".join(line for line in raw.splitlines() if not line.startswith("--"))
-    return _PLACEHOLDER.sub(lambda m: sql_text(m.group(1)), body)
+    return "\n".join(line for line in raw.splitlines() if not line.startswith("--"))
+
+
+def results_read(name: str) -> set[str]:
+    """Queries whose results the SQL of ``name`` reads as views, besides the tables."""
+    if name not in available():
+        return {name}
+    return set().union(*(results_read(other) for other in _PLACEHOLDER.findall(_body(name))))
+
+
+def sql_text(name: str) -> str:
+    if name not in available():
+        return f"SELECT * FROM {name}"
+    return _PLACEHOLDER.sub(lambda m: sql_text(m.group(1)), _body(name))

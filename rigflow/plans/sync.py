@@ -98,7 +98,7 @@ class Warehouse:
             spec.name: AppendTable(
                 spark, f"{self.root}/{spec.name}",
                 sources.get(spec.feed).select(*spec.columns).schema,
-                day_of=spec.time_col,
+                month_of=spec.time_col,
             )
             for spec in (STATUS_HISTORY, LONG_TEXT)
         }
@@ -114,6 +114,12 @@ class Warehouse:
     def scope_codes(self) -> list[str]:
         return in_scope_codes(self.sources)
 
+    def store_counts(self, name: str, counts: DataFrame) -> DataFrame:
+        """The counts per platform of one run (``cod_plat``, ``acao``, ``n``), kept below ``load_counts``."""
+        path = self.run_folder(f"load_counts/{name}")
+        counts.write.parquet(path)
+        return self.spark.read.parquet(path)
+
     def advance(self, new_values: dict[str, dt.datetime | None], create: bool = False) -> None:
         control = self.control.read()
         if create:
@@ -141,11 +147,10 @@ def running_user() -> str:
 @dataclasses.dataclass
 class UpsertRun:
     spec: UpsertSpec
-    extracted: DataFrame
-    kept: DataFrame
-    target_after: DataFrame | None = None
-    watermark: dt.datetime | None = None
-    keys_loaded: int = 0
+    target_after: DataFrame
+    load_counts: DataFrame
+    watermark: dt.datetime | None
+    keys_loaded: int
 
 
 def upsert_change_set(wh: Warehouse, spec: UpsertSpec, full_reload: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -159,13 +164,9 @@ def upsert_change_set(wh: Warehouse, spec: UpsertSpec, full_reload: bool = False
     return extracted, up.mark_actions(kept, wh.targets[spec.target].read(), spec.key)
 
 
-def run_upsert(
-    wh: Warehouse, spec: UpsertSpec, full_reload: bool = False, fail_write: bool = False
-) -> UpsertRun:
-    """Upsert the change set into the target snapshot, then move the bookmark."""
+def run_upsert(wh: Warehouse, spec: UpsertSpec, full_reload: bool = False) -> UpsertRun:
+    """Upsert the change set into the target snapshot, store keyless rows and the counts per platform, then move the bookmark."""
     extracted, marked = upsert_change_set(wh, spec, full_reload)
-    _, quarantined = up.split_quarantine(extracted, spec.key)
-    quarantined.write.mode("append").parquet(f"{wh.root}/quarantine/{spec.name}")
 
     # Stage the change set so the upsert, the counts and the bookmark see the same rows;
     # its size and latest change time are observed while it is written.
@@ -177,21 +178,17 @@ def run_upsert(
     kept = staged.drop("acao")
     target = wh.targets[spec.target]
     new_target = up.upsert(target.read(), kept, spec.key)
-    if fail_write:
-        new_target = new_target.withColumn(
-            spec.key, F.when(F.lit(True), F.raise_error(F.lit("simulated target write failure"))).otherwise(F.col(spec.key))
-        )
     try:
         path = target.write(new_target)
         stats = staged_stats.get
+        # After the target, so that a run whose target write failed leaves no rows for its rerun to repeat.
+        _, quarantined = up.split_quarantine(extracted, spec.key)
+        quarantined.write.mode("append").parquet(f"{wh.root}/quarantine/{spec.name}")
+        counts = wh.store_counts(spec.name, upsert_load_counts(extracted, staged, spec))
     finally:
         staging.drop()
-    run = UpsertRun(spec, extracted, kept)
-    run.target_after = wh.spark.read.parquet(path)
-    run.watermark = stats["w"]
-    run.keys_loaded = stats["n"]
-    wh.advance({spec.name: run.watermark}, create=full_reload)
-    return run
+    wh.advance({spec.name: stats["w"]}, create=full_reload)
+    return UpsertRun(spec, wh.spark.read.parquet(path), counts, stats["w"], stats["n"])
 
 
 def upsert_load_counts(extracted: DataFrame, marked: DataFrame, spec: UpsertSpec) -> DataFrame:
@@ -258,14 +255,22 @@ def append_batch(
 
 def new_rows(batch: DataFrame, table: AppendTable, spec: AppendSpec, watermark: dt.datetime | None) -> DataFrame:
     """Batch rows not yet in the table.  Only table rows loaded at or after the bookmark can be
-    equal, so only the table's load-day folders from the bookmark's day on are read."""
+    equal, so only the table's folders from the bookmark's month on are read."""
     return batch.subtract(table.read(loaded_since=watermark).select(*spec.columns))
 
 
+def append_load_counts(batch: DataFrame, scoped: DataFrame, spec: AppendSpec) -> DataFrame:
+    """Rows extracted per platform; an object's rows count on every platform that has a measure for it."""
+    key = strip_spaces(spec.object_col) if spec.strip_feed_key else F.col(spec.object_col)
+    per_object = batch.groupBy(key.alias("objeto_sem_espaco")).agg(F.count(F.lit(1)).alias("n"))
+    placed = per_object.join(scoped.select("objeto_sem_espaco", "cod_plat").distinct(), "objeto_sem_espaco")
+    return placed.groupBy("cod_plat").agg(F.sum("n").alias("n")).select("cod_plat", F.lit("extraida").alias("acao"), "n")
+
+
 @dataclasses.dataclass
 class AppendRun:
     spec: AppendSpec
-    batch: DataFrame
+    load_counts: DataFrame
     appended: int
     watermark: dt.datetime | None
 
@@ -299,11 +304,13 @@ def run_append(
         table.append(fresh.observe(appended_stats, F.count(F.lit(1)).alias("rows")))
         appended = appended_stats.get["rows"]
         latest = staged_stats.get["latest"]
+        scoped = scoped_zr_measures(wh.sources.measures, wh.sources.notifications, scope)
+        counts = wh.store_counts(spec.name, append_load_counts(batch, scoped, spec))
     finally:
         staging.drop()
     if advance:
         wh.advance({spec.name: latest})
-    return AppendRun(spec, batch, appended, latest)
+    return AppendRun(spec, counts, appended, latest)
 
 
 def blank_filled(df: DataFrame) -> DataFrame:
@@ -362,16 +369,25 @@ def run_initial_load_equipment(spark: SparkSession, tables_dir: str) -> DataFram
     return run_upsert(_wh(spark, tables_dir, "initial_load_equipment"), EQUIPMENT, full_reload=True).target_after
 
 
+class UnwritableTable(SnapshotTable):
+    """A table whose every write fails in its tasks, to rehearse a failed run."""
+
+    def write(self, df: DataFrame) -> str:
+        return super().write(df.select(*[F.raise_error(F.lit("this table rejects writes")).cast(f.dataType).alias(f.name) for f in df.schema.fields]))
+
+
 def run_restart_equipment_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A run whose target write fails, then a rerun; the failure must leave target and bookmark alone."""
     wh = _wh(spark, tables_dir, "restart_equipment_sync")
-    before = (wh.targets[EQUIPMENT.target].current_path(), wh.control.current_path())
+    target = wh.targets[EQUIPMENT.target]
+    before = (target.current_path(), wh.control.current_path())
+    wh.targets[EQUIPMENT.target] = UnwritableTable(spark, target.root, target.seed)
     try:
-        run_upsert(wh, EQUIPMENT, fail_write=True)
+        run_upsert(wh, EQUIPMENT)
     except Exception:
-        pass
+        wh.targets[EQUIPMENT.target] = target
     else:
-        raise AssertionError("the simulated write failure did not surface")
+        raise AssertionError("the failed write did not surface")
     if (wh.targets[EQUIPMENT.target].current_path(), wh.control.current_path()) != before:
         raise AssertionError("a failed run moved the target or the bookmark")
     return run_upsert(wh, EQUIPMENT).target_after

@@ -64,25 +64,26 @@ class SnapshotTable:
 
 
 class AppendTable:
-    """An append-only table, optionally partitioned by the day of a load-time column.
+    """An append-only table, optionally partitioned by the month of a load-time column.
 
-    With ``day_of`` set, every batch lands in ``load_day=YYYY-MM-DD`` folders, so
+    With ``month_of`` set, every batch lands in ``load_month=YYYY-MM-01`` folders, so
     a lookup of rows loaded since a bookmark reads only the folders from the
-    bookmark's day on.
+    bookmark's month on.  Rows are brought together by month before the write, in
+    tasks of a fair size, so the number of files follows the volume of data.
     """
 
-    DAY = "load_day"
+    MONTH = "load_month"
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, day_of: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, month_of: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-        self.day_of = day_of
+        self.month_of = month_of
 
     def _stored_schema(self) -> StructType:
         fields = list(self.schema.fields)
-        if self.day_of:
-            fields.append(StructField(self.DAY, DateType()))
+        if self.month_of:
+            fields.append(StructField(self.MONTH, DateType()))
         return StructType(fields)
 
     def read(self, loaded_since=None) -> DataFrame:
@@ -90,15 +91,16 @@ class AppendTable:
         if not fs.exists(self.spark, self.root):
             return self.spark.createDataFrame([], self.schema)
         df = self.spark.read.schema(self._stored_schema()).parquet(self.root)
-        if loaded_since is not None and self.day_of:
+        if loaded_since is not None and self.month_of:
             since = F.lit(loaded_since).cast("timestamp_ntz")
-            df = df.where((F.col(self.DAY) >= F.to_date(since)) & (F.col(self.day_of) >= since))
+            df = df.where((F.col(self.MONTH) >= F.trunc(since, "month")) & (F.col(self.month_of) >= since))
         return df.select(*self.schema.fieldNames())
 
     def append(self, df: DataFrame) -> None:
         out = df.select(*self.schema.fieldNames())
-        if self.day_of:
-            out.withColumn(self.DAY, F.to_date(self.day_of)).write.mode("append").partitionBy(self.DAY).parquet(self.root)
+        if self.month_of:
+            dated = out.withColumn(self.MONTH, F.trunc(self.month_of, "month")).hint("rebalance", self.MONTH)
+            dated.write.mode("append").partitionBy(self.MONTH).parquet(self.root)
         else:
             out.write.mode("append").parquet(self.root)
 

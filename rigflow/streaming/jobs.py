@@ -1,7 +1,8 @@
 """Streaming jobs: feeds read with ``readStream``, results merged per micro-batch.
 
-Every job keeps its progress in a checkpoint folder, so a stopped job resumes
-where it left off, and writes through ``foreachBatch`` in a way that makes a
+Every job keeps its progress and its tables below ``root``: called again with the
+same folder, it resumes where it left off (without one, it starts in a new
+folder).  Jobs write through ``foreachBatch`` in a way that makes a
 replayed micro-batch harmless:
 
 * appends write each batch into its own ``batch_id`` partition with dynamic
@@ -19,7 +20,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructType
+from pyspark.sql.types import LongType, StructType
 
 from rigflow.functions.text import norm_code, strip_spaces
 from rigflow.operators import upsert as up
@@ -33,7 +34,7 @@ from rigflow.sources import fs
 from rigflow.sources.store import SnapshotTable
 from rigflow.sources.tables import Tables
 from rigflow.streaming.state import BUCKET as BUCKET_COL
-from rigflow.streaming.state import KeyedTable, replace_by_key
+from rigflow.streaming.state import BucketedTable, KeyedTable, replace_by_key
 
 BATCH = "batch_id"
 
@@ -104,12 +105,12 @@ def stream_scoped_append(spark: SparkSession, tables_dir: str, feed: str, key: s
     return read_appended(spark, table, columns, t.get(feed))
 
 
-def run_stream_status_history_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_scoped_append(spark, tables_dir, "status_history", "hiso_cd_objeto", False, HISTORY_COLUMNS)
+def run_stream_status_history_append(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    return stream_scoped_append(spark, tables_dir, "status_history", "hiso_cd_objeto", False, HISTORY_COLUMNS, root)
 
 
-def run_stream_long_text_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_scoped_append(spark, tables_dir, "long_text", "telo_cd_objeto", True, LONG_TEXT_COLUMNS)
+def run_stream_long_text_append(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    return stream_scoped_append(spark, tables_dir, "long_text", "telo_cd_objeto", True, LONG_TEXT_COLUMNS, root)
 
 
 # ------------------------------------------------------------------ upserts
@@ -134,10 +135,10 @@ def newest_wins(key: str, time_col: str, columns: list[str]) -> Callable[[DataFr
     return combine
 
 
-def run_stream_equipment_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_stream_equipment_upsert(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Apply the equipment feed, as a stream, to the target; one keyed merge per micro-batch."""
     t = Tables(spark, tables_dir)
-    root = new_run_folder(spark, "stream_equipment_upsert")
+    root = root or new_run_folder(spark, "stream_equipment_upsert")
     spec = EQUIPMENT
     columns = t.get(spec.target).columns
     target = SnapshotTable(spark, f"{root}/target", t.path(spec.target))
@@ -162,7 +163,7 @@ def run_stream_equipment_upsert(spark: SparkSession, tables_dir: str) -> DataFra
 BACKLOG_COUNTS = ["n_notas", "n_pend", "n_quit", "n_canc"]
 
 
-def run_stream_notification_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_stream_notification_backlog(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Per-platform, per-stage backlog of non-ZR notes, kept current as note versions stream in.
 
     State is the current version of every note in a bucketed keyed table: a
@@ -173,15 +174,15 @@ def run_stream_notification_backlog(spark: SparkSession, tables_dir: str) -> Dat
     from the merged state, so a replayed batch rewrites the same rows.
     """
     t = Tables(spark, tables_dir)
-    root = new_run_folder(spark, "stream_notification_backlog")
+    root = root or new_run_folder(spark, "stream_notification_backlog")
     notes_schema = t.notifications.schema
     columns = notes_schema.fieldNames()
     current = KeyedTable(spark, f"{root}/current_notes", ["nota"], notes_schema, buckets=256)
     merge = newest_wins("nota", "data_hora_atualizacao_ods", columns)
-    partials_root = f"{root}/backlog_partials"
     partial_schema = spark.createDataFrame(
         [], "cod_plat string, sit_notas string, n_notas long, n_pend long, n_quit long, n_canc long, __marker boolean"
     ).schema
+    partials = BucketedTable(spark, f"{root}/backlog_partials", partial_schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         latest = latest_per_key(batch, ["nota"], "data_hora_atualizacao_ods")
@@ -196,25 +197,18 @@ def run_stream_notification_backlog(spark: SparkSession, tables_dir: str) -> Dat
             F.lit(None).cast("string").alias("cod_plat"), F.lit(None).cast("string").alias("sit_notas"),
             *[F.lit(0).cast("long").alias(c) for c in BACKLOG_COUNTS], F.lit(True).alias("__marker"), BUCKET_COL,
         )
-        (
-            counts.select(*partial_schema.fieldNames(), BUCKET_COL).unionByName(markers)
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET_COL).parquet(partials_root)
-        )
+        partials.replace(counts.select(*partial_schema.fieldNames(), BUCKET_COL).unionByName(markers))
 
     run_to_end(read_stream(spark, t, "notifications"), handle, f"{root}/checkpoint")
-    if not fs.exists(spark, partials_root):
-        return spark.createDataFrame([], "cod_plat string, sit_notas string, n_notas long, n_pend long, n_quit long, n_canc long")
-    partials = spark.read.schema(StructType(partial_schema.fields).add(BUCKET_COL, IntegerType())).parquet(partials_root)
-    return partials.where(~F.col("__marker")).groupBy("cod_plat", "sit_notas").agg(
+    return partials.read().where(~F.col("__marker")).groupBy("cod_plat", "sit_notas").agg(
         *[F.sum(c).cast("long").alias(c) for c in BACKLOG_COUNTS]
     )
 
 
-def run_stream_measure_milestones(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_stream_measure_milestones(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Milestone dates per object maintained from the history stream (state per object, no late-data cut-off)."""
     t = Tables(spark, tables_dir)
-    root = new_run_folder(spark, "stream_measure_milestones")
+    root = root or new_run_folder(spark, "stream_measure_milestones")
     code = norm_code("hiso_tx_breve_status")
     stream = read_stream(spark, t, "status_history").where(
         F.col("hiso_in_status_inativo").isNull() & code.isin(*MILESTONE_CODES)
@@ -228,10 +222,10 @@ def run_stream_measure_milestones(spark: SparkSession, tables_dir: str) -> DataF
     return table.read()
 
 
-def run_stream_daily_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_stream_daily_status_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Status changes per day and code over the history stream; late rows still count."""
     t = Tables(spark, tables_dir)
-    root = new_run_folder(spark, "stream_daily_status_counts")
+    root = root or new_run_folder(spark, "stream_daily_status_counts")
     stream = read_stream(spark, t, "status_history")
     agg = stream.groupBy(
         F.to_date("hiso_dt_modificacao_status").alias("dia"),

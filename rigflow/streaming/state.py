@@ -1,9 +1,10 @@
-"""Keyed tables that streaming micro-batches merge into.
+"""Bucketed tables that streaming micro-batches merge into.
 
-Rows are spread over ``buckets`` hash partitions of the key.  A merge rewrites
-only the buckets its batch touches, with dynamic partition overwrite, so the
-cost of a micro-batch follows the batch, not the table.  Re-running a batch
-(after a restart) rewrites the same buckets with the same rows.
+Rows are spread over hash buckets of the key.  A merge writes the buckets its
+batch touches as a new version ``v=N``; the version counts from the moment
+Spark's committer writes its ``_SUCCESS`` marker, and each bucket is read from the
+newest version that holds it.  A crash at any point leaves the previous buckets in
+place, and re-running a batch after a restart gives the same rows.
 """
 
 from __future__ import annotations
@@ -17,55 +18,82 @@ from pyspark.sql.types import IntegerType, StructType
 from rigflow.sources import fs
 
 BUCKET = "__bucket"
+VERSION = "v"
 
 
-class KeyedTable:
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: StructType, buckets: int = 64):
+class BucketedTable:
+    """Rows in numbered buckets; a write replaces whole buckets at once."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.keys = list(keys)
         self.schema = schema
-        self.buckets = buckets
+        self._made: set[str] = set()
 
-    def _bucket(self) -> F.Column:
-        return self.bucket_of(*[F.col(k) for k in self.keys])
+    def _versions(self) -> list[int]:
+        return sorted(
+            int(name.partition("=")[2]) for name in fs.list_dirs(self.spark, self.root) if name.startswith(f"{VERSION}=")
+        )
 
-    def bucket_of(self, *key_cols: F.Column) -> F.Column:
-        """The bucket of a key given as columns (same hash as the table's own keys)."""
-        return F.pmod(F.xxhash64(*key_cols), F.lit(self.buckets)).cast("int")
+    def _folders(self) -> dict[int, str]:
+        """The folder that holds each bucket's current rows."""
+        current = {}
+        for version in self._versions():
+            path = f"{self.root}/{VERSION}={version}"
+            if fs.exists(self.spark, f"{path}/_SUCCESS"):
+                for name in fs.list_dirs(self.spark, path):
+                    if name.startswith(f"{BUCKET}="):
+                        current[int(name.partition("=")[2])] = f"{path}/{name}"
+        return current
+
+    def _raw(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        folders = [path for b, path in self._folders().items() if buckets is None or b in buckets]
+        if not folders:
+            return self.spark.createDataFrame([], StructType(self.schema.fields).add(BUCKET, IntegerType()))
+        stored = StructType(self.schema.fields).add(VERSION, IntegerType()).add(BUCKET, IntegerType())
+        return self.spark.read.schema(stored).option("basePath", self.root).parquet(*folders).drop(VERSION)
 
-    def read_buckets(self, buckets: list[int]) -> DataFrame:
-        """Rows of the given buckets only (partition pruning on the bucket folders)."""
-        return self._raw().where(F.col(BUCKET).isin(buckets)).drop(BUCKET).select(*self.schema.fieldNames())
+    def read(self) -> DataFrame:
+        return self._raw().select(*self.schema.fieldNames())
 
-    def _raw(self) -> DataFrame:
-        # Dynamic partition overwrite writes no _SUCCESS marker at the root.
-        if not fs.exists(self.spark, self.root):
-            return self.spark.createDataFrame([], self.schema).withColumn(BUCKET, F.lit(0))
-        stored = StructType(self.schema.fields).add(BUCKET, IntegerType())
-        return self.spark.read.schema(stored).parquet(self.root)
+    def read_buckets(self, buckets: Sequence[int]) -> DataFrame:
+        """Rows of the given buckets; no other folder is read."""
+        return self._raw(set(buckets)).select(*self.schema.fieldNames())
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` (with their bucket in ``BUCKET``) the content of every bucket that occurs in them."""
+        before = self._folders()
+        path = f"{self.root}/{VERSION}={max(self._versions(), default=0) + 1}"
+        # One task and file for each bucket: a bucket is sized to be merged by one task.
+        rows.select(*self.schema.fieldNames(), BUCKET).repartition(BUCKET).write.partitionBy(BUCKET).parquet(path)
+        self._made.add(path)
+        now = self._folders()
+        for bucket, old in before.items():
+            if now[bucket] != old and old.rpartition("/")[0] in self._made:
+                fs.delete_tree(self.spark, old)
 
-    def read(self) -> DataFrame:
-        return self._raw().drop(BUCKET).select(*self.schema.fieldNames())
+
+class KeyedTable(BucketedTable):
+    """A bucketed table whose bucket follows from the key."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: StructType, buckets: int = 64):
+        super().__init__(spark, root, schema)
+        self.keys = list(keys)
+        self.buckets = buckets
+
+    def bucket_of(self, *key_cols: F.Column) -> F.Column:
+        """The bucket of a key given as columns (same hash as the table's own keys)."""
+        return F.pmod(F.xxhash64(*key_cols), F.lit(self.buckets)).cast("int")
 
     def merge(self, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[int]:
         """Replace the rows of the touched buckets by ``combine(old rows of those buckets, updates)``.
 
         Returns the touched buckets (at most ``buckets`` numbers).
         """
-        upd = updates.withColumn(BUCKET, self._bucket())
-        touched = sorted(r[BUCKET] for r in upd.select(BUCKET).distinct().collect())
-        if not touched:
-            return touched
-        old = self._raw().where(F.col(BUCKET).isin(touched))
-        merged = combine(old.drop(BUCKET), upd.drop(BUCKET)).withColumn(BUCKET, self._bucket())
-        (
-            merged.select(*self.schema.fieldNames(), BUCKET)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.root)
-        )
+        bucket = self.bucket_of(*[F.col(k) for k in self.keys])
+        touched = sorted(r[0] for r in updates.select(bucket).distinct().collect())
+        if touched:
+            self.replace(combine(self.read_buckets(touched), updates).withColumn(BUCKET, bucket))
         return touched
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rigflow.operators.hierarchy import ancestors
-from rigflow.operators.sequence import with_successor
+from rigflow.operators.sequence import chunked, with_successor
 from rigflow.operators.similarity import similar_pairs, word_sets
 from rigflow.operators.upsert import render_as_text, sentinel_to_null, upsert
 from rigflow.functions.versions import latest_per_key
@@ -151,3 +151,15 @@ def test_successor_of_a_hot_group_over_years(spark):
     found = with_successor(events, "g", ["at"], ["id"])
     right = F.col("next_id").eqNullSafe(F.when(F.col("id") < n - 1, F.col("id") + 1))
     assert found.agg(F.count("*"), F.count_if(right)).first() == (n, n)
+
+
+def test_successor_chunks_stay_even_when_events_come_in_a_burst(spark):
+    """A third of the events fall into one of 1,000 days; each is followed by the next, in chunks of like size."""
+    n = 30_000
+    at = F.when(F.col("id") < n // 3, F.col("id") * 1000).otherwise(F.col("id") * 2_880_000)
+    events = spark.range(n).select(F.lit("g").alias("g"), "id", F.timestamp_add("MILLISECOND", at, F.lit("2020-01-01").cast("timestamp_ntz")).alias("at"))
+    cut = chunked(events, "g", "at", 1000)
+    sizes = [r["count"] for r in cut.groupBy("__chunk").count().collect()]
+    assert 25 <= len(sizes) <= 40 and max(sizes) <= 2000
+    found = with_successor(events, "g", ["at"], ["id"], chunk_rows=1000)
+    assert found.where(~F.col("next_id").eqNullSafe(F.when(F.col("id") < n - 1, F.col("id") + 1))).count() == 0

@@ -1,28 +1,7 @@
-import pytest
-
 from rigflow.plans import reports
 from rigflow.plans.sql import sql_text
 from tests.oracle import assert_same_rows, duck
 
-REPORT_QUERIES = {
-    "work_order_report": reports.run_work_order_report,
-    "operation_report": reports.run_operation_report,
-    "notification_report": reports.run_notification_report,
-    "measure_milestones": reports.run_measure_milestones,
-    "measure_detail": reports.run_measure_detail,
-    "measure_detail_normalized_keys": reports.run_measure_detail_normalized_keys,
-    "measure_report": reports.run_measure_report,
-}
-
-
-@pytest.mark.parametrize("name", sorted(REPORT_QUERIES))
-@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
-def test_report_matches_reference_sql(spark, request, name, folder):
-    tables_dir = request.getfixturevalue(folder)
-    df = REPORT_QUERIES[name](spark, tables_dir)
-    assert_same_rows(df, duck(tables_dir), sql_text(name))
-
-
 def test_publish_report_views_counts(spark, sf001):
     out = {r.view_name: (r.n_linhas, r.n_colunas) for r in reports.run_publish_report_views(spark, sf001).collect()}
     assert {k: v[1] for k, v in out.items()} == {

@@ -107,19 +107,74 @@ def test_equipment_upsert_and_bookmark(spark, tables):
 
 def test_failed_write_keeps_target_and_bookmark(spark, tables):
     wh = sync.Warehouse.fresh(spark, tables, "test")
-    before = (wh.targets["equipment_target"].current_path(), wh.control.current_path())
-    with pytest.raises(Exception):
-        sync.run_upsert(wh, sync.EQUIPMENT, fail_write=True)
-    assert (wh.targets["equipment_target"].current_path(), wh.control.current_path()) == before
+    target = wh.targets["equipment_target"]
+    before = (target.current_path(), wh.control.current_path())
+    wh.targets["equipment_target"] = sync.UnwritableTable(spark, target.root, target.seed)
+    with pytest.raises(Exception, match="rejects writes"):
+        sync.run_upsert(wh, sync.EQUIPMENT)
+    assert (target.current_path(), wh.control.current_path()) == before
     assert ctl.read_watermark(wh.control.read(), "equipment") == T0
+    # the rerun stores the keyless row once
+    wh.targets["equipment_target"] = target
+    sync.run_upsert(wh, sync.EQUIPMENT)
+    assert spark.read.parquet(f"{wh.root}/quarantine/equipment").count() == 1
 
 
-def test_load_counts(spark, tables):
+def test_every_run_reports_counts_per_platform(spark, tables):
     wh = sync.Warehouse.fresh(spark, tables, "test")
-    extracted, marked = sync.upsert_change_set(wh, sync.EQUIPMENT)
-    got = {(r["cod_plat"], r["acao"]): r["n"] for r in sync.upsert_load_counts(extracted, marked, sync.EQUIPMENT).collect()}
-    assert got == {("900001", "extraida"): 5, ("900001", "quarentena"): 1, ("900001", "atualizada"): 2,
-                   ("900001", "inserida"): 1}
+    counts = lambda run: {(r["cod_plat"], r["acao"]): r["n"] for r in run.load_counts.collect()}
+    assert counts(sync.run_upsert(wh, sync.EQUIPMENT)) == {
+        ("900001", "extraida"): 5, ("900001", "quarentena"): 1, ("900001", "atualizada"): 2, ("900001", "inserida"): 1,
+    }
+    assert counts(sync.run_upsert(wh, sync.FUNC_LOCATIONS)) == {("900001", "extraida"): 1, ("900001", "atualizada"): 1}
+    assert counts(sync.run_append(wh, sync.STATUS_HISTORY)) == {("900001", "extraida"): 2}
+    assert counts(sync.run_append(wh, sync.LONG_TEXT)) == {("900001", "extraida"): 2}
+
+
+def test_append_table_files_follow_months_not_tasks(spark):
+    from rigflow.sources.store import AppendTable
+
+    rows = spark.range(3000).repartition(40).select(
+        "id", F.expr("timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(cast(id % 90 as int))").alias("at"))
+    table = AppendTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t", rows.schema, month_of="at")
+    table.append(rows)
+    assert table.read().count() == 3000 and len(table.read().inputFiles()) == 3
+    assert table.read(loaded_since=dt.datetime(2024, 3, 1)).count() == rows.where("at >= '2024-03-01'").count()
+
+
+def test_streams_resume_in_their_folder(spark, odd_dir):
+    """Half of the files, a stop, then the rest on the same folder: as if all had come at once."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    feeds = {"notifications": "data_hora_atualizacao_ods", "status_history": "hiso_df_atualizacao_ods", "equipment": "equi_df_atualizacao_ods"}
+    for name in ["platforms", "equipment_target"]:
+        spark.read.parquet(f"{odd_dir}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    jobs = [streams.run_stream_notification_backlog, streams.run_stream_measure_milestones,
+            streams.run_stream_daily_status_counts, streams.run_stream_equipment_upsert]
+    roots = [tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in jobs]
+    for part in (0, 1):
+        for name, time_col in feeds.items():
+            rows = spark.read.parquet(f"{odd_dir}/{name}.parquet").where(F.pmod(F.xxhash64(time_col), F.lit(2)) == part)
+            rows.coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+        results = [job(spark, folder, root) for job, root in zip(jobs, roots)]
+    for job, result in zip(jobs, results):
+        assert sorted(map(tuple, result.collect()), key=str) == sorted(map(tuple, job(spark, odd_dir).collect()), key=str), job.__name__
+
+
+def test_bucket_write_that_never_finished_is_not_read(spark):
+    from rigflow.sources import fs
+    from rigflow.streaming.state import KeyedTable, replace_by_key
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    frame = lambda rows: spark.createDataFrame(rows, "k string, n long")
+    table = KeyedTable(spark, root, ["k"], frame([]).schema, buckets=4)
+    table.merge(frame([("a", 1), ("b", 1), ("c", 1)]), replace_by_key(["k"]))
+    table.merge(frame([("a", 2)]), replace_by_key(["k"]))
+    assert sorted(map(tuple, table.read().collect())) == [("a", 2), ("b", 1), ("c", 1)]
+    frame([("a", 9)]).withColumn("__bucket", table.bucket_of(F.col("k"))).write.partitionBy("__bucket").option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{root}/v=3")
+    assert not fs.exists(spark, f"{root}/v=3/_SUCCESS")
+    table.merge(frame([("d", 1)]), replace_by_key(["k"]))
+    assert sorted(map(tuple, table.read().collect())) == [("a", 2), ("b", 1), ("c", 1), ("d", 1)]
 
 
 def test_history_append_is_replay_safe(spark, tables):
