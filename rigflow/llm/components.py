@@ -23,7 +23,7 @@ def components(edges: DataFrame) -> DataFrame:
         hung = both.join(least, "a")
         moved = hung.select(F.col("b").alias("a"), F.col("least").alias("b"))
         moved = moved.union(least.select("a", "least")) if down else moved.where(hung["b"] > hung["a"])
-        return moved.where("a <> b").distinct()
+        return moved.where("a <> b")
 
     def store(frame: DataFrame) -> tuple[DataFrame, tuple]:
         seen = Observation()
@@ -33,7 +33,8 @@ def components(edges: DataFrame) -> DataFrame:
     current, state = store(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
     while True:
         large = step(current, down=False)
-        nxt, now = store(step(large.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), down=True))
+        # Minima don't mind repeated edges, so one removal of repeats a round is enough.
+        nxt, now = store(step(large.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), down=True).distinct())
         if now == state:
             break
         current, state = nxt, now
