@@ -39,17 +39,22 @@ def made_up_texts():
     rng = random.Random(2)
     pieces = ["a", "é", "𝒳", "@", ".", "-", " ", "  ", "+", "(", ")", "1", "23", "256", "192.168.0.1", "0001", "4111111111111111", "4111-1111 1111 1111",
               "x_y%", "mail", ".com", "_", "\n", "+1 (555) 555-0100", "7" * 20]
-    texts = [None, "", "a@b@c.de", "a@b.com_x@y.z", "1.2.3.4.5.6.7.8", "1234" * 20_000, "x" * 100_000 + "@", "1 " * 30_000]
+    texts = [None, "", "a@b@c.de", "a@b.com_x@y.z", "1.2.3.4.5.6.7.8"]
     return texts + ["".join(rng.choice(pieces) for _ in range(rng.randrange(30))) for _ in range(1500)]
 
 
+#: None of these holds personal data; Python's patterns take minutes to find that out.
+LONG_TEXTS = ["1234" * 20_000, "x" * 100_000 + "@", "1 " * 30_000]
+
+
 def test_known_forms_equal_plain_search(spark):
-    texts = made_up_texts()
+    expected = {t: plain_spans(t) for t in made_up_texts()} | dict.fromkeys(LONG_TEXTS, "")
+    texts = list(expected)
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "email int, text string, context int")
     found = personal_data(docs, ["email"]).toDF("id", *KINDS, "context")
     got = dict(found.select("id", labelled({k: F.col(k) for k in KINDS}, by_start=False)).collect())
     for i, text in enumerate(texts):
-        assert got[i] == plain_spans(text), (i, text)
+        assert got[i] == expected[text], (i, text)
 
 
 def test_cues_find_unseen_identifiers(spark):
