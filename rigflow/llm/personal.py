@@ -5,7 +5,9 @@ by their form.  These are the seeds for a search by context: the word that stand
 before an identifier ("passport", "account") is a cue.  Cues and identifiers form
 a graph in which trust spreads in rounds: a cue is trusted by the share of its
 occurrences that lead to a believed identifier, and an identifier is believed as
-its best cue is trusted.  Trusted cues then mark identifiers of no known form.
+its best cue is trusted.  Words before enough believed identifiers become cues in
+turn, also where no seed follows them.  Trusted cues then mark identifiers of no
+known form.
 """
 
 from __future__ import annotations
@@ -68,20 +70,28 @@ def trusted_cues(found: DataFrame, texts: DataFrame, rounds: int = 3, least_trus
     """Cues (``cue``, ``trust``) that lead to personal data.
 
     ``found`` has ``cue``, ``value`` and ``known`` (true for seeds), one row for each
-    identifier in the corpus; ``texts`` has the corpus's ``text``.  A cue needs
-    ``least_seeds`` different seeds, so that copies of one text don't make a cue.
+    identifier in the corpus; ``texts`` has the corpus's ``text``.  A word becomes a cue
+    once it leads to ``least_seeds`` different values that are seeds or believed through
+    other cues, so that copies of one text don't make a cue.  The search ends when
+    ``rounds`` rounds in a row have brought no new cue.
     """
     edges = written(found.where("cue <> ''").groupBy("cue", "value", "known").agg(F.count("*").alias("n")), "cues")
-    seeded = edges.where("known").groupBy("cue").agg(F.sum("n").alias("seeds"), F.count("*").alias("different")).where(F.col("different") >= least_seeds)
+    seeds = F.sum(F.when(F.col("known"), F.col("n")).otherwise(0))
+    # A word before fewer different values can't become a cue in any round.
+    possible = edges.groupBy("cue").agg(seeds.alias("seeds"), F.count_if("known").alias("different"), F.count("*").alias("values")).where(F.col("values") >= least_seeds)
     words = texts.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("cue")).groupBy("cue").agg(F.count("*").alias("uses"))
-    cues = written(seeded.join(words, "cue").select("cue", "seeds", "uses"), "cues")
-    unseen = edges.where("not known").join(cues.select("cue"), "cue", "left_semi").select("cue", "value", "n")
-    trust = cues.select("cue", (F.col("seeds") / F.col("uses")).alias("trust"))
-    for _ in range(rounds):
+    possible = written(possible.join(words, "cue").select("cue", "seeds", "different", "uses"), "cues")
+    unseen = edges.where("not known").select("cue", "value", "n")
+    trust = possible.where(F.col("different") >= least_seeds).select("cue", (F.col("seeds") / F.col("uses")).alias("trust"))
+    most, quiet = trust.count(), 0
+    while most and quiet < rounds:
         belief = unseen.join(trust, "cue").groupBy("value").agg(F.max("trust").alias("belief"))
-        gained = unseen.join(belief, "value").groupBy("cue").agg(F.sum(F.col("n") * F.col("belief")).alias("gained"))
+        gained = unseen.join(belief, "value").groupBy("cue").agg(F.sum(F.col("n") * F.col("belief")).alias("gained"), F.count_if(F.col("belief") >= least_trust).alias("believed"))
+        led_to = F.col("different") + F.coalesce("believed", F.lit(0))
         score = (F.col("seeds") + F.coalesce("gained", F.lit(0.0))) / F.col("uses")
-        trust = written(cues.join(gained, "cue", "left").select("cue", F.least(score, F.lit(1.0)).alias("trust")), "cues")
+        trust = written(possible.join(gained, "cue", "left").where(led_to >= least_seeds).select("cue", F.least(score, F.lit(1.0)).alias("trust")), "cues")
+        n = trust.count()
+        most, quiet = max(most, n), 0 if n > most else quiet + 1
     return trust.where(F.col("trust") >= least_trust)
 
 

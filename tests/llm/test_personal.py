@@ -64,6 +64,15 @@ def test_cues_find_unseen_identifiers(spark):
     assert [(r.text, [x.value for x in r.context]) for r in found] == [("see contact: AB-123456-99", ["AB-123456-99"])] * 2
 
 
+def test_believed_identifiers_make_new_cues(spark):
+    rows = [f"contact: user{i}@example.com" for i in range(20)]
+    for before, after, kind in (("contact", "passport", "AB"), ("passport", "permit", "CD")):  # no seed follows the last two
+        rows += [f"{word}: {kind}-123456-{i}" for word in (before, after) for i in range(4)]
+    rows += ["permit: EF-777777-1", "stones: 12345678", "stones: AB-123456-1", "stones: AB-123456-2"]
+    found = personal_data(spark.createDataFrame([(r,) for r in rows], "text string"), ["text"]).where(F.size("context") > 0)
+    assert sorted(r.text for r in found.collect()) == sorted(r for r in rows if "@" not in r and "stones" not in r)
+
+
 def test_documents(spark, sf001):
     texts = dict(spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect())
     rows = run_personal_data(spark, sf001).collect()
