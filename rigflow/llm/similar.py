@@ -6,6 +6,10 @@ down one branch for each.  Sets that share sampled elements meet in a bucket, an
 so the more surely the more alike they are.  Small buckets are compared pair by
 pair, and the whole is repeated in independent runs until a pair at the threshold
 is found with the wanted recall.  Candidates are then compared exactly.
+
+Large sets are sampled and compared by sketches of fixed size.  In a small set one
+element can fill much of a sketch, so small sets are sampled and compared by their
+own elements.
 """
 
 from __future__ import annotations
@@ -79,24 +83,51 @@ def _sketches(values: np.ndarray, at: np.ndarray) -> np.ndarray:
     return mix(np.take_along_axis(least, source % PLACES, axis=1) + (distance << np.uint64(41)))
 
 
-def _leaves(sketches: np.ndarray, runs: int, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Set and bucket of every path of every run."""
-    chosen = np.uint64(int(2**64 / (SIMILARITY * PLACES)))
-    places = mix(np.arange(1, PLACES + 1, dtype=np.uint64))
+def _padded(values: np.ndarray, at: np.ndarray, small: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The elements of each of the sets ``small`` in a row of ``PLACES``, and which places they fill."""
+    place = at[small][:, None] + np.arange(PLACES)
+    filled = place < at[small + 1][:, None]
+    return np.where(filled, values[np.where(filled, place, 0)], np.uint64(0)), filled
+
+
+def _leaves(values: np.ndarray, chosen: np.ndarray, first: int, runs: int, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and bucket of every path of every run; a value is sampled when its hash is below its ``chosen``."""
     owners, buckets = [], []
     for run in range(runs):
-        owner = np.arange(len(sketches))
-        path = np.full(len(sketches), mix(np.array([run + 1], np.uint64))[0])
+        owner = np.arange(len(values))
+        path = np.full(len(values), mix(np.array([first + run], np.uint64))[0])
         for _ in range(depth):
-            drawn = mix((sketches[owner] + places) ^ path[:, None])
-            node, place = np.nonzero(drawn < chosen)
+            drawn = mix(values[owner] ^ path[:, None])
+            node, place = np.nonzero(drawn < chosen[owner])
             owner, path = owner[node], mix(drawn[node, place])
         owners.append(owner)
         buckets.append(path)
     return np.concatenate(owners), np.concatenate(buckets)
 
 
+def _sampled(sizes: np.ndarray) -> np.ndarray:
+    """Bound on the hashes of sampled values, so that two sets at the threshold share one on average (single elements have only copies)."""
+    return (2.0**64 / (SIMILARITY * np.maximum(sizes, 2))).astype(np.uint64)
+
+
+def _only(values: np.ndarray, at: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The elements of the sets ``chosen``, and where each set's begin (and the end)."""
+    sizes = np.diff(at)
+    inside = np.zeros(len(sizes), bool)
+    inside[chosen] = True
+    return values[np.repeat(inside, sizes)], np.append(0, np.cumsum(sizes[chosen]))
+
+
+def _bytes_of(rows: np.ndarray, at: np.ndarray, n: int) -> pa.Array:
+    """``n`` binary values: each of ``rows`` at its place ``at``, NULL elsewhere."""
+    out = [None] * n
+    for i, row in zip(at, rows, strict=True):
+        out[i] = row.tobytes()
+    return pa.array(out, pa.binary())
+
+
 def _describe(batches: Iterator[pa.RecordBatch], runs: int, depth: int) -> Iterator[pa.RecordBatch]:
+    places = mix(np.arange(1, PLACES + 1, dtype=np.uint64))
     for batch in batches:
         for chunk in chunks(batch.column("__text"), 4096):
             values, at = _sets(chunk)
@@ -105,13 +136,18 @@ def _describe(batches: Iterator[pa.RecordBatch], runs: int, depth: int) -> Itera
             sums = np.zeros(len(sizes), np.uint64)
             if len(some):
                 sums[some] = mix(np.add.reduceat(mix(values), at[some]) + sizes[some].astype(np.uint64))
-            sketches = _sketches(values, np.append(at[some], at[-1]))
-            owner, bucket = _leaves(sketches, runs, depth)
+            # Sets between the two bounds are in both, so any two at the threshold have one in common.
+            small, large = np.flatnonzero((sizes > 0) & (sizes <= PLACES)), np.flatnonzero(sizes > SIMILARITY * PLACES)
+            own, filled = _padded(values, at, small)
+            sketches = _sketches(*_only(values, at, large))
+            by_own = _leaves(own, np.where(filled, _sampled(sizes[small])[:, None], np.uint64(0)), 1, runs, depth)
+            by_sketch = _leaves(sketches + places, np.broadcast_to(_sampled(np.array([PLACES])), sketches.shape), 1 + runs, runs, depth)
+            owner = np.concatenate([small[by_own[0]], large[by_sketch[0]]])
+            bucket = np.concatenate([by_own[1] | np.uint64(1), by_sketch[1] & ~np.uint64(1)])
             order = np.argsort(owner, kind="stable")
-            n_leaves = np.zeros(len(sizes), np.int64)
-            n_leaves[some] = np.bincount(owner, minlength=len(some))
-            short = np.zeros((len(sizes), PLACES), np.uint16)
-            short[some] = sketches.astype(np.uint16)
+            n_leaves = np.bincount(owner, minlength=len(sizes))
+            # Shortened values may coincide, which adds candidates and loses none; 0 marks places not filled.
+            short = np.where(filled, np.maximum(own.astype(np.uint16), 1), 0).astype(np.uint16)
             raw = values.astype(np.uint32)
             rows = slice(chunk.first, chunk.last)
             kept = [c for c in batch.schema.names if c != "__text"]
@@ -121,22 +157,38 @@ def _describe(batches: Iterator[pa.RecordBatch], runs: int, depth: int) -> Itera
                     *(batch.column(c)[rows] for c in kept),
                     pa.array(sizes, pa.int64()),
                     pa.array(sums.view(np.int64)),
-                    pa.array([x.tobytes() for x in short], pa.binary()),
+                    _bytes_of(sketches.astype(np.uint16), large, len(sizes)),
+                    _bytes_of(short, small, len(sizes)),
                     pa.array([raw[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary()),
                     pa.ListArray.from_arrays(offsets(n_leaves), pa.array(bucket[order].view(np.int64))),
                 ],
-                [*kept, "size", "set", "sketch", "elements", "buckets"],
+                [*kept, "size", "set", "sketch", "short", "elements", "buckets"],
             )
 
 
-def _link_bucket(keys: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Edges that join all alike members of a bucket: each round, one member takes those like it."""
-    while len(keys) > 1:
-        like = (sketches == sketches[0]).mean(axis=1) >= SKETCH_SIMILARITY
-        like[0] = False
-        yield keys[like], np.full(like.sum(), keys[0])
-        like[0] = True
-        keys, sketches = keys[~like], sketches[~like]
+def _alike(sketches: np.ndarray, one: np.ndarray, small: bool) -> np.ndarray:
+    """Which members of a bucket may be near copies of ``one``: by elements in common for small sets, else by equal places."""
+    if not small:
+        return (sketches == one).mean(axis=1) >= SKETCH_SIMILARITY
+    own = np.zeros(1 << 16, bool)
+    own[one] = True
+    own[0] = False
+    common = own[sketches].sum(axis=1)
+    return common >= SIMILARITY * ((sketches > 0).sum(axis=1) + (one > 0).sum() - common) - 1e-3
+
+
+def _link_bucket(keys: np.ndarray, sketches: np.ndarray, small: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Edges that join all alike members of a bucket: every member reached takes those like it from the rest."""
+    rest, reached = np.arange(1, len(keys)), [0]
+    while len(rest):
+        if not reached:
+            reached, rest = [rest[0]], rest[1:]
+        one = reached.pop()
+        like = _alike(sketches[rest], sketches[one], small)
+        if like.any():
+            yield keys[rest[like]], np.full(like.sum(), keys[one])
+            reached.extend(rest[like])
+            rest = rest[~like]
 
 
 def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +203,7 @@ def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bucket, keys = np.append(carried[0], bucket), np.append(carried[1], keys)
             sketches = np.vstack([carried[2], sketches])
         bounds = np.flatnonzero(np.diff(bucket, prepend=bucket[0] - 1, append=bucket[-1] - 1))
-        found = [x for a, b in zip(bounds[:-1], bounds[1:], strict=True) for x in _link_bucket(keys[a:b], sketches[a:b])]
+        found = [x for a, b in zip(bounds[:-1], bounds[1:], strict=True) for x in _link_bucket(keys[a:b], sketches[a:b], bool(bucket[a] & 1))]
         carried = bucket[bounds[-2]], keys[bounds[-2]], sketches[bounds[-2]]
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], ["a", "b"])
@@ -211,7 +263,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", recall
     """
     rows = docs.select(F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"), F.xxhash64(F.coalesce(text, F.lit(""))).alias("hash"), F.col(text).alias("__text"))
     runs = runs_needed(recall, depth)
-    schema = "key {}, row long, hash long, size long, set long, sketch binary, elements binary, buckets array<long>".format(docs.schema[key].dataType.simpleString())
+    schema = "key {}, row long, hash long, size long, set long, sketch binary, short binary, elements binary, buckets array<long>".format(docs.schema[key].dataType.simpleString())
     found = written(rows.mapInArrow(partial(_describe, runs=runs, depth=depth), schema), "similar_sets")
     found = found.withColumn("set", F.when(F.col("size") > 0, F.col("set")).otherwise(F.col("hash")))
 
@@ -221,7 +273,9 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", recall
     members = one.select("set", F.explode("buckets").alias("bucket"))
     crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     # Most buckets hold one set; sketches travel only for the others.
-    candidates = members.join(crowded, "bucket").join(one.select("set", "sketch"), "set").select("bucket", "set", "sketch").repartition("bucket").sortWithinPartitions("bucket")
+    compared = F.when(F.col("bucket").bitwiseAND(1) == 1, F.col("short")).otherwise(F.col("sketch"))
+    candidates = members.join(crowded, "bucket").join(one.select("set", "sketch", "short"), "set").select("bucket", "set", compared.alias("sketch"))
+    candidates = candidates.repartition("bucket").sortWithinPartitions("bucket")
     groups = written(components(candidates.mapInArrow(_link, "a long, b long")), "similar_groups")
 
     # Large groups are compared block by block, each pair of blocks in a task of its own.

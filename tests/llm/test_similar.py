@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from rigflow.llm import similar
 from rigflow.llm.components import components
@@ -59,6 +60,20 @@ def test_equals_all_pairs(spark, monkeypatch, block):
     assert sum(a != b for a, b in zip(got, expected, strict=True)) <= 2
 
 
+def test_recall_by_text_length(spark):
+    """Pairs at the threshold or just above it, by the number of five-word runs in the longer text."""
+    rng = random.Random(4)
+    rows = []
+    for size in (5, 10, 15, 30, 50, 64, 65, 80, 200):
+        for i in range(400):
+            words = [f"w{rng.randrange(10**9)}" for _ in range(size + 4)]
+            rows += [(f"{size} {i} a", " ".join(words)), (f"{size} {i} b", " ".join(words[: len(words) - size // 5]))]
+    found = similar.near_copies(spark.createDataFrame(rows, "doc_id string, text string")).where("n_links = 1")
+    linked = dict(found.groupBy(F.split("doc_id", " ")[0].cast("int")).agg(F.count("*") / 800).collect())
+    assert len(linked) == 9
+    assert min(linked.values()) >= 0.985, linked
+
+
 def test_one_of_each_stays(spark):
     rows = [(3, "a b c", None), (1, "A b c", 1), (1, "A b c", 1), (None, None, 2), (7, "", 3), (8, "else", 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, class_id int")
