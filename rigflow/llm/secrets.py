@@ -23,8 +23,6 @@ HEXADECIMAL = r"[0-9a-f]{32,}"
 LONG_TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-."
-#: Texts whose ordinary words the second model learns from, chosen by a hash of the text.
-ORDINARY_TEXTS = 5_000
 
 
 def known_secrets(text: Column) -> dict[str, Column]:
@@ -79,14 +77,11 @@ def random_tokens(text: Column, ratios: list[float], threshold: float) -> Column
 
 
 def learn_ratios(docs: DataFrame) -> list[float]:
-    """Character models from a column ``text``: known secrets of all texts against the words of some."""
+    """Character models from a column ``text``: known secrets of all texts against their other words."""
     known = known_secrets(F.col("text"))
     value = lambda x: F.when(x["value"].rlike(ASSIGNMENT), F.regexp_extract(x["value"], ASSIGNMENT, 2)).otherwise(x["value"])
     secrets = docs.select(F.explode(F.transform(F.concat(*known.values()), value)).alias("value"))
-    key = F.xxhash64("text")
-    last = docs.select(key.alias("key")).distinct().orderBy("key").limit(ORDINARY_TEXTS).agg(F.max("key")).first()[0]
-    some = docs.where(key <= F.lit(last)) if last is not None else docs.limit(0)
-    ordinary = some.select(F.explode(F.split("text", "[^A-Za-z0-9+/_=.-]+")).alias("value"))
+    ordinary = docs.select(F.explode(F.split("text", "[^A-Za-z0-9+/_=.-]+")).alias("value"))
     # What looks like a secret is no example of an ordinary word.
     ordinary = ordinary.where((F.length("value") >= 4) & ~F.col("value").rlike(f"{HEXADECIMAL}|AKIA|[0-9].*[0-9]"))
     return log_ratios(secrets, ordinary)

@@ -7,7 +7,7 @@ import string
 
 from pyspark.sql import functions as F
 
-from rigflow.llm.secrets import known_secrets, learn_ratios, redact_secrets, run_secret_scan, scan
+from rigflow.llm.secrets import known_secrets, learn_ratios, log_ratios, redact_secrets, run_secret_scan, scan
 from rigflow.llm.spans import labelled
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -52,6 +52,11 @@ def test_random_tokens_and_redaction(spark, sf001):
     assert redact_secrets(before.limit(0)).collect() == []
 
 
+def test_words_of_all_texts_count(spark):
+    words = spark.range(12_000).select(F.translate(F.lpad(F.col("id").cast("string"), 5, "0"), "0123456789", "abcdefghij").alias("value"))
+    assert learn_ratios(words.toDF("text")) == log_ratios(words.limit(0), words)
+
+
 def test_documents(spark, sf001):
     texts = dict(spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect())
     rows = run_secret_scan(spark, sf001).collect()
