@@ -133,3 +133,11 @@ def within_docs(docs: np.ndarray, n: int) -> np.ndarray:
     total = int(docs[-1])
     room = np.repeat(docs[1:], np.diff(docs)) - np.arange(total)
     return np.flatnonzero(room >= n)
+
+
+def run_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hash of each run of byte values, given the first place of each; equal runs hash alike wherever they stand."""
+    if len(starts) == 0:
+        return np.zeros(0, np.uint64)
+    powers, inverses = _power_tables(len(values))
+    return mix(np.add.reduceat(values * powers[: len(values)], starts) * inverses[starts])
