@@ -25,7 +25,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, Stru
 
 from rigflow.llm.columns import sent_if_small, written
 from rigflow.llm.textbytes import chunks
-from rigflow.llm.tokens import Ragged, load_sentencepiece, load_tokenizer, pieces, ragged, take, tokenizer_path
+from rigflow.llm.tokens import Codebook, Ragged, load_sentencepiece, load_tokenizer, pieces, ragged, take, tokenizer_path
 from rigflow.sources.tables import read_table
 
 #: Text that a task aligns at a time, in bytes; a longer document is aligned alone.
@@ -59,10 +59,16 @@ def _sentencepiece_tokens(path: str) -> list[bytes]:
     ]
 
 
-def _checked(texts: list[bytes], ids: Ragged, tokens: list[bytes]) -> np.ndarray:
-    """Which texts are the joined bytes of their tokens."""
-    joined = b"".join
-    return np.fromiter((joined(tokens[i] for i in ids.values[a:b].tolist()) == t for t, a, b in zip(texts, ids.starts, ids.starts[1:])), bool, len(texts))
+def _encode_both(texts: list[str], tokenizer, model, tokens_a: list[bytes], tokens_b: list[bytes]) -> list[Ragged]:
+    """Ids of both sides for texts that begin with a space; none where a side's tokens don't join to the text's bytes."""
+    ids_a = [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    # The model adds a space itself, but none to an empty text.
+    ids_b = [x or [model.piece_to_id("▁")] for x in model.encode([t[1:] for t in texts], num_threads=1)]
+    for k, text in enumerate(texts):
+        raw = text.encode()
+        if b"".join([tokens_a[i] for i in ids_a[k]]) != raw or b"".join([tokens_b[i] for i in ids_b[k]]) != raw:
+            ids_a[k] = ids_b[k] = []
+    return [ragged(ids_a), ragged(ids_b)]
 
 
 def _covering(starts: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -123,6 +129,7 @@ def _group_texts(ids_a: np.ndarray, ids_b: np.ndarray, group_a: np.ndarray, grou
 def _align(batches: Iterator[pa.RecordBatch], path_a: str, path_b: str) -> Iterator[pa.RecordBatch]:
     tokenizer, model = load_tokenizer(path_a, True), load_sentencepiece(path_b)
     tokens_a, tokens_b = _byte_level_tokens(path_a), _sentencepiece_tokens(path_b)
+    book = Codebook(partial(_encode_both, tokenizer=tokenizer, model=model, tokens_a=tokens_a, tokens_b=tokens_b))
     lengths_a, lengths_b = (np.array([len(t) for t in x], np.int64) for x in (tokens_a, tokens_b))
     for batch in batches:
         at = batch.schema.get_field_index("__text")
@@ -132,19 +139,15 @@ def _align(batches: Iterator[pa.RecordBatch], path_a: str, path_b: str) -> Itera
         for chunk in chunks(spaced, most_bytes=SLICE_BYTES):
             found = pieces(chunk)
             n_docs = len(found.docs) - 1
-            texts = found.distinct.to_pylist()
-            codes_a = ragged([x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
-            # The model adds a space itself, but none to an empty text.
-            codes_b = ragged([x or [model.piece_to_id("▁")] for x in model.encode([t[1:] for t in texts], num_threads=1)])
-            raw = [t.encode() for t in texts]
-            exact = _checked(raw, codes_a, tokens_a) & _checked(raw, codes_b, tokens_b)
+            places = book.look_up(found)[found.places]
+            exact = np.diff(book.lists[0].starts)[places] > 0
             # A document with a piece that either side doesn't give back has no tokens.
             owner = np.repeat(np.arange(n_docs), np.diff(found.docs))
             whole = np.ones(n_docs, bool)
-            whole[owner[~exact[found.places]]] = False
+            whole[owner[~exact]] = False
             kept = whole[owner]
             docs = np.concatenate([[0], np.cumsum(np.diff(found.docs) * whole)])
-            a, b = take(codes_a, found.places[kept]), take(codes_b, found.places[kept])
+            a, b = (take(x, places[kept]) for x in book.lists)
             docs_a, docs_b = a.starts[docs], b.starts[docs]
             ids_a, ids_b = a.values, b.values
             ends_a, ends_b = np.cumsum(lengths_a[ids_a]), np.cumsum(lengths_b[ids_b])

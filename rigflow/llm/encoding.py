@@ -4,7 +4,7 @@ Texts are cut into content-defined chunks, identified by a rolling hash of their
 bytes: at white space first, and inside a run without white space wherever the
 hash of the last characters says so.  Spark counts the chunks of all documents; the
 most used ones are encoded once and sent to every task.  A task encodes each
-other chunk once per slice of text.
+other chunk when it first meets it.
 
 No token crosses white space, so those joins need no repair.  Inside a long run
 neighbouring chunks are encoded together, two by two, and the run's ids are put
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from rigflow.llm.textbytes import chunks
-from rigflow.llm.tokens import Ragged, load_tokenizer, pieces, ragged, take, tokenizer_path
+from rigflow.llm.tokens import Codebook, Ragged, load_tokenizer, pieces, ragged, take, tokenizer_path
 from rigflow.sources.tables import read_table
 
 #: Text that a task works on at a time, in bytes; a longer document is worked on alone.
@@ -107,41 +107,26 @@ def _encode_chunks(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], ["chunk", "ids"])
 
 
-class _Known:
-    """Encoded chunks by hash."""
-
-    def __init__(self, table: pa.Table):
-        texts, ids = table.column("chunk").combine_chunks(), table.column("ids").to_pylist()
-        hashes = np.zeros(len(texts), np.uint64)
-        for chunk in chunks(texts, most_docs=len(texts) + 1, most_bytes=1 << 40):
-            found = pieces(chunk)
-            hashes = found.hashes[found.places]
-        order = np.argsort(hashes)
-        self.hashes, self.ids = hashes[order], ragged([ids[k] for k in order.tolist()])
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of ``hashes`` are known, and the place of each one that is."""
-        if len(self.hashes) == 0:
-            return np.zeros(len(hashes), bool), np.zeros(0, np.int64)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        hit = self.hashes[at] == hashes
-        return hit, at[hit]
+def _shared(table: pa.Table) -> tuple[np.ndarray, list[Ragged]]:
+    """Hashes and ids of encoded chunks."""
+    texts = table.column("chunk").combine_chunks()
+    hashes = [np.zeros(0, np.uint64)]
+    for chunk in chunks(texts):
+        found = pieces(chunk)
+        hashes.append(found.hashes[found.places])
+    return np.concatenate(hashes), [ragged(table.column("ids").to_pylist())]
 
 
-def _encode(batches: Iterator[pa.RecordBatch], path: str, known: _Known) -> Iterator[pa.RecordBatch]:
+def _encode(batches: Iterator[pa.RecordBatch], path: str, shared: tuple[np.ndarray, list[Ragged]]) -> Iterator[pa.RecordBatch]:
     tokenizer = load_tokenizer(path, False)
+    book = Codebook(lambda texts: [ragged(_encode_all(tokenizer, texts))], *shared)
     for batch in batches:
         at = batch.schema.get_field_index("__text")
         others = [i for i in range(batch.num_columns) if i != at]
         for chunk in chunks(batch.column(at), most_bytes=SLICE_BYTES):
             found = pieces(chunk)
-            hit, where = known.find(found.hashes)
-            new = ragged(_encode_all(tokenizer, found.distinct.filter(pa.array(~hit)).to_pylist()))
-            both = Ragged(np.concatenate([known.ids.values, new.values]), np.concatenate([known.ids.starts, known.ids.starts[-1] + new.starts[1:]]))
-            code = np.empty(len(hit), np.int64)
-            code[hit] = where
-            code[~hit] = len(known.hashes) + np.arange(len(hit) - len(where))
-            ids = take(both, code[found.places])
+            places = book.look_up(found)
+            ids = take(book.lists[0], places[found.places])
             lists = pa.ListArray.from_arrays(pa.array(ids.starts[found.docs], pa.int32()), pa.array(ids.values, pa.int32()))
             rows = batch.slice(chunk.first, chunk.last - chunk.first)
             yield pa.RecordBatch.from_arrays([*(rows.column(i) for i in others), lists], [*(batch.schema.names[i] for i in others), "ids"])
@@ -162,7 +147,7 @@ def encode_texts(docs: DataFrame, keep: list[str], tokenizer: str, text: str = "
     shared = most_used.repartition(docs.sparkSession.sparkContext.defaultParallelism).mapInArrow(partial(_encode_chunks, path=tokenizer), "chunk string, ids array<int>")
     rows = docs.select(*(F.col(c).alias(f"__{i}") for i, c in enumerate(keep)), F.col(text).alias("__text"))
     schema = StructType([*rows.drop("__text").schema.fields, StructField("ids", ArrayType(IntegerType()))])
-    encoded = rows.mapInArrow(partial(_encode, path=tokenizer, known=_Known(shared.toArrow())), schema)
+    encoded = rows.mapInArrow(partial(_encode, path=tokenizer, shared=_shared(shared.toArrow())), schema)
     return encoded.toDF(*keep, "ids")
 
 

@@ -9,6 +9,7 @@ in order.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -76,6 +77,37 @@ def pieces(chunk: Chunk) -> Pieces:
     return Pieces(texts.take(pa.array(first)), hashes, places.reshape(-1), docs)
 
 
+class Codebook:
+    """Encodings of pieces by hash: some given, and those that a task has met so far.
+
+    ``encode`` gives one or more lists of ids for each of several texts.  The book
+    holds ``most`` met pieces; then it starts again from the given ones.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[Ragged]], hashes: np.ndarray | None = None, lists: list[Ragged] | None = None, most: int = 1 << 19):
+        self.encode, self.most = encode, most
+        self.given = (hashes if hashes is not None else np.zeros(0, np.uint64)), (lists if lists is not None else encode([]))
+        self.hashes, self.lists = self.given
+
+    def look_up(self, found: Pieces) -> np.ndarray:
+        """Where each different piece stands in ``lists``; new ones are encoded and added."""
+        if len(self.hashes) > len(self.given[0]) + self.most:
+            self.hashes, self.lists = self.given
+        order = np.argsort(self.hashes, kind="stable")
+        known = self.hashes[order]
+        at = np.searchsorted(known, found.hashes)
+        hit = np.zeros(len(at), bool)
+        inside = at < len(known)
+        hit[inside] = known[at[inside]] == found.hashes[inside]
+        place = np.empty(len(at), np.int64)
+        place[hit] = order[at[hit]]
+        place[~hit] = len(self.hashes) + np.arange(len(hit) - hit.sum())
+        new = self.encode(found.distinct.filter(pa.array(~hit)).to_pylist())
+        self.hashes = np.concatenate([self.hashes, found.hashes[~hit]])
+        self.lists = [Ragged(np.concatenate([a.values, b.values]), np.concatenate([a.starts, a.starts[-1] + b.starts[1:]])) for a, b in zip(self.lists, new)]
+        return place
+
+
 @lru_cache(maxsize=4)
 def load_tokenizer(path: str, special_as_text: bool):
     """A tokenizer file of the tokenizers library, kept by each Python worker."""
