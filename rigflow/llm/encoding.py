@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from rigflow.llm.textbytes import chunks
-from rigflow.llm.tokens import Codebook, Ragged, load_tokenizer, pieces, ragged, take, tokenizer_path
+from rigflow.llm.tokens import Codebook, Ragged, from_arrow, load_tokenizer, pieces, ragged, take, tokenizer_path
 from rigflow.sources.tables import read_table
 
 #: Text that a task works on at a time, in bytes; a longer document is worked on alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 #: Chunks sent to every task: so many at most, of so many characters at most, some MB in all.
 SHARED_CHUNKS = 1 << 18
 SHARED_LENGTH = 48
@@ -114,10 +114,21 @@ def _shared(table: pa.Table) -> tuple[np.ndarray, list[Ragged]]:
     for chunk in chunks(texts):
         found = pieces(chunk)
         hashes.append(found.hashes[found.places])
-    return np.concatenate(hashes), [ragged(table.column("ids").to_pylist())]
+    return np.concatenate(hashes), [from_arrow(table.column("ids").combine_chunks())]
 
 
-def _encode(batches: Iterator[pa.RecordBatch], path: str, shared: tuple[np.ndarray, list[Ragged]]) -> Iterator[pa.RecordBatch]:
+def _decoded(tokenizer, ids: pa.Array) -> pa.Array:
+    """The text of each list of ids."""
+    found, texts = from_arrow(ids), []
+    for k in range(0, len(ids), 256):
+        starts = found.starts[k : k + 257]
+        flat = found.values[starts[0] : starts[-1]].tolist()
+        starts = (starts - starts[0]).tolist()
+        texts += tokenizer.decode_batch([flat[a:b] for a, b in zip(starts, starts[1:])], skip_special_tokens=False)
+    return pa.array(texts, pa.string())
+
+
+def _encode(batches: Iterator[pa.RecordBatch], path: str, shared: tuple[np.ndarray, list[Ragged]], decoded: bool) -> Iterator[pa.RecordBatch]:
     tokenizer = load_tokenizer(path, False)
     book = Codebook(lambda texts: [ragged(_encode_all(tokenizer, texts))], *shared)
     for batch in batches:
@@ -129,11 +140,12 @@ def _encode(batches: Iterator[pa.RecordBatch], path: str, shared: tuple[np.ndarr
             ids = take(book.lists[0], places[found.places])
             lists = pa.ListArray.from_arrays(pa.array(ids.starts[found.docs], pa.int32()), pa.array(ids.values, pa.int32()))
             rows = batch.slice(chunk.first, chunk.last - chunk.first)
-            yield pa.RecordBatch.from_arrays([*(rows.column(i) for i in others), lists], [*(batch.schema.names[i] for i in others), "ids"])
+            more = {"ids": lists} | ({"decoded": _decoded(tokenizer, lists)} if decoded else {})
+            yield pa.RecordBatch.from_arrays([*(rows.column(i) for i in others), *more.values()], [*(batch.schema.names[i] for i in others), *more])
 
 
-def encode_texts(docs: DataFrame, keep: list[str], tokenizer: str, text: str = "text") -> DataFrame:
-    """The columns ``keep`` of ``docs`` and ``ids``, the token ids of the whole text.
+def encode_texts(docs: DataFrame, keep: list[str], tokenizer: str, text: str = "text", decoded: bool = False) -> DataFrame:
+    """The columns ``keep`` of ``docs`` and ``ids``, the token ids of the whole text; with ``decoded`` also the text they decode to, as ``decode_ids`` gives it.
 
     ``tokenizer`` is a file of the tokenizers library that every executor can
     read; its tokens must not cross white space.  The ids are those of its
@@ -146,19 +158,15 @@ def encode_texts(docs: DataFrame, keep: list[str], tokenizer: str, text: str = "
     most_used = uses.orderBy(F.desc(F.col("uses") * F.length("chunk")), "chunk").limit(SHARED_CHUNKS).select("chunk")
     shared = most_used.repartition(docs.sparkSession.sparkContext.defaultParallelism).mapInArrow(partial(_encode_chunks, path=tokenizer), "chunk string, ids array<int>")
     rows = docs.select(*(F.col(c).alias(f"__{i}") for i, c in enumerate(keep)), F.col(text).alias("__text"))
-    schema = StructType([*rows.drop("__text").schema.fields, StructField("ids", ArrayType(IntegerType()))])
-    encoded = rows.mapInArrow(partial(_encode, path=tokenizer, shared=_shared(shared.toArrow())), schema)
-    return encoded.toDF(*keep, "ids")
+    added = [StructField("ids", ArrayType(IntegerType())), *([StructField("decoded", StringType())] if decoded else [])]
+    encode = partial(_encode, path=tokenizer, shared=_shared(shared.toArrow()), decoded=decoded)
+    return rows.mapInArrow(encode, StructType([*rows.drop("__text").schema.fields, *added])).toDF(*keep, *(f.name for f in added))
 
 
 def _decode(batches: Iterator[pa.RecordBatch], path: str, at: int) -> Iterator[pa.RecordBatch]:
     tokenizer = load_tokenizer(path, False)
     for batch in batches:
-        for first in range(0, batch.num_rows, 512):
-            rows = batch.slice(first, 512)
-            ids = [x or [] for x in rows.column(at).to_pylist()]
-            texts = pa.array(tokenizer.decode_batch(ids, skip_special_tokens=False), pa.string())
-            yield pa.RecordBatch.from_arrays([*rows.columns, texts], [*(str(i) for i in range(rows.num_columns)), "decoded"])
+        yield pa.RecordBatch.from_arrays([*batch.columns, _decoded(tokenizer, batch.column(at))], [*(str(i) for i in range(batch.num_columns)), "decoded"])
 
 
 def decode_ids(encoded: DataFrame, tokenizer: str, ids: str = "ids") -> DataFrame:
@@ -169,9 +177,8 @@ def decode_ids(encoded: DataFrame, tokenizer: str, ids: str = "ids") -> DataFram
 
 def run_token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded and decoded again: doc_id, n_tokens, ids_sha256, decoded_sha256."""
-    tokenizer = tokenizer_path("word_bpe_49k.json")
-    encoded = encode_texts(read_table(spark, tables_dir, "documents"), ["doc_id"], tokenizer)
-    return decode_ids(encoded, tokenizer).select(
+    docs = read_table(spark, tables_dir, "documents")
+    return encode_texts(docs, ["doc_id"], tokenizer_path("word_bpe_49k.json"), decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from rigflow.llm.textbytes import Chunk, byte_values, run_hashes
 
@@ -39,6 +40,12 @@ def ragged(lists: list[list[int]]) -> Ragged:
     return Ragged(values, np.concatenate([[0], np.cumsum(sizes)]))
 
 
+def from_arrow(lists: pa.Array) -> Ragged:
+    """A column of lists; NULL counts as empty."""
+    sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    return Ragged(lists.flatten().to_numpy(zero_copy_only=False), np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]))
+
+
 def take(lists: Ragged, index: np.ndarray) -> Ragged:
     """The lists at the places ``index``, in that order."""
     first = lists.starts[index]
