@@ -3,8 +3,10 @@ replay-safe appends of measure status history and long text.
 
 A ``Warehouse`` holds the tables the jobs write, below one root folder:
 
-* ``load_control``, ``equipment_target``, ``func_locations_target``: snapshot
-  tables whose first version is the shipped table,
+* ``load_control``: a snapshot table; jobs that finish at the same time all keep
+  their bookmarks,
+* ``equipment_target``, ``func_locations_target``: keyed tables that store each
+  run's changed rows and merge them when read; both start from the given tables,
 * ``status_history``, ``long_text``: append tables, empty at first,
 * ``staging`` and ``quarantine`` folders per run.
 
@@ -32,7 +34,7 @@ from rigflow.plans.history import HISTORY_COLUMNS, LONG_TEXT_COLUMNS
 from rigflow.session import new_run_folder
 from rigflow.sources import control as ctl
 from rigflow.sources import fs
-from rigflow.sources.store import AppendTable, SnapshotTable, StagingTable
+from rigflow.sources.store import AppendTable, KeyedTable, SnapshotTable, StagingTable
 from rigflow.sources.tables import Tables
 
 
@@ -91,7 +93,7 @@ class Warehouse:
         self.sources = sources
         self.control = SnapshotTable(spark, f"{self.root}/load_control", sources.path("load_control"))
         self.targets = {
-            spec.target: SnapshotTable(spark, f"{self.root}/{spec.target}", sources.path(spec.target))
+            spec.target: upsert_target(spark, f"{self.root}/{spec.target}", spec, sources.path(spec.target))
             for spec in (EQUIPMENT, FUNC_LOCATIONS)
         }
         self.appends = {
@@ -120,13 +122,39 @@ class Warehouse:
         counts.write.parquet(path)
         return self.spark.read.parquet(path)
 
-    def advance(self, new_values: dict[str, dt.datetime | None], create: bool = False) -> None:
-        control = self.control.read()
-        if create:
-            control = ctl.ensure_rows(control, [n for n, v in new_values.items() if v is not None])
+    def advance(self, new_values: dict[str, dt.datetime | None], create: bool = False, note: dict | None = None) -> None:
+        """Move the named bookmarks, keeping those that other jobs move at the same time."""
         if all(v is None for v in new_values.values()) and not create:
             return
-        self.control.write(ctl.advance_watermarks(control, new_values, running_user()))
+
+        def moved(control: DataFrame) -> DataFrame:
+            if create:
+                control = ctl.ensure_rows(control, [n for n, v in new_values.items() if v is not None])
+            return ctl.advance_watermarks(control, new_values, running_user())
+
+        self.control.update(moved, note)
+
+    def quarantined(self, spec: UpsertSpec) -> DataFrame:
+        """Rows without a key that runs of ``spec`` met, each once.
+
+        A run counts once its bookmark moved.  Rows later than that bookmark are met
+        again by the next run, so of a run that has a successor they are left out.
+        """
+        runs = [v.note for v in self.control.versions() if v.note and v.note["job"] == spec.name]
+        found = self.sources.get(spec.feed).limit(0)
+        for k, run in enumerate(runs):
+            rows = self.spark.read.parquet(run["quarantine"])
+            if k + 1 < len(runs):
+                rows = rows.where(F.col(spec.time_col) <= F.lit(run["until"]).cast("timestamp_ntz"))
+            found = found.unionByName(rows)
+        return found
+
+
+def upsert_target(spark: SparkSession, root: str, spec: UpsertSpec, seed: str) -> KeyedTable:
+    """The table that an upsert job maintains."""
+    return KeyedTable(
+        spark, root, lambda changes: up.latest_changes(changes, spec.key, spec.time_col), lambda rows, kept: up.upsert(rows, kept, spec.key), seed
+    )
 
 
 def in_scope_codes(t: Tables) -> list[str]:
@@ -165,30 +193,22 @@ def upsert_change_set(wh: Warehouse, spec: UpsertSpec, full_reload: bool = False
 
 
 def run_upsert(wh: Warehouse, spec: UpsertSpec, full_reload: bool = False) -> UpsertRun:
-    """Upsert the change set into the target snapshot, store keyless rows and the counts per platform, then move the bookmark."""
+    """Add the change set to the target, store keyless rows and the counts per platform, then move the bookmark."""
     extracted, marked = upsert_change_set(wh, spec, full_reload)
 
-    # Stage the change set so the upsert, the counts and the bookmark see the same rows;
-    # its size and latest change time are observed while it is written.
-    staging = StagingTable(wh.spark, wh.run_folder(f"staging/{spec.name}"))
-    staged_stats = Observation(f"{spec.name}_changes")
-    staged = staging.overwrite(
-        marked.observe(staged_stats, F.max(spec.time_col).alias("w"), F.count(F.lit(1)).alias("n"))
-    )
-    kept = staged.drop("acao")
+    # The change set is stored once, in the target; the counts and the bookmark come from the same rows.
     target = wh.targets[spec.target]
-    new_target = up.upsert(target.read(), kept, spec.key)
-    try:
-        path = target.write(new_target)
-        stats = staged_stats.get
-        # After the target, so that a run whose target write failed leaves no rows for its rerun to repeat.
-        _, quarantined = up.split_quarantine(extracted, spec.key)
-        quarantined.write.mode("append").parquet(f"{wh.root}/quarantine/{spec.name}")
-        counts = wh.store_counts(spec.name, upsert_load_counts(extracted, staged, spec))
-    finally:
-        staging.drop()
-    wh.advance({spec.name: stats["w"]}, create=full_reload)
-    return UpsertRun(spec, wh.spark.read.parquet(path), counts, stats["w"], stats["n"])
+    observed = Observation(f"{spec.name}_changes")
+    path = target.store(marked.observe(observed, F.max(spec.time_col).alias("w"), F.count(F.lit(1)).alias("n")))
+    stats = observed.get
+    if stats["n"]:
+        target.add_changes(path)
+    _, keyless = up.split_quarantine(extracted, spec.key)
+    quarantine = wh.run_folder(f"quarantine/{spec.name}")
+    keyless.write.parquet(quarantine)
+    counts = wh.store_counts(spec.name, upsert_load_counts(extracted, wh.spark.read.parquet(path), spec))
+    wh.advance({spec.name: stats["w"]}, create=full_reload, note={"job": spec.name, "quarantine": quarantine, "until": str(stats["w"])})
+    return UpsertRun(spec, target.read(), counts, stats["w"], stats["n"])
 
 
 def upsert_load_counts(extracted: DataFrame, marked: DataFrame, spec: UpsertSpec) -> DataFrame:
@@ -369,26 +389,29 @@ def run_initial_load_equipment(spark: SparkSession, tables_dir: str) -> DataFram
     return run_upsert(_wh(spark, tables_dir, "initial_load_equipment"), EQUIPMENT, full_reload=True).target_after
 
 
-class UnwritableTable(SnapshotTable):
+class UnwritableTable(KeyedTable):
     """A table whose every write fails in its tasks, to rehearse a failed run."""
 
-    def write(self, df: DataFrame) -> str:
-        return super().write(df.select(*[F.raise_error(F.lit("this table rejects writes")).cast(f.dataType).alias(f.name) for f in df.schema.fields]))
+    def __init__(self, table: KeyedTable):
+        super().__init__(table.spark, table.root, table.latest, table.merge, table.seed)
+
+    def store(self, df: DataFrame) -> str:
+        return super().store(df.select(*[F.raise_error(F.lit("this table rejects writes")).cast(f.dataType).alias(f.name) for f in df.schema.fields]))
 
 
 def run_restart_equipment_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A run whose target write fails, then a rerun; the failure must leave target and bookmark alone."""
     wh = _wh(spark, tables_dir, "restart_equipment_sync")
     target = wh.targets[EQUIPMENT.target]
-    before = (target.current_path(), wh.control.current_path())
-    wh.targets[EQUIPMENT.target] = UnwritableTable(spark, target.root, target.seed)
+    before = (target.version(), wh.control.version())
+    wh.targets[EQUIPMENT.target] = UnwritableTable(target)
     try:
         run_upsert(wh, EQUIPMENT)
     except Exception:
         wh.targets[EQUIPMENT.target] = target
     else:
         raise AssertionError("the failed write did not surface")
-    if (wh.targets[EQUIPMENT.target].current_path(), wh.control.current_path()) != before:
+    if (target.version(), wh.control.version()) != before:
         raise AssertionError("a failed run moved the target or the bookmark")
     return run_upsert(wh, EQUIPMENT).target_after
 

@@ -30,8 +30,7 @@ from rigflow.plans.reports import MILESTONE_CODES, notification_report
 from rigflow.plans.sync import EQUIPMENT, in_scope_codes, scoped_objects
 from rigflow.functions.versions import latest_order, latest_per_key
 from rigflow.session import new_run_folder
-from rigflow.sources import fs
-from rigflow.sources.store import SnapshotTable
+from rigflow.sources import fs, store
 from rigflow.sources.tables import Tables
 from rigflow.streaming.state import BUCKET as BUCKET_COL
 from rigflow.streaming.state import BucketedTable, KeyedTable, replace_by_key
@@ -136,14 +135,16 @@ def newest_wins(key: str, time_col: str, columns: list[str]) -> Callable[[DataFr
 
 
 def run_stream_equipment_upsert(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Apply the equipment feed, as a stream, to the target; one keyed merge per micro-batch."""
+    """Apply the equipment feed, as a stream, to the target; each micro-batch stores its changed rows only."""
     t = Tables(spark, tables_dir)
     root = root or new_run_folder(spark, "stream_equipment_upsert")
     spec = EQUIPMENT
     columns = t.get(spec.target).columns
-    target = SnapshotTable(spark, f"{root}/target", t.path(spec.target))
     codes = in_scope_codes(t)
-    merge = newest_wins(spec.key, spec.time_col, columns)
+    # Batches are merged by change time, so a batch that is replayed, or comes late, changes nothing newer.
+    target = store.KeyedTable(
+        spark, f"{root}/target", lambda rows: up.latest_changes(rows, spec.key, spec.time_col), newest_wins(spec.key, spec.time_col, columns), t.path(spec.target)
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(up.in_scope(F.col(spec.location_col), codes))
@@ -152,7 +153,7 @@ def run_stream_equipment_upsert(spark: SparkSession, tables_dir: str, root: str
             "partitionOverwriteMode", "dynamic"
         ).partitionBy(BATCH).parquet(f"{root}/quarantine")
         kept = up.latest_changes(keyed, spec.key, spec.time_col)
-        target.write(merge(target.read(), kept))
+        target.add_changes(target.store(kept))
 
     run_to_end(read_stream(spark, t, spec.feed), handle, f"{root}/checkpoint")
     return target.read()

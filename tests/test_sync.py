@@ -2,6 +2,8 @@
 
 import datetime as dt
 import tempfile
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -108,16 +110,95 @@ def test_equipment_upsert_and_bookmark(spark, tables):
 def test_failed_write_keeps_target_and_bookmark(spark, tables):
     wh = sync.Warehouse.fresh(spark, tables, "test")
     target = wh.targets["equipment_target"]
-    before = (target.current_path(), wh.control.current_path())
-    wh.targets["equipment_target"] = sync.UnwritableTable(spark, target.root, target.seed)
+    before = (target.version(), wh.control.version())
+    wh.targets["equipment_target"] = sync.UnwritableTable(target)
     with pytest.raises(Exception, match="rejects writes"):
         sync.run_upsert(wh, sync.EQUIPMENT)
-    assert (target.current_path(), wh.control.current_path()) == before
+    assert (target.version(), wh.control.version()) == before
     assert ctl.read_watermark(wh.control.read(), "equipment") == T0
-    # the rerun stores the keyless row once
+    # a run stopped before its bookmark moved, and its rerun, keep the keyless row once
     wh.targets["equipment_target"] = target
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(wh, "advance", lambda *a, **k: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            sync.run_upsert(wh, sync.EQUIPMENT)
     sync.run_upsert(wh, sync.EQUIPMENT)
-    assert spark.read.parquet(f"{wh.root}/quarantine/equipment").count() == 1
+    sync.run_upsert(wh, sync.EQUIPMENT)
+    assert wh.quarantined(sync.EQUIPMENT).count() == 1
+
+
+def test_upserts_store_changed_rows_only(spark, tables):
+    wh = sync.Warehouse.fresh(spark, tables, "test")
+    target = wh.targets["equipment_target"]
+    seed = set(spark.read.parquet(target.seed).inputFiles())
+    after = sync.run_upsert(wh, sync.EQUIPMENT).target_after
+    rows = sorted(map(tuple, after.collect()))
+    version = target.version()
+    assert version.base == target.seed and seed < set(after.inputFiles())
+    assert spark.read.parquet(*version.changes).count() == 3
+    target.fold()
+    assert not target.version().changes and sorted(map(tuple, target.read().collect())) == rows
+
+
+def test_changes_that_arrive_while_a_table_is_folded_stay(spark):
+    from rigflow.operators.upsert import upsert
+    from rigflow.sources.store import KeyedTable
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    frame = lambda rows: spark.createDataFrame(rows, "k int, v int")
+    latest = lambda rows: rows.groupBy("k").agg(F.max("v").alias("v"))
+    table = KeyedTable(spark, f"{folder}/t", latest, lambda rows, new: upsert(rows, new, "k"), most_changes=3)
+    table.write(frame([(1, 0), (2, 0)]))
+    table.add_changes(table.store(frame([(1, 1)])))
+    store = table.store
+
+    def slow_store(df):
+        path = store(df)
+        table.store = store
+        table.add_changes(store(frame([(3, 3)])))
+        return path
+
+    table.store = slow_store
+    table.fold()
+    assert len(table.version().changes) == 1
+    assert sorted(map(tuple, table.read().collect())) == [(1, 1), (2, 0), (3, 3)]
+    for v in (5, 6):
+        table.add_changes(table.store(frame([(2, v)])))
+    assert not table.version().changes and sorted(map(tuple, table.read().collect())) == [(1, 1), (2, 6), (3, 3)]
+
+
+def test_bookmarks_moved_at_the_same_time_all_survive(spark, tables):
+    wh = sync.Warehouse.fresh(spark, tables, "test")
+    names = ["equipment", "func_locations", "status_history", "long_text"]
+    together = threading.Barrier(len(names))
+    update = wh.control.update
+
+    def update_together(change, note=None):
+        waiting = [True]
+
+        def changed(rows):
+            if waiting.pop() if waiting else False:
+                together.wait(timeout=60)  # every job has read the same version before one of them writes
+            return change(rows)
+
+        return update(changed, note)
+
+    wh.control.update = update_together
+    moved = {name: T0 + dt.timedelta(days=k + 1) for k, name in enumerate(names)}
+    with ThreadPoolExecutor(len(names)) as pool:
+        list(pool.map(lambda name: wh.advance({name: moved[name]}), names))
+    assert {n: ctl.read_watermark(wh.control.read(), n) for n in names} == moved
+    assert [v.number for v in wh.control.versions()] == [1, 2, 3, 4]
+
+
+def test_a_failed_write_leaves_other_writers_data(spark):
+    from rigflow.sources.store import SnapshotTable
+
+    table = SnapshotTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t")
+    table.write(spark.range(3))
+    with pytest.raises(Exception, match="broken"):
+        table.write(spark.range(3).select(F.raise_error(F.lit("broken")).cast("long").alias("id")))
+    assert table.read().count() == 3
 
 
 def test_every_run_reports_counts_per_platform(spark, tables):
