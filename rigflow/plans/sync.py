@@ -23,6 +23,7 @@ import dataclasses
 import datetime as dt
 import getpass
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -255,36 +256,47 @@ def scoped_objects(measures: DataFrame, notes: DataFrame, platforms: list[str])
     ).distinct()
 
 
-def append_batch(
+def matching_rows(
     wh: Warehouse, spec: AppendSpec, watermark: dt.datetime | None, platforms: list[str], ignore_watermark: bool = False
 ) -> DataFrame:
-    """Distinct feed rows of scoped objects loaded after (or at) the bookmark."""
+    """Feed rows of scoped objects loaded after (or at) the bookmark, repeats included."""
     feed = wh.sources.get(spec.feed)
     rows = up.changed_rows(
         feed, spec.time_col, None if ignore_watermark else watermark, None, None, spec.inclusive
     )
     objects = scoped_objects(wh.sources.measures, wh.sources.notifications, platforms)
     key = strip_spaces(spec.object_col) if spec.strip_feed_key else F.col(spec.object_col)
-    batch = rows.join(objects, key == F.col("__obj"), "left_semi").select(*spec.columns).distinct()
+    matched = rows.join(objects, key == F.col("__obj"), "left_semi").select(*spec.columns)
     # A NULL change or line number is a broken feed: fail the job before anything is written.
     checked = F.when(
         F.col(spec.not_null).isNull(), F.raise_error(F.lit(f"{spec.not_null} is NULL in {spec.feed}"))
     ).otherwise(F.col(spec.not_null))
-    return batch.withColumn(spec.not_null, checked.cast("long"))
+    return matched.withColumn(spec.not_null, checked.cast("long"))
 
 
-def new_rows(batch: DataFrame, table: AppendTable, spec: AppendSpec, watermark: dt.datetime | None) -> DataFrame:
-    """Batch rows not yet in the table.  Only table rows loaded at or after the bookmark can be
-    equal, so only the table's folders from the bookmark's month on are read."""
-    return batch.subtract(table.read(loaded_since=watermark).select(*spec.columns))
+def counted_batch(rows: DataFrame, stored: DataFrame, spec: AppendSpec) -> DataFrame:
+    """Each different row of ``rows`` once, with how often it came (``__times``) and whether ``stored`` has it (``__known``).
+
+    One grouping does both; NULLs group together, so they compare as values.
+    """
+    both = rows.withColumn("__feed", F.lit(1)).unionByName(stored.select(*spec.columns).withColumn("__feed", F.lit(0)))
+    return both.groupBy(*spec.columns).agg(
+        F.sum("__feed").alias("__times"), (F.min("__feed") == 0).alias("__known")
+    ).where(F.col("__times") > 0)
 
 
 def append_load_counts(batch: DataFrame, scoped: DataFrame, spec: AppendSpec) -> DataFrame:
-    """Rows extracted per platform; an object's rows count on every platform that has a measure for it."""
+    """Rows extracted (repeats included) and inserted per platform.
+
+    An object's rows count on every platform that has a measure for it.
+    """
     key = strip_spaces(spec.object_col) if spec.strip_feed_key else F.col(spec.object_col)
-    per_object = batch.groupBy(key.alias("objeto_sem_espaco")).agg(F.count(F.lit(1)).alias("n"))
+    per_object = batch.groupBy(key.alias("objeto_sem_espaco")).agg(
+        F.sum("__times").alias("extraida"), F.count_if(~F.col("__known")).alias("inserida")
+    )
     placed = per_object.join(scoped.select("objeto_sem_espaco", "cod_plat").distinct(), "objeto_sem_espaco")
-    return placed.groupBy("cod_plat").agg(F.sum("n").alias("n")).select("cod_plat", F.lit("extraida").alias("acao"), "n")
+    totals = placed.groupBy("cod_plat").agg(F.sum("extraida").alias("extraida"), F.sum("inserida").alias("inserida"))
+    return totals.unpivot("cod_plat", ["extraida", "inserida"], "acao", "n").where(F.col("n") > 0)
 
 
 @dataclasses.dataclass
@@ -304,26 +316,26 @@ def run_append(
 ) -> AppendRun:
     """Append the new scoped rows, then (optionally) move the bookmark to the batch's latest load time.
 
-    Two write jobs: the batch is staged (its latest load time observed while it
-    is written), then the rows not yet in the table are appended (their number
-    observed while they are written).
+    Two write jobs: the batch is staged, grouped with the table's rows that may
+    equal it (its latest load time and the number of new rows are observed while it
+    is written), then the new rows are appended.  Only table rows loaded at or after the bookmark can be equal, so
+    only the table's folders from the bookmark's month on are read.
     """
     watermark = ctl.read_watermark(wh.control.read(), spec.name)
     scope = platforms if platforms is not None else wh.scope_codes()
+    table = wh.appends[spec.name]
     staging = StagingTable(wh.spark, wh.run_folder(f"staging/{spec.name}"))
     staged_stats = Observation(f"{spec.name}_batch")
+    rows = matching_rows(wh, spec, watermark, scope, ignore_watermark)
     batch = staging.overwrite(
-        append_batch(wh, spec, watermark, scope, ignore_watermark).observe(
-            staged_stats, F.max(spec.time_col).alias("latest")
+        counted_batch(rows, table.read(loaded_since=None if ignore_watermark else watermark), spec).observe(
+            staged_stats, F.max(spec.time_col).alias("latest"), F.count_if(~F.col("__known")).alias("new")
         )
     )
     try:
-        table = wh.appends[spec.name]
-        fresh = new_rows(batch, table, spec, None if ignore_watermark else watermark)
-        appended_stats = Observation(f"{spec.name}_appended")
-        table.append(fresh.observe(appended_stats, F.count(F.lit(1)).alias("rows")))
-        appended = appended_stats.get["rows"]
-        latest = staged_stats.get["latest"]
+        latest, appended = staged_stats.get["latest"], staged_stats.get["new"]
+        if appended:
+            table.append(batch.where(~F.col("__known")))
         scoped = scoped_zr_measures(wh.sources.measures, wh.sources.notifications, scope)
         counts = wh.store_counts(spec.name, append_load_counts(batch, scoped, spec))
     finally:
@@ -345,32 +357,49 @@ def blank_filled(df: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------- the nightly run
 
-def nightly_sync(wh: Warehouse) -> DataFrame:
-    """Run the four jobs once; report rows loaded and the new bookmark of each.
+def nightly_runs(wh: Warehouse) -> list[UpsertRun | AppendRun]:
+    """Run the four jobs once.
 
     A failing job leaves its own target and bookmark untouched and does not stop
-    the others; the run raises at the end if any job failed.
+    the others; an error is raised at the end if any job failed.
     """
-    results, errors = [], []
-    for spec in (EQUIPMENT, FUNC_LOCATIONS):
+    jobs = [(run_upsert, EQUIPMENT), (run_upsert, FUNC_LOCATIONS), (run_append, STATUS_HISTORY), (run_append, LONG_TEXT)]
+    runs, errors = [], []
+    for job, spec in jobs:
         try:
-            run = run_upsert(wh, spec)
-            results.append((spec.name, run.keys_loaded))
-        except Exception as exc:
-            errors.append((spec.name, exc))
-    for spec in (STATUS_HISTORY, LONG_TEXT):
-        try:
-            run = run_append(wh, spec)
-            results.append((spec.name, run.appended))
+            runs.append(job(wh, spec))
         except Exception as exc:
             errors.append((spec.name, exc))
     if errors:
         raise RuntimeError(f"sync jobs failed: {[name for name, _ in errors]}") from errors[0][1]
+    return runs
+
+
+def nightly_sync(wh: Warehouse) -> DataFrame:
+    """Run the four jobs once; report rows loaded and the new bookmark of each."""
+    results = [(run.spec.name, run.keys_loaded if isinstance(run, UpsertRun) else run.appended) for run in nightly_runs(wh)]
     report = wh.spark.createDataFrame(results, "nome_tabela string, linhas long")
     marks = ctl.watermark_lookup(wh.control.read()).select("nome_tabela", "ultima_atualizacao")
     return report.join(marks, "nome_tabela", "left")
 
 
+#: Columns of the run log and the stored count that each one shows.
+LOG_COUNTS = {"n_extraidas": "extraida", "n_quarentena": "quarentena", "n_inseridas": "inserida", "n_atualizadas": "atualizada"}
+
+
+def run_log(wh: Warehouse, runs: list[UpsertRun | AppendRun]) -> DataFrame:
+    """What each run did on every in-scope platform, zeros included: rows read, set aside for want of a key, inserted, updated."""
+    counts = reduce(DataFrame.unionByName, [run.load_counts.withColumn("nome_tabela", F.lit(run.spec.name)) for run in runs])
+    wide = counts.groupBy("nome_tabela", "cod_plat").agg(
+        *[F.sum(F.when(F.col("acao") == action, F.col("n"))).alias(name) for name, action in LOG_COUNTS.items()]
+    )
+    names = F.explode(F.array(*[F.lit(run.spec.name) for run in runs])).alias("nome_tabela")
+    platforms = wh.sources.platforms.where(F.col("em_escopo")).select(names, "cod_plat")
+    return platforms.join(wide, ["nome_tabela", "cod_plat"], "left").select(
+        "nome_tabela", "cod_plat", *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in LOG_COUNTS]
+    )
+
+
 # ------------------------------------------------------------- entry points
 
 def _wh(spark: SparkSession, tables_dir: str, purpose: str) -> Warehouse:
@@ -474,7 +503,7 @@ def run_restart_status_history_sync(spark: SparkSession, tables_dir: str) -> Dat
 def run_status_history_blank_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _wh(spark, tables_dir, "status_history_blank_filled")
     watermark = ctl.read_watermark(wh.control.read(), STATUS_HISTORY.name)
-    return blank_filled(append_batch(wh, STATUS_HISTORY, watermark, wh.scope_codes()))
+    return blank_filled(matching_rows(wh, STATUS_HISTORY, watermark, wh.scope_codes()).distinct())
 
 
 def first_out_of_scope_platform(t: Tables) -> str:
@@ -507,3 +536,8 @@ def run_watermark_advance(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _wh(spark, tables_dir, "watermark_advance")
     nightly_sync(wh)
     return wh.control.read()
+
+
+def run_sync_run_log_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = _wh(spark, tables_dir, "sync_run_log_by_platform")
+    return run_log(wh, nightly_runs(wh))

@@ -208,8 +208,19 @@ def test_every_run_reports_counts_per_platform(spark, tables):
         ("900001", "extraida"): 5, ("900001", "quarentena"): 1, ("900001", "atualizada"): 2, ("900001", "inserida"): 1,
     }
     assert counts(sync.run_upsert(wh, sync.FUNC_LOCATIONS)) == {("900001", "extraida"): 1, ("900001", "atualizada"): 1}
-    assert counts(sync.run_append(wh, sync.STATUS_HISTORY)) == {("900001", "extraida"): 2}
-    assert counts(sync.run_append(wh, sync.LONG_TEXT)) == {("900001", "extraida"): 2}
+    assert counts(sync.run_append(wh, sync.STATUS_HISTORY)) == {("900001", "extraida"): 3, ("900001", "inserida"): 2}
+    assert counts(sync.run_append(wh, sync.LONG_TEXT)) == {("900001", "extraida"): 2, ("900001", "inserida"): 2}
+    # The history bookmark is inclusive: the latest row is read again, and known.
+    assert counts(sync.run_append(wh, sync.STATUS_HISTORY)) == {("900001", "extraida"): 1}
+
+
+def test_run_log_has_every_job_and_platform(spark, tables):
+    wh = sync.Warehouse.fresh(spark, tables, "test")
+    log = {tuple(r)[0]: tuple(r)[1:] for r in sync.run_log(wh, sync.nightly_runs(wh)).collect()}
+    assert log == {
+        "equipment": ("900001", 5, 1, 1, 2), "func_locations": ("900001", 1, 0, 0, 1),
+        "status_history": ("900001", 3, 0, 2, 0), "long_text": ("900001", 2, 0, 2, 0),
+    }
 
 
 def test_append_table_files_follow_months_not_tasks(spark):
