@@ -77,8 +77,8 @@ def measure_summary(
         rules["dt_venc"].alias("dt_venc"),
         rules["dt_encerramento"].alias("dt_encerramento"),
         strip_spaces("numero_objeto").alias("__obj"),
-        # carried for the prediction features
-        "codigo_code_medida", "codigo_catalogo_medida", "codigo_parceiro_responsavel",
+        # carried for the prediction features, the backlog trend and the topics
+        "data_criacao", "texto_breve_medida", "codigo_code_medida", "codigo_catalogo_medida", "codigo_parceiro_responsavel",
     )
     if long_text is None:
         return out.withColumn("texto", F.lit(None).cast("string"))

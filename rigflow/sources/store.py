@@ -99,19 +99,22 @@ class SnapshotTable:
     def read(self) -> DataFrame:
         return self.read_version(self.version())
 
-    def store(self, df: DataFrame) -> str:
-        """Write rows to a new folder of the table; they count once a version names it."""
+    def store(self, df: DataFrame, by: str | None = None) -> str:
+        """Write rows to a new folder of the table, partitioned by the column ``by`` if given; they count once a version names it."""
         path = f"{self.root}/data/{uuid.uuid4().hex}"
         try:
-            df.write.parquet(path)
+            if by is None:
+                df.write.parquet(path)
+            else:  # a value's rows meet in few tasks, so in few files; large values are split
+                df.hint("rebalance", by).write.partitionBy(by).parquet(path)
         except Exception:
             fs.delete_tree(self.spark, path)
             raise
         return path
 
-    def write(self, df: DataFrame, note: dict | None = None) -> str:
+    def write(self, df: DataFrame, note: dict | None = None, by: str | None = None) -> str:
         """Make ``df`` the table's rows, whatever other writers do; on failure the current version is unchanged."""
-        path = self.store(df)
+        path = self.store(df) if by is None else self.store(df, by)
         while not self._commit(self.version(), path, note=note):
             pass
         return path
