@@ -29,6 +29,9 @@ def exact_median(df: DataFrame, group: str, value: str, bins: int = DEFAULT_BINS
     spark = df.sparkSession
     root = new_run_folder(spark, "median")
     vals = df.select(F.col(group).alias("g"), F.col(value).cast("long").alias("v")).where(F.col("v").isNotNull())
+    # Every pass reads the values, so what they are made from is computed once.
+    vals.write.parquet(f"{root}/values")
+    vals = spark.read.parquet(f"{root}/values")
     stats = vals.groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
     # target 0 is the lower middle rank, target 1 the upper one (equal for odd counts)
     targets = stats.select(

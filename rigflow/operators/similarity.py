@@ -6,6 +6,9 @@ Jaccard similarity of at least ``t`` must share a word among the first
 are those sharing a group and a prefix word, so common words never pair
 everything with everything; every candidate is then verified exactly.  No
 candidate is dropped, so the result holds every pair above the threshold.
+
+Texts with the same words on the same group are compared as one; its members are
+put back into the pairs at the end.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rigflow.session import new_run_folder
+
 
 def word_sets(text_col: str) -> F.Column:
     """Lower-cased words split on white space, as a set (accents kept)."""
@@ -26,11 +31,28 @@ def similar_pairs(
     docs: DataFrame, doc_id: str, group: str, words: str, threshold: float = 0.8
 ) -> DataFrame:
     """(a, b, group, similarity) for a < b in the same group with Jaccard >= threshold."""
-    t = Fraction(threshold).limit_denominator(1000)
-    num, den = t.numerator, t.denominator
-    d = docs.select(F.col(doc_id).alias("id"), F.col(group).alias("grp"), F.col(words).alias("ws")).where(
+    rows = docs.select(F.col(doc_id).alias("id"), F.col(group).alias("grp"), F.sort_array(words).alias("ws")).where(
         F.col("grp").isNotNull() & (F.size("ws") > 0)
     )
+    alike = F.min("id").over(Window.partitionBy("grp", "ws"))
+    path = new_run_folder(docs.sparkSession, "texts_by_words")
+    rows.withColumn("first", alike).write.parquet(path)
+    members = docs.sparkSession.read.parquet(path)
+    pairs = _pairs_of_sets(members.where(F.col("id") == F.col("first")).select("id", "grp", "ws").distinct(), threshold)
+
+    a = members.select(F.col("id").alias("x"), F.col("first").alias("id_a"))
+    b = members.select(F.col("id").alias("y"), F.col("first").alias("id_b"))
+    across = pairs.join(a, "id_a").join(b, "id_b").select("x", "y", "grp", "sim")
+    within = a.withColumnRenamed("id_a", "first").join(b.withColumnRenamed("id_b", "first"), "first").where("x < y").join(
+        members.where(F.col("id") == F.col("first")).select("first", "grp").distinct(), "first"
+    ).select("x", "y", "grp", F.lit(1.0).alias("sim"))
+    return across.unionByName(within).select(F.least("x", "y").alias("id_a"), F.greatest("x", "y").alias("id_b"), "grp", "sim")
+
+
+def _pairs_of_sets(d: DataFrame, threshold: float) -> DataFrame:
+    """Similar pairs among different word sets (``id``, ``grp``, ``ws``)."""
+    t = Fraction(threshold).limit_denominator(1000)
+    num, den = t.numerator, t.denominator
     tokens = d.select("id", "grp", F.size("ws").alias("n"), F.explode("ws").alias("w"))
     freq = tokens.groupBy("w").agg(F.count(F.lit(1)).alias("f"))
     ranked = tokens.join(freq, "w")

@@ -348,14 +348,14 @@ def platform_overview(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFram
     )
     summary = measure_summary(t.notifications, t.measures, t.status_history, None)
     pending = summary.where(F.col("pend") == 1).groupBy("cod_plat").agg(
-        F.count(F.lit(1)).alias("n_medidas_pendentes")
+        F.count(F.lit(1)).alias("n_medidas_pendentes"),
+        F.count_if(F.col("dt_venc") < F.lit(as_of).cast("timestamp_ntz")).alias("n_medidas_vencidas"),
     )
-    overdue = overdue_measures(summary, as_of).groupBy("cod_plat").agg(F.count(F.lit(1)).alias("n_medidas_vencidas"))
     orders = work_order_report(current_orders(t.work_orders)).where(
         (F.col("aber") == 1) | (F.col("lib") == 1)
     ).groupBy("cod_plat").agg(F.count(F.lit(1)).alias("n_ordens_abertas"))
     out = t.platforms.select("cod_plat", "em_escopo")
-    for part in (notes, pending, overdue, orders):
+    for part in (notes, pending, orders):
         out = out.join(part, "cod_plat", "left")
     counts = ["n_notas_abertas", "n_medidas_pendentes", "n_medidas_vencidas", "n_ordens_abertas"]
     return out.select("cod_plat", "em_escopo", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts])

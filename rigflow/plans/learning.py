@@ -10,23 +10,21 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import (
-    CountVectorizer,
     HashingTF,
     OneHotEncoder,
     RegexTokenizer,
-    StopWordsRemover,
     StringIndexer,
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rigflow.functions.text import days_between, platform_code, system_code
+from rigflow.functions.text import days_between, platform_code, strip_spaces, system_code
 from rigflow.functions.versions import current_notes
 from rigflow.operators.similarity import similar_pairs, word_sets
+from rigflow.operators.topics import learn_topics, topic_terms, words_of
 from rigflow.plans.analytics import measure_summary
 from rigflow.plans.history import measure_text_assembled
 from rigflow.plans.reports import notification_report
@@ -211,13 +209,22 @@ def similar_notification_texts(notes: DataFrame, threshold: float = SIMILARITY_T
 
 TOPICS = 8
 TOP_TERMS = 6
+BACKLOG_TOPICS = 10
+
+
+def _stored_words(docs: DataFrame) -> DataFrame:
+    """Each different word of each document (``doc``, ``words``) once, stored."""
+    path = new_run_folder(docs.sparkSession, "document_words")
+    docs.select("doc", F.explode("words").alias("word")).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
 def notification_text_topics(notes: DataFrame, long_text: DataFrame, topics: int = TOPICS) -> DataFrame:
-    """Maintenance topics learned with LDA from note short texts and measure long texts.
+    """Maintenance topics learned from note short texts and measure long texts.
 
-    One row per document (a note, or a measure's text of one type): its most likely topic, that
-    topic's weight in the document and the topic's leading words.  Every word counts.
+    One row per document (a note, or a measure's text of one type): its topic, how
+    surely it has it (0 to 1) and the topic's leading words.  Every word counts; a
+    document without words has topic 0.
     """
     note_docs = current_notes(notes).select(
         F.lit("nota").alias("fonte"), F.col("nota").alias("documento"),
@@ -227,28 +234,48 @@ def notification_text_topics(notes: DataFrame, long_text: DataFrame, topics: int
         F.lit("medida").alias("fonte"), F.col("objeto").alias("documento"),
         F.col("telo_cd_tipo_texto").alias("tipo_texto"), "texto",
     )
-    docs = note_docs.unionByName(text_docs).where(F.col("texto").isNotNull())
-    prep = Pipeline(
-        stages=[
-            RegexTokenizer(inputCol="texto", outputCol="__tok", pattern=r"[^\p{L}]+", toLowercase=True, minTokenLength=3),
-            StopWordsRemover(inputCol="__tok", outputCol="__words", stopWords=StopWordsRemover.loadDefaultStopWords("portuguese")),
-            CountVectorizer(inputCol="__words", outputCol="__counts", vocabSize=2**31 - 1, minDF=1.0),
-        ]
-    ).fit(docs)
-    counted = prep.transform(docs).where(F.size("__words") > 0)
-    lda = LDA(k=topics, maxIter=20, seed=SEED, featuresCol="__counts", optimizer="online", topicDistributionCol="__dist").fit(counted)
-    vocab = prep.stages[-1].vocabulary
-    spark = docs.sparkSession
-    terms = spark.createDataFrame(
-        [(int(r["topic"]), " ".join(vocab[i] for i in r["termIndices"])) for r in lda.describeTopics(TOP_TERMS).collect()],
-        "topico int, termos string",
+    docs = note_docs.unionByName(text_docs).select(
+        F.struct("fonte", "documento", F.coalesce("tipo_texto", F.lit("")).alias("tipo")).alias("doc"), "fonte", "documento", "tipo_texto", words_of(F.col("texto")).alias("words")
+    )
+    words = _stored_words(docs)
+    labels = learn_topics(words, topics)
+    terms = topic_terms(words, labels, TOP_TERMS)
+    named = labels.join(F.broadcast(terms), "topic", "left")
+    return docs.join(named, "doc", "left").select(
+        "fonte", "documento", "tipo_texto", F.coalesce("topic", F.lit(0)).alias("topico"), F.coalesce("weight", F.lit(1.0)).alias("peso"),
+        F.coalesce(F.array_join("terms", " "), F.lit("")).alias("termos"),
+    )
+
+
+def measure_text_topics_by_platform(summary: DataFrame, findings: DataFrame, topics: int = BACKLOG_TOPICS) -> DataFrame:
+    """Pending measures per platform and topic, learned from their short text, long text and findings.
+
+    Every platform with pending measures has a row for each topic, and one for topic
+    0, measures without words.  ``posicao`` ranks a platform's topics by measures;
+    ``termo`` names a topic, and ``n_com_termo`` counts the measures that hold it.
+    """
+    found = findings.groupBy(strip_spaces("acha_cd_objeto").alias("__obj")).agg(F.array_distinct(F.flatten(F.collect_list(words_of(F.col("acha_tx_descricao"))))).alias("found"))
+    text = F.concat_ws(" ", "texto_breve_medida", "texto")
+    docs = summary.where(F.col("pend") == 1).select("numero_objeto", "cod_plat", words_of(text).alias("words"), strip_spaces("numero_objeto").alias("__obj")).join(
+        found, "__obj", "left"
+    ).select(F.col("numero_objeto").alias("doc"), "cod_plat", F.array_union("words", F.coalesce("found", F.array().cast("array<string>"))).alias("words"))
+    path = new_run_folder(docs.sparkSession, "pending_measures")
+    docs.write.parquet(path)
+    docs = docs.sparkSession.read.parquet(path)
+    words = _stored_words(docs)
+    labels = learn_topics(words, topics)
+    names = topic_terms(words, labels, 1).select("topic", F.col("terms")[0].alias("termo"))
+    placed = docs.join(labels, "doc", "left").join(F.broadcast(names), "topic", "left").groupBy("cod_plat", F.coalesce("topic", F.lit(0)).alias("topico")).agg(
+        F.count(F.lit(1)).alias("n_medidas"), F.count_if(F.array_contains("words", F.col("termo"))).alias("n_com_termo")
     )
-    dist = vector_to_array("__dist")
-    best = F.array_position(dist, F.array_max(dist)) - 1
-    out = lda.transform(counted).select(
-        "fonte", "documento", "tipo_texto", best.cast("int").alias("topico"), F.array_max(dist).alias("peso")
+    every = F.explode(F.sequence(F.lit(0), F.lit(topics))).alias("topico")
+    zeros = placed.select("cod_plat").distinct().select("cod_plat", every, F.lit(0).alias("n_medidas"), F.lit(0).alias("n_com_termo"))
+    filled = placed.unionByName(zeros).groupBy("cod_plat", "topico").agg(F.sum("n_medidas").alias("n_medidas"), F.sum("n_com_termo").alias("n_com_termo"))
+    rank = F.row_number().over(Window.partitionBy("cod_plat").orderBy(F.col("topico") == 0, F.desc("n_medidas"), "topico"))
+    return filled.join(F.broadcast(names.withColumnRenamed("topic", "topico")), "topico", "left").select(
+        "cod_plat", "topico", F.when(F.col("topico") > 0, rank).alias("posicao"), "termo", "n_medidas", "n_com_termo",
+        F.sum("n_medidas").over(Window.partitionBy("cod_plat")).alias("n_pendentes"),
     )
-    return out.join(F.broadcast(terms), "topico").select("fonte", "documento", "tipo_texto", "topico", "peso", "termos")
 
 
 # ------------------------------------------------------------ entry points
@@ -269,3 +296,9 @@ def run_similar_notification_texts(spark: SparkSession, tables_dir: str) -> Data
 def run_notification_text_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return notification_text_topics(t.notifications, t.long_text)
+
+
+def run_measure_text_topics_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    summary = measure_summary(t.notifications, t.measures, t.status_history, t.long_text)
+    return measure_text_topics_by_platform(summary, t.measure_findings)

@@ -163,3 +163,12 @@ def test_successor_chunks_stay_even_when_events_come_in_a_burst(spark):
     assert 25 <= len(sizes) <= 40 and max(sizes) <= 2000
     found = with_successor(events, "g", ["at"], ["id"], chunk_rows=1000)
     assert found.where(~F.col("next_id").eqNullSafe(F.when(F.col("id") < n - 1, F.col("id") + 1))).count() == 0
+
+
+def test_equal_texts_are_compared_once(spark):
+    """Three hundred equal notes and one that is nearly the same; every pair of them comes back."""
+    rows = [(f"{i:04d}", "E1", "vazamento na bomba de agua do convés") for i in range(300)] + [("9999", "E1", "vazamento na bomba de agua do convés hoje"), ("0000x", "E2", "vazamento na bomba de agua do convés")]
+    docs = spark.createDataFrame(rows, "id string, grp string, text string").withColumn("ws", word_sets("text"))
+    found = similar_pairs(docs, "id", "grp", "ws", 0.8).collect()
+    assert len({(r.id_a, r.id_b) for r in found}) == len(found) == 300 * 299 // 2 + 300
+    assert {r.sim for r in found if r.id_b == "9999"} == {7 / 8} and all(r.id_a < r.id_b and r.grp == "E1" for r in found)
