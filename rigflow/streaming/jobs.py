@@ -20,7 +20,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from rigflow.functions.text import norm_code, strip_spaces
 from rigflow.operators import upsert as up
@@ -36,6 +36,7 @@ from rigflow.streaming.state import BUCKET as BUCKET_COL
 from rigflow.streaming.state import BucketedTable, KeyedTable, replace_by_key
 
 BATCH = "batch_id"
+MONTH = "load_month"
 
 
 def read_stream(spark: SparkSession, t: Tables, name: str, files_per_trigger: int = 1) -> DataFrame:
@@ -65,34 +66,48 @@ def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
 
 # ------------------------------------------------------------------ appends
 
-def idempotent_append(table_root: str, columns: list[str]) -> Callable[[DataFrame, int], None]:
-    """foreachBatch handler: append the batch's new distinct rows as partition ``batch_id``."""
+def idempotent_append(table_root: str, columns: list[str], time_col: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch handler: append the batch's new distinct rows below their load month, as partition ``batch_id``.
+
+    Equal rows have the same load time.  So a batch is compared with the months that
+    it has rows of, however long the table has grown.
+    """
+    month = F.date_format(time_col, "yyyy-MM")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*columns).distinct()
+        rows = batch.select(*columns).distinct().withColumn(MONTH, month).persist()
+        months = [r[0] for r in rows.select(MONTH).distinct().collect()]
+        fresh = rows
         if fs.exists(spark, table_root):
-            stored = spark.read.schema(StructType(rows.schema.fields).add(BATCH, LongType())).parquet(table_root)
-            rows = rows.subtract(stored.where(F.col(BATCH) != batch_id).select(*columns))
+            fresh = rows.subtract(stored_rows(spark, table_root, rows.drop(MONTH).schema, months).where(F.col(BATCH) != batch_id).select(*rows.columns))
         (
-            rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
+            fresh.withColumn(BATCH, F.lit(batch_id).cast("long"))
+            .hint("rebalance", MONTH)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH)
+            .partitionBy(MONTH, BATCH)
             .parquet(table_root)
         )
+        rows.unpersist()
 
     return handle
 
 
+def stored_rows(spark: SparkSession, table_root: str, schema: StructType, months: list[str] | None = None) -> DataFrame:
+    """Rows of an appended table, of the given load months only (all if None); no other folder is read."""
+    stored = spark.read.schema(StructType(schema.fields).add(MONTH, StringType()).add(BATCH, LongType())).parquet(table_root)
+    return stored if months is None else stored.where(F.col(MONTH).isin(months))
+
+
 def read_appended(spark: SparkSession, table_root: str, columns: list[str], schema_of: DataFrame) -> DataFrame:
     schema = schema_of.select(*columns).schema
     if not fs.exists(spark, table_root):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(StructType(schema.fields).add(BATCH, LongType())).parquet(table_root).select(*columns)
+    return stored_rows(spark, table_root, schema).select(*columns)
 
 
-def stream_scoped_append(spark: SparkSession, tables_dir: str, feed: str, key: str, strip_key: bool, columns: list[str], root: str | None = None) -> DataFrame:
+def stream_scoped_append(spark: SparkSession, tables_dir: str, feed: str, key: str, strip_key: bool, columns: list[str], time_col: str, root: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
     root = root or new_run_folder(spark, f"stream_{feed}_append")
     objects = scoped_objects(t.measures, t.notifications, in_scope_codes(t))
@@ -100,16 +115,16 @@ def stream_scoped_append(spark: SparkSession, tables_dir: str, feed: str, key: s
     k = strip_spaces(key) if strip_key else F.col(key)
     scoped = stream.join(objects, k == F.col("__obj"), "left_semi")
     table = f"{root}/table"
-    run_to_end(scoped, idempotent_append(table, columns), f"{root}/checkpoint")
+    run_to_end(scoped, idempotent_append(table, columns, time_col), f"{root}/checkpoint")
     return read_appended(spark, table, columns, t.get(feed))
 
 
 def run_stream_status_history_append(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    return stream_scoped_append(spark, tables_dir, "status_history", "hiso_cd_objeto", False, HISTORY_COLUMNS, root)
+    return stream_scoped_append(spark, tables_dir, "status_history", "hiso_cd_objeto", False, HISTORY_COLUMNS, "hiso_df_atualizacao_ods", root)
 
 
 def run_stream_long_text_append(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    return stream_scoped_append(spark, tables_dir, "long_text", "telo_cd_objeto", True, LONG_TEXT_COLUMNS, root)
+    return stream_scoped_append(spark, tables_dir, "long_text", "telo_cd_objeto", True, LONG_TEXT_COLUMNS, "telo_df_atualizacao_ods", root)
 
 
 # ------------------------------------------------------------------ upserts

@@ -73,7 +73,40 @@ def test_crew_equals_counting_at_every_start(spark, odd_dir):
     t = Tables(spark, odd_dir)
     scheduled = crew.scheduled_operations(t.order_operations, t.work_orders)
     got = crew.run_platform_crew_by_day(spark, odd_dir).collect()
-    assert got and {tuple(r) for r in got} == plain_crew([tuple(r) for r in scheduled.collect()])
+    assert got and {tuple(r) for r in got} == plain_crew([tuple(r)[:4] for r in scheduled.collect()])
+
+
+def test_clashes_equal_comparing_all_operations(spark, odd_dir):
+    at = lambda d, h=0: dt.datetime(2024, 1, d, h)
+    made = [
+        ("1", "a", "P", at(1, 8), at(1, 10)), ("2", "a", "P", at(1, 10), at(5)), ("3", "a", "P", at(1, 9), at(1, 11)), ("3", "b", "P", at(1, 9), at(4)),
+        ("4", "a", "Q", at(1, 8), at(9)), ("5", "a", "P", at(4), at(4, 1)), ("0", "a", "P", at(1, 9), at(1, 10)), ("6", "a", None, at(1), at(9)), ("7", "a", None, at(1), at(9)),
+    ]
+    t = Tables(spark, odd_dir)
+    columns = ["ordem", "sequencia_criacao_oper", "local_instalacao", "start", "end"]
+    frame = spark.createDataFrame(made, "ordem string, sequencia_criacao_oper string, local_instalacao string, start timestamp_ntz, end timestamp_ntz")
+    for scheduled in (frame, crew.scheduled_operations(t.order_operations, t.work_orders)):
+        ops, want = [tuple(r) for r in scheduled.select(*columns).collect()], set()
+        for a in ops:
+            for b in ops:
+                start, end = max(a[3], b[3]), min(a[4], b[4])
+                if a[0] < b[0] and a[2] is not None and a[2] == b[2] and start < end:
+                    want.add((a[2], a[0], a[1], b[0], b[1], start, end, (end - start).total_seconds() / 3600))
+        got = [tuple(r) for r in crew.simultaneous_operations(scheduled).collect()]
+        assert len(got) == len(want) and {r[:7] for r in got} == {r[:7] for r in want}
+        assert sum(r[7] for r in got) == pytest.approx(sum(r[7] for r in want))
+
+
+def test_closure_curve_counts_open_measures_while_known(spark):
+    """Worked out by hand: of four measures one closes on day 1 and one on day 3; one is open at day 2."""
+    at = lambda d, h=0: dt.datetime(2024, 1, d, h)
+    rows = [
+        ("xa", 0, at(1), at(2, 5)), ("A", 0, at(1), at(4, 1)), ("ab", 1, at(8), at(9)), ("A", 0, at(1), at(20)),  # the last closes after the report time
+        ("B", 1, at(1), None), (None, 0, at(5), at(3)), ("A", 0, at(11), at(12)), ("A", 0, at(1), None),
+    ]
+    frame = spark.createDataFrame(rows, "codigo_code_medida string, pend int, data_criacao timestamp_ntz, dt_encerramento timestamp_ntz")
+    got = {tuple(r) for r in trend.measure_closure_curve(frame, at(10)).collect()}
+    assert got == {("A", 1, 4, 1, 0.75), ("A", 3, 2, 1, 0.375), (None, 0, 1, 1, 0.0)}
 
 
 def test_backlog_balances_and_ends_with_the_pending_measures(spark, odd_dir):

@@ -306,10 +306,10 @@ def test_null_change_number_fails_before_writing(spark, tables):
 
 def test_stream_append_restart_is_exactly_once(spark, tables):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    once = streams.stream_scoped_append(spark, tables, "status_history", "hiso_cd_objeto", False, HISTORY_COLUMNS, root=root)
+    once = streams.stream_scoped_append(spark, tables, "status_history", "hiso_cd_objeto", False, HISTORY_COLUMNS, "hiso_df_atualizacao_ods", root=root)
     n1 = once.count()
     # a restart on the same checkpoint finds nothing new and changes nothing
-    again = streams.stream_scoped_append(spark, tables, "status_history", "hiso_cd_objeto", False, HISTORY_COLUMNS, root=root)
+    again = streams.stream_scoped_append(spark, tables, "status_history", "hiso_cd_objeto", False, HISTORY_COLUMNS, "hiso_df_atualizacao_ods", root=root)
     assert again.count() == n1 == 3
 
 
@@ -381,3 +381,19 @@ def test_streamed_equipment_upsert_matches_brute_force(spark, odd_dir):
     want += [r for key, r in best.items() if key not in seen]
     got = [tuple(r) for r in streams.run_stream_equipment_upsert(spark, odd_dir).select(*cols).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_stream_appends_read_only_the_months_of_a_batch(spark):
+    """Twelve monthly batches, each followed by a repeat of its last rows: late batches look at no more than early ones."""
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    rows = spark.range(1200).select("id", F.expr("timestamp_ntz'2024-01-01' + make_ym_interval(0, cast(id div 100 as int))").alias("at"))
+    append = streams.idempotent_append(table, ["id", "at"], "at")
+    for k in range(12):
+        append(rows.where(F.col("id").between(100 * k, 100 * k + 99)).unionAll(rows.where(F.col("id") == 100 * k)), k)
+        append(rows.where(F.col("id").between(100 * k + 90, 100 * k + 99)), 100 + k)
+        read = streams.stored_rows(spark, table, rows.schema, [f"2024-{k + 1:02d}"])
+        scan = read._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [" in scan and "load_month" in scan and read.count() == 100
+    append(rows.where("id < 100"), 0)  # a replayed batch
+    stored = streams.read_appended(spark, table, ["id", "at"], rows)
+    assert stored.count() == stored.distinct().count() == 1200
