@@ -23,6 +23,7 @@ import dataclasses
 import datetime as dt
 import getpass
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -124,8 +125,8 @@ class Warehouse:
         return self.spark.read.parquet(path)
 
     def advance(self, new_values: dict[str, dt.datetime | None], create: bool = False, note: dict | None = None) -> None:
-        """Move the named bookmarks, keeping those that other jobs move at the same time."""
-        if all(v is None for v in new_values.values()) and not create:
+        """Move the named bookmarks, keeping those that other jobs move at the same time; ``note`` is stored with the move."""
+        if all(v is None for v in new_values.values()) and not create and note is None:
             return
 
         def moved(control: DataFrame) -> DataFrame:
@@ -136,18 +137,16 @@ class Warehouse:
         self.control.update(moved, note)
 
     def quarantined(self, spec: UpsertSpec) -> DataFrame:
-        """Rows without a key that runs of ``spec`` met, each once.
+        """Rows without a key that finished runs of ``spec`` met, each once.
 
-        A run counts once its bookmark moved.  Rows later than that bookmark are met
-        again by the next run, so of a run that has a successor they are left out.
+        A run meets every row later than the time it started from, so earlier runs
+        count up to that time only.
         """
-        runs = [v.note for v in self.control.versions() if v.note and v.note["job"] == spec.name]
-        found = self.sources.get(spec.feed).limit(0)
-        for k, run in enumerate(runs):
-            rows = self.spark.read.parquet(run["quarantine"])
-            if k + 1 < len(runs):
-                rows = rows.where(F.col(spec.time_col) <= F.lit(run["until"]).cast("timestamp_ntz"))
-            found = found.unionByName(rows)
+        found, reach = self.sources.get(spec.feed).limit(0), "9999-12-31"
+        for note in [v.note for v in reversed(self.control.versions()) if v.note and v.note["job"] == spec.name]:
+            rows = self.spark.read.parquet(note["quarantine"])
+            found = found.unionByName(rows.where(F.col(spec.time_col) <= F.lit(reach).cast("timestamp_ntz")))
+            reach = min(reach, note["after"])
         return found
 
 
@@ -182,20 +181,28 @@ class UpsertRun:
     keys_loaded: int
 
 
-def upsert_change_set(wh: Warehouse, spec: UpsertSpec, full_reload: bool = False) -> tuple[DataFrame, DataFrame]:
-    """(in-scope rows changed after the bookmark, latest version per non-NULL key with ``acao``)."""
-    watermark = None if full_reload else ctl.read_watermark(wh.control.read(), spec.name)
+def upsert_change_set(
+    wh: Warehouse, spec: UpsertSpec, watermark: dt.datetime | None, month: dt.date | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """(in-scope rows changed after ``watermark``, of one month if given; latest version per non-NULL key with ``acao``)."""
     extracted = up.changed_rows(
         wh.sources.get(spec.feed), spec.time_col, watermark, spec.location_col, wh.scope_codes()
     )
+    if month is not None:
+        first = F.lit(month)
+        extracted = extracted.where((F.col(spec.time_col) >= first.cast("timestamp_ntz")) & (F.col(spec.time_col) < F.add_months(first, 1).cast("timestamp_ntz")))
     keyed, _ = up.split_quarantine(extracted, spec.key)
     kept = up.latest_changes(keyed, spec.key, spec.time_col)
     return extracted, up.mark_actions(kept, wh.targets[spec.target].read(), spec.key)
 
 
-def run_upsert(wh: Warehouse, spec: UpsertSpec, full_reload: bool = False) -> UpsertRun:
-    """Add the change set to the target, store keyless rows and the counts per platform, then move the bookmark."""
-    extracted, marked = upsert_change_set(wh, spec, full_reload)
+def run_upsert(wh: Warehouse, spec: UpsertSpec, full_reload: bool = False, month: dt.date | None = None) -> UpsertRun:
+    """Add the change set to the target, store keyless rows and the counts per platform, then move the bookmark.
+
+    With ``month`` (its first day) only that month's changes are loaded.
+    """
+    watermark = None if full_reload else ctl.read_watermark(wh.control.read(), spec.name)
+    extracted, marked = upsert_change_set(wh, spec, watermark, month)
 
     # The change set is stored once, in the target; the counts and the bookmark come from the same rows.
     target = wh.targets[spec.target]
@@ -208,7 +215,7 @@ def run_upsert(wh: Warehouse, spec: UpsertSpec, full_reload: bool = False) -> Up
     quarantine = wh.run_folder(f"quarantine/{spec.name}")
     keyless.write.parquet(quarantine)
     counts = wh.store_counts(spec.name, upsert_load_counts(extracted, wh.spark.read.parquet(path), spec))
-    wh.advance({spec.name: stats["w"]}, create=full_reload, note={"job": spec.name, "quarantine": quarantine, "until": str(stats["w"])})
+    wh.advance({spec.name: stats["w"]}, create=full_reload, note={"job": spec.name, "quarantine": quarantine, "after": str(month or watermark or "0001-01-01")})
     return UpsertRun(spec, target.read(), counts, stats["w"], stats["n"])
 
 
@@ -400,6 +407,35 @@ def run_log(wh: Warehouse, runs: list[UpsertRun | AppendRun]) -> DataFrame:
     )
 
 
+# ------------------------------------------------------------- catching up
+
+def catch_up(wh: Warehouse, spec: UpsertSpec) -> list[tuple]:
+    """Load all changes since the bookmark, month by month; one row of counts per run.
+
+    Each run moves the bookmark, so a stopped catch-up goes on with the month that
+    it was at.
+    """
+    since = ctl.read_watermark(wh.control.read(), spec.name)
+    changes, _ = upsert_change_set(wh, spec, since)
+    months = sorted(r[0] for r in changes.select(F.trunc(spec.time_col, "month")).distinct().collect())
+    rows = []
+    for month in months:
+        run = run_upsert(wh, spec, month=month)
+        counts = dict(run.load_counts.groupBy("acao").agg(F.sum("n")).collect())
+        since = run.watermark or since
+        rows.append((spec.name, month, *[counts.get(action, 0) for action in LOG_COUNTS.values()], run.target_after.count(), since))
+    return rows
+
+
+def catch_up_by_month(wh: Warehouse) -> DataFrame:
+    """Catch up both upsert targets at once."""
+    with ThreadPoolExecutor(2) as pool:
+        runs = [pool.submit(catch_up, wh, spec) for spec in (EQUIPMENT, FUNC_LOCATIONS)]
+        rows = [row for run in runs for row in run.result()]
+    counts = ", ".join(f"{name} long" for name in LOG_COUNTS)
+    return wh.spark.createDataFrame(rows, f"nome_tabela string, mes date, {counts}, n_alvo long, ultima_atualizacao timestamp_ntz")
+
+
 # ------------------------------------------------------------- entry points
 
 def _wh(spark: SparkSession, tables_dir: str, purpose: str) -> Warehouse:
@@ -445,23 +481,27 @@ def run_restart_equipment_sync(spark: SparkSession, tables_dir: str) -> DataFram
     return run_upsert(wh, EQUIPMENT).target_after
 
 
+def _nightly_change_set(wh: Warehouse, spec: UpsertSpec) -> tuple[DataFrame, DataFrame]:
+    return upsert_change_set(wh, spec, ctl.read_watermark(wh.control.read(), spec.name))
+
+
 def run_equipment_change_set(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return upsert_change_set(_wh(spark, tables_dir, "equipment_change_set"), EQUIPMENT)[1]
+    return _nightly_change_set(_wh(spark, tables_dir, "equipment_change_set"), EQUIPMENT)[1]
 
 
 def run_func_location_change_set(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return upsert_change_set(_wh(spark, tables_dir, "func_location_change_set"), FUNC_LOCATIONS)[1]
+    return _nightly_change_set(_wh(spark, tables_dir, "func_location_change_set"), FUNC_LOCATIONS)[1]
 
 
 def run_sync_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    extracted, marked = upsert_change_set(_wh(spark, tables_dir, "sync_load_counts"), EQUIPMENT)
+    extracted, marked = _nightly_change_set(_wh(spark, tables_dir, "sync_load_counts"), EQUIPMENT)
     return upsert_load_counts(extracted, marked, EQUIPMENT)
 
 
 def run_staging_text_render(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Render the update set as text into a staging table, read it back, then drop the table."""
     wh = _wh(spark, tables_dir, "staging_text_render")
-    _, marked = upsert_change_set(wh, EQUIPMENT)
+    _, marked = _nightly_change_set(wh, EQUIPMENT)
     rendered = up.render_as_text(marked.where(F.col("acao") == "update").drop("acao"))
     staging = StagingTable(spark, wh.run_folder("staging/equipment_text"))
     staged = staging.overwrite(rendered)
@@ -541,3 +581,7 @@ def run_watermark_advance(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_sync_run_log_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _wh(spark, tables_dir, "sync_run_log_by_platform")
     return run_log(wh, nightly_runs(wh))
+
+
+def run_catch_up_sync_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catch_up_by_month(_wh(spark, tables_dir, "catch_up_sync_by_month"))

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from rigflow.plans.analytics import measure_backlog_by_platform_stage, measure_summary
-from rigflow.plans.reports import measure_detail, measure_report
+from rigflow.plans.reports import measure_detail, measure_report, notification_report, work_order_report
 
 PH, DONE, LATER = dt.datetime(2024, 1, 10, 8), dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 1)
 
@@ -83,3 +83,35 @@ def test_backlog_counts_each_measure_once(tables):
         ("900001", "4 - ORDEM GERADA", 1, 1, 0, 0), ("900001", "5 - QUITADA/ENCERADA", 1, 0, 1, 0),
         ("900001", "6 - ELIMINADA", 1, 0, 0, 1), ("900001", "Verificar", 1, 0, 0, 0),
     ]
+
+
+def made_row(spark, odd_dir, table, **values):
+    schema = spark.read.parquet(f"{odd_dir}/{table}.parquet").schema
+    return spark.createDataFrame([tuple(values.get(c) for c in schema.fieldNames())], schema)
+
+
+def test_notification_report_of_one_note(spark, odd_dir):
+    """A triaged note that waits for a shutdown; its group is unknown, so the responsible's code is too."""
+    note = dict(
+        nota="N9", tipo_nota="z1 ", texto_breve="pump", status_sistema="MSPR", status_usuario="TRIA LUPA", local_instalacao="900001.5412.01",
+        centro_planejamento="C1", ct_responsavel="T1", data_criacao=PH, data_ultima_modificacao=None, data_fim_desejado=LATER, data_hora_atualizacao_ods=LATER,
+    )
+    rows = notification_report(made_row(spark, odd_dir, "notifications", **note)).collect()
+    assert len(rows) == 1
+    want = {
+        "nota_nr": "N9", "nota_tipo": "z1 ", "descricao": "Nota: pump", "cod_resp": None, "cod_ct_resp": "T1-C1", "cod_plat": "900001", "cod_sist": "5412",
+        "dt_venc": LATER, "nova_data_ence": None, "sit_notas": "3 - TRIADA/GERAR ORDEM", "pend": 1, "quit": 0, "parada_ums": 1, "inc1": 0, "ultima_carga_ods": LATER,
+    }
+    assert {c: rows[0][c] for c in want} == want
+    for kind in ("ZR", "zr  ", None):
+        assert notification_report(made_row(spark, odd_dir, "notifications", **(note | {"tipo_nota": kind}))).isEmpty()
+
+
+def test_work_order_report_of_one_order(spark, odd_dir):
+    """A released order whose number is missing has a stage but no flag."""
+    order = dict(ordem=None, tipo_ordem="PM", gpm_ordem="G1", centro_planejamento="C1", status_sistema_ordem="LIB", status_usuario_ordem="",
+                 local_instalacao="900001", ct_responsavel="T1", data_base_fim=LATER, data_base_inicio=PH, data_hora_atualizacao_ods=LATER)
+    want = {"ordem": None, "cod_resp": "G1 C1", "cod_plat": "900001", "cod_sist": "9000", "ct_resp_ordem": "T1", "sit_ordem": "2 - Ordem Liberada", "aber": 0, "lib": 0, "data_base_fim": LATER}
+    row = work_order_report(made_row(spark, odd_dir, "work_orders", **order)).first()
+    assert {c: row[c] for c in want} == want
+    assert work_order_report(made_row(spark, odd_dir, "work_orders", **(order | {"ordem": "1"}))).first()["lib"] == 1

@@ -397,3 +397,23 @@ def test_stream_appends_read_only_the_months_of_a_batch(spark):
     append(rows.where("id < 100"), 0)  # a replayed batch
     stored = streams.read_appended(spark, table, ["id", "at"], rows)
     assert stored.count() == stored.distinct().count() == 1200
+
+
+def test_catching_up_by_month_ends_like_one_run(spark, tables, odd_dir):
+    # In the small tables all changes are of March 2025.
+    rows = {tuple(r) for r in sync.run_catch_up_sync_by_month(spark, tables).collect()}
+    march = dt.date(2025, 3, 1)
+    assert rows == {
+        ("equipment", march, 5, 1, 1, 2, 5, T0 + dt.timedelta(days=3)),
+        ("func_locations", march, 1, 0, 0, 1, 1, T0 + dt.timedelta(days=1)),
+    }
+    by_month, at_once = (sync.Warehouse.fresh(spark, odd_dir, "test") for _ in range(2))
+    log = sync.catch_up_by_month(by_month).collect()
+    assert len({r["mes"] for r in log}) > 1
+    for spec in (sync.EQUIPMENT, sync.FUNC_LOCATIONS):
+        run = sync.run_upsert(at_once, spec)
+        found = by_month.targets[spec.target].read()
+        assert found.exceptAll(run.target_after).isEmpty() and run.target_after.exceptAll(found).isEmpty()
+        assert ctl.read_watermark(by_month.control.read(), spec.name) == run.watermark
+        keyless = by_month.quarantined(spec)
+        assert keyless.count() == at_once.quarantined(spec).count() == sum(r["n_quarentena"] for r in log if r["nome_tabela"] == spec.name)
