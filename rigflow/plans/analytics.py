@@ -372,6 +372,16 @@ def run_measure_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _summary(spark, tables_dir).select(*SUMMARY_COLUMNS)
 
 
+def run_current_notification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The notification report of the current version of each note."""
+    return current_note_report(Tables(spark, tables_dir).notifications)
+
+
+def run_current_work_order_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The work-order report of the current version of each order."""
+    return work_order_report(current_orders(Tables(spark, tables_dir).work_orders))
+
+
 def run_overdue_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return overdue_measures(_summary(spark, tables_dir, with_text=False))
 

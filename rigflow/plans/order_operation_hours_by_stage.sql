@@ -1,5 +1,5 @@
 -- Planned and actual operation hours per platform and stage of the current work orders.
-WITH cur AS ({current_orders}), work_orders AS (SELECT * FROM cur), r AS ({work_order_report}),
+WITH r AS ({current_work_order_report}),
 o AS (SELECT DISTINCT * FROM order_operations),
 per_order AS (
   SELECT ordem, count(DISTINCT {'s': sequencia_criacao_oper, 'op': operacao}) AS ops,

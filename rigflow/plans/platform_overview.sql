@@ -1,6 +1,6 @@
 -- One dashboard row per platform: open notes, pending and overdue measures, open orders.
-WITH curn AS ({current_notes}), notifications AS (SELECT * FROM curn), nr AS ({notification_report}),
-curo AS ({current_orders}), work_orders AS (SELECT * FROM curo), orr AS ({work_order_report}),
+WITH nr AS ({current_notification_report}),
+orr AS ({current_work_order_report}),
 s AS ({measure_summary}),
 a AS (SELECT cod_plat, count(*) AS n FROM nr WHERE pend = 1 GROUP BY 1),
 b AS (SELECT cod_plat, count(*) AS n FROM s WHERE pend = 1 GROUP BY 1),

@@ -1,5 +1,5 @@
 -- Current work orders per platform and stage.
-WITH cur AS ({current_orders}), work_orders AS (SELECT * FROM cur), r AS ({work_order_report})
+WITH r AS ({current_work_order_report})
 SELECT cod_plat, sit_ordem, count(*) AS n_ordens,
        count(*) FILTER (WHERE aber = 1) AS n_aber, count(*) FILTER (WHERE lib = 1) AS n_lib,
        count(*) FILTER (WHERE lib_cnpa = 1) AS n_lib_cnpa, count(*) FILTER (WHERE lib_conf = 1) AS n_lib_conf,
