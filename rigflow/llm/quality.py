@@ -19,6 +19,7 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from rigflow.llm.columns import held_out, learnable, written
 from rigflow.llm.textbytes import Chunk, Words, byte_values, chunks, words
@@ -28,6 +29,8 @@ STATISTICS = [
     "log_words", "word_bytes", "upper_case", "digits", "symbols", "exclamations", "blanks",
     "distinct_words", "top_word", "distinct_lines", "line_words",
 ]
+#: The column that holds them.
+MEASURED = "text_statistics"
 #: Labelled texts that the trees and the regression see at most; which ones is decided by a hash of the id.
 TRAINING_ROWS = 20_000
 
@@ -92,14 +95,17 @@ def _add_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         parts = [_statistics(chunk) for chunk in chunks(batch.column("__text"))]
         kept = [c for c in batch.schema.names if c != "__text"]
         found = [pa.array(np.concatenate([p[x] for p in parts]) if parts else [], pa.float64()) for x in STATISTICS]
-        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *found], [*kept, *STATISTICS])
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.StructArray.from_arrays(found, STATISTICS)], [*kept, "__found"])
 
 
 def text_statistics(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
-    """The columns ``keep`` of ``docs`` and one column for each of ``STATISTICS`` of the whole text (NULL: empty)."""
-    rows = docs.select(*keep, F.col(text).alias("__text"))
-    schema = rows.drop("__text").withColumns({x: F.lit(0.0) for x in STATISTICS}).schema
-    return rows.mapInArrow(_add_statistics, schema)
+    """The columns ``keep`` of ``docs`` and ``MEASURED``, a struct of all ``STATISTICS`` of the whole text (NULL: empty).
+
+    Kept columns may be called like a statistic.
+    """
+    rows = docs.select(*(F.col(c).alias(f"__{i}") for i, c in enumerate(keep)), F.col(text).alias("__text"))
+    found = StructType([StructField(x, DoubleType()) for x in STATISTICS])
+    return rows.mapInArrow(_add_statistics, StructType([*rows.drop("__text").schema.fields, StructField("__found", found)])).toDF(*keep, MEASURED)
 
 
 class Bound(NamedTuple):
@@ -110,7 +116,7 @@ class Bound(NamedTuple):
     threshold: float
 
     def column(self) -> Column:
-        value = F.col(self.statistic)
+        value = F.col(MEASURED)[self.statistic]
         return value > self.threshold if self.above else value <= self.threshold
 
 
@@ -144,7 +150,7 @@ class RuleEnsemble(NamedTuple):
 
 
 def learn_rules(labelled: DataFrame, trees: int = 30, depth: int = 3, penalty: float = 0.001, seed: int = 11) -> RuleEnsemble:
-    """Fit rules on rows holding ``STATISTICS`` and ``quality`` (1 good, 0 bad).
+    """Fit rules on rows holding ``MEASURED`` and ``quality`` (1 good, 0 bad).
 
     With no row, or rows of one class only, the ensemble has no rule and scores
     every text with the smoothed share of good rows.
@@ -156,7 +162,7 @@ def learn_rules(labelled: DataFrame, trees: int = 30, depth: int = 3, penalty: f
     label = F.col("quality").cast("double").alias("label")
     vectors = VectorAssembler(inputCols=STATISTICS, outputCol="features")
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", minInstancesPerNode=5, seed=seed)
-    fitted = forest.fit(vectors.transform(labelled.select(*STATISTICS, label)).select("features", "label"))
+    fitted = forest.fit(vectors.transform(labelled.select(f"{MEASURED}.*", label)).select("features", "label"))
     rules = sorted({rule for tree in fitted.trees for rule in tree_rules(tree._java_obj.rootNode())})
     names = [f"rule_{i}" for i in range(len(rules))]
     fired = labelled.select(label, *(rule_column(r).alias(n) for r, n in zip(rules, names, strict=True)))
@@ -175,7 +181,7 @@ def run_text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read_table(spark, tables_dir, "labels").where(learnable(F.col("doc_id")) & F.col("quality").isin(0, 1))
     labels = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("__most")).where("quality = __most")
     stats = written(text_statistics(docs, ["doc_id"]), "quality")
-    sample = stats.join(labels.drop("__most"), "doc_id").orderBy(F.xxhash64("doc_id"), *STATISTICS).limit(TRAINING_ROWS)
+    sample = stats.join(labels.drop("__most"), "doc_id").orderBy(F.xxhash64("doc_id"), MEASURED).limit(TRAINING_ROWS)
     rules = learn_rules(written(sample, "quality"))
     scored = stats.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), rules.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

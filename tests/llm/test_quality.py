@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from rigflow.llm.quality import STATISTICS, learn_rules, run_text_quality, text_statistics
+from rigflow.llm.quality import MEASURED, STATISTICS, learn_rules, run_text_quality, text_statistics
 
 
 def test_held_out_accuracy(spark, sf001):
@@ -15,7 +15,9 @@ def test_held_out_accuracy(spark, sf001):
 
 def test_statistics_of_odd_texts(spark):
     rows = [(1, None), (2, ""), (3, "Ab ab AB 12!\nAb ab AB 12!\nx#"), (3, "é " * 40_000)]
-    found = text_statistics(spark.createDataFrame(rows, "digits long, text string").withColumnRenamed("digits", "id"), ["id"]).collect()
+    measured = text_statistics(spark.createDataFrame(rows, "digits long, text string"), ["digits"])  # a column called like a statistic
+    assert [r.digits for r in measured.collect()] == [1, 2, 3, 3]
+    found = measured.select(f"{MEASURED}.*").collect()
     assert all(found[0][x] == found[1][x] == 0 for x in STATISTICS)
     r = found[2]
     assert (r.digits, r.symbols, r.exclamations) == (4 / 28, 1 / 28, 2 / 28)
