@@ -13,9 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigflow.functions.text import hours_between, days_between, strip_spaces
+from rigflow.functions.text import days_between, epoch_micros, hours_between, strip_spaces
 from rigflow.functions.versions import latest_order, latest_per_key
-from rigflow.operators.sequence import DEFAULT_CHUNK_ROWS, with_successor
+from rigflow.operators.quantiles import exact_median
+from rigflow.operators.sequence import DEFAULT_CHUNK_ROWS, chunked, with_successor
+from rigflow.session import new_run_folder
 from rigflow.sources.control import read_watermark
 from rigflow.sources.tables import Tables
 
@@ -146,6 +148,45 @@ def measure_time_in_status(history: DataFrame, chunk_rows: int = DEFAULT_CHUNK_R
     )
 
 
+def measure_workflow_paths(history: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Each distinct sequence of status codes that objects went through, with how many did and their median days.
+
+    Directly repeated codes count once.  Events are put in order per object and time
+    chunk, so that only the shortened paths of an object's chunks meet in one task.
+    """
+    spark = history.sparkSession
+    root = new_run_folder(spark, "workflow_paths")
+    _events(history).select("objeto", *EVENT_ORDER, "codigo").write.parquet(f"{root}/events")
+    events = spark.read.parquet(f"{root}/events")
+    cut = chunked(events, "objeto", EVENT_ORDER[0], chunk_rows)
+    if cut is None:
+        cut = events.withColumn("__chunk", F.lit(0))
+
+    def codes(rows, field: str):
+        return F.transform(F.sort_array(F.collect_list(rows)), lambda x: x[field])
+
+    # F.get yields NULL before the first place, which keeps the first code.
+    once = F.filter("codes", lambda c, i: (i == 0) | (c != F.get("codes", i - 1)))
+    span = [F.min("first").alias("first"), F.max("last").alias("last")]
+    parts = (
+        cut.withColumns({"first": F.col(EVENT_ORDER[0]), "last": F.col(EVENT_ORDER[0])})
+        .groupBy("objeto", "__chunk").agg(codes(F.struct(*EVENT_ORDER, "codigo"), "codigo").alias("codes"), *span)
+        .withColumn("codes", once)
+    )
+    objects = parts.groupBy("objeto").agg(F.flatten(codes(F.struct("__chunk", "codes"), "codes")).alias("codes"), *span).withColumn("codes", once)
+    objects.select(
+        F.array_join("codes", " > ").alias("caminho"),
+        (F.size("codes") - F.size(F.array_distinct("codes"))).cast("long").alias("n_retornos"),
+        (epoch_micros("last") - epoch_micros("first")).alias("micros"),
+    ).withColumn("path", F.sha2("caminho", 256)).write.parquet(f"{root}/objects")
+    objects = spark.read.parquet(f"{root}/objects")
+    # Long paths travel once; the median is worked out by their digests.
+    paths = objects.groupBy("path").agg(F.any_value("caminho").alias("caminho"), F.any_value("n_retornos").alias("n_retornos"))
+    return paths.join(exact_median(objects, "path", "micros"), "path").select(
+        "caminho", F.col("n").alias("n_objetos"), "n_retornos", (F.col("median") / 86_400_000_000.0).alias("dias_mediana")
+    )
+
+
 def status_transition_counts(history: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """How often each code is followed by each code, and by how many objects."""
     ev = with_successor(_events(history), "objeto", EVENT_ORDER, ["codigo", "inicio"], chunk_rows)
@@ -244,3 +285,7 @@ def run_status_changes_by_user_month(spark: SparkSession, tables_dir: str) -> Da
 def run_late_history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return late_history_rows(t.status_history, read_watermark(t.load_control, "status_history"))
+
+
+def run_measure_workflow_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return measure_workflow_paths(Tables(spark, tables_dir).status_history)
