@@ -1,106 +1,157 @@
 """Benchmark decontamination by winnowing.
 
-Texts are cut into words.  Of every span of ``SPAN`` consecutive words, the
-minimum hash of the word runs inside it is the span's fingerprint, so two equal
-spans always have the same one.  Training spans whose fingerprint occurs among
-the benchmark's are candidates; a candidate becomes a hit when the whole span
-matches.  No shared span of ``SPAN`` words or more is missed.
+Texts are cut into words.  Of every span of ``SPAN`` consecutive words, the run of
+words inside it with the smallest hash is the span's fingerprint; neighbouring spans
+mostly share theirs, which is kept once.  Equal spans have equal fingerprints at the
+same distance, so training and benchmark fingerprints are joined, and each match is
+extended word by word to both sides.  It is a hit when it reaches the length of a
+span.  No shared span of ``SPAN`` words or more is missed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from rigflow.llm.columns import text_key, written
-from rigflow.llm.textbytes import chunks, mix, ngrams, within_docs, words
+from rigflow.llm.textbytes import Words, chunks, mix, ngrams, within_docs, words
 from rigflow.sources.tables import read_table
 
 SPAN = 13
 #: Bits of the filter that holds the benchmark's fingerprints: 1 MB, whatever the benchmark's size.
 FILTER_BITS = 1 << 23
 
-_WINDOWS = ArrayType(StructType([StructField(x, LongType()) for x in ("start", "length", "fingerprint", "span")]))
+_WORDS = ArrayType(LongType())
+_MARKS = ArrayType(StructType([StructField(x, LongType()) for x in ("place", "length", "fingerprint")] + [StructField(x, _WORDS) for x in ("before", "after")]))
 
 
-def _spans(hashes: np.ndarray, docs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, fingerprint and hash of every span of ``length`` words inside a document."""
-    run = (length + 1) // 2
-    runs, spans = ngrams(hashes, run), ngrams(hashes, length)
-    least = runs[: len(spans)].copy()
-    for k in range(1, length - run + 1):
-        np.minimum(least, runs[k : k + len(spans)], out=least)
-    starts = within_docs(docs, length)
-    salt = np.uint64(length)
-    return starts, mix(least[starts] + salt), spans[starts] + salt
+def _run(length):
+    """Words in the fingerprint of a span of ``length`` words."""
+    return (length + 1) // 2
 
 
-def _signed(x: np.ndarray) -> np.ndarray:
-    return x.view(np.int64)
+class Marks(NamedTuple):
+    """Fingerprints of texts: the text and the place in it of each, and its hash."""
 
+    owner: np.ndarray
+    place: np.ndarray
+    fingerprint: np.ndarray
 
-def _item_spans(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
-    """The benchmark's spans; an item with fewer words than ``span`` is one span."""
+
+def _marks(found: Words, length: int, own: np.ndarray | None = None) -> Marks:
+    """One fingerprint for each run of spans of ``length`` words that share it, in the texts ``own`` (all if None)."""
+    runs = ngrams(found.hashes, _run(length))
+    starts = within_docs(found.docs, length)
+    if own is not None:
+        starts = starts[own[np.searchsorted(found.docs, starts, side="right") - 1]]
+    least, place = runs[starts], starts.copy()
+    for k in range(1, length - _run(length) + 1):
+        other = runs[starts + k]
+        less = other < least  # of equal ones the first stays, in every copy of a span
+        least, place = np.where(less, other, least), np.where(less, starts + k, place)
+    place = np.unique(place)
+    return Marks(np.searchsorted(found.docs, place, side="right") - 1, place, mix(runs[place] + np.uint64(length)).view(np.int64))
+
+
+def _around(found: Words, marks: Marks, length: int) -> list[pa.ListArray]:
+    """Hashes of the words before each fingerprint (nearest first) and after it, as far as a span can reach."""
+    steps = np.arange(length - _run(length))
+    before, after = marks.place[:, None] - 1 - steps, marks.place[:, None] + _run(length) + steps
+    inside = before >= found.docs[marks.owner][:, None], after < found.docs[marks.owner + 1][:, None]
+    return [
+        pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(own.sum(axis=1))), pa.int32()), pa.array(found.hashes[at[own]].view(np.int64)))
+        for at, own in zip((before, after), inside, strict=True)
+    ]
+
+
+def _item_marks(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
+    """The benchmark's fingerprints; an item with fewer words than ``span`` is one span."""
     for batch in batches:
         for chunk in chunks(batch.column("text")):
             found = words(chunk)
-            n_words = np.diff(found.docs)
-            for length in np.unique(np.minimum(n_words[n_words > 0], span)):
-                starts, least, spans = _spans(found.hashes, found.docs, int(length))
-                owner = np.searchsorted(found.docs, starts, side="right") - 1
-                own = (n_words[owner] == length) | (length == span)
-                items = batch.column("item").take(pa.array(owner[own] + chunk.first))
+            lengths = np.minimum(np.diff(found.docs), span)
+            for length in np.unique(lengths[lengths > 0]).tolist():
+                marks = _marks(found, length, lengths == length)
+                items = batch.column("item").take(pa.array(marks.owner + chunk.first))
                 yield pa.RecordBatch.from_arrays(
-                    [items, pa.array(np.full(own.sum(), length, np.int64)), pa.array(_signed(least[own])), pa.array(_signed(spans[own]))],
-                    ["item", "length", "fingerprint", "span"],
+                    [items, pa.array(np.full(len(items), length, np.int64)), pa.array(marks.fingerprint), *_around(found, marks, length)],
+                    ["item", "length", "fingerprint", "before", "after"],
                 )
 
 
 def _candidates(batches: Iterator[pa.RecordBatch], lengths: list[int], known: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Word count of each document and its spans whose fingerprint may be one of the benchmark's."""
-    bits = np.uint64(FILTER_BITS - 1)
+    """Word count of each document and its fingerprints that may be among the benchmark's."""
+    names = [f.name for f in _MARKS.elementType.fields]
+    empty = [pa.array([], pa.int64())] * 3 + [pa.array([], pa.list_(pa.int64()))] * 2
     for batch in batches:
-        counts, sizes, columns = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)], []
+        counts, sizes, columns = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)], [empty]
         for chunk in chunks(batch.column("__text")):
             found = words(chunk)
-            n = len(found.docs) - 1
-            hits = []
+            owners, parts = [np.zeros(0, np.int64)], [empty]
             for length in lengths:
-                starts, least, spans = _spans(found.hashes, found.docs, length)
-                at = least & bits
-                own = np.flatnonzero(known[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8) & 1)
-                owner = np.searchsorted(found.docs, starts[own], side="right") - 1
-                hits.append((owner, starts[own] - found.docs[owner], np.full(len(own), length), _signed(least[own]), _signed(spans[own])))
-            owner, *rest = (np.concatenate(x) for x in zip(*hits, strict=True)) if hits else [np.zeros(0, np.int64)] * 5
-            order = np.argsort(owner, kind="stable")
+                marks = _marks(found, length)
+                at = marks.fingerprint.view(np.uint64) & np.uint64(FILTER_BITS - 1)
+                own = known[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8) & 1 > 0
+                marks = Marks(*(x[own] for x in marks))
+                owners.append(marks.owner)
+                place = marks.place - found.docs[marks.owner]
+                parts.append([pa.array(place), pa.array(np.full(len(place), length)), pa.array(marks.fingerprint), *_around(found, marks, length)])
+            owner = np.concatenate(owners)
+            order = pa.array(np.argsort(owner, kind="stable"))
             counts.append(np.diff(found.docs))
-            sizes.append(np.bincount(owner, minlength=n))
-            columns.append([x[order] for x in rest])
-        fields = [pa.array(np.concatenate(x), pa.int64()) for x in zip(*columns, strict=True)] or [pa.array([], pa.int64())] * 4
-        lists = pa.ListArray.from_arrays(
-            pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()),
-            pa.StructArray.from_arrays(fields, ["start", "length", "fingerprint", "span"]),
-        )
+            sizes.append(np.bincount(owner, minlength=len(found.docs) - 1))
+            columns.append([pa.concat_arrays(x).take(order) for x in zip(*parts, strict=True)])
+        marked = pa.StructArray.from_arrays([pa.concat_arrays(x) for x in zip(*columns, strict=True)], names)
+        lists = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), marked)
         kept = [c for c in batch.schema.names if c != "__text"]
-        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(np.concatenate(counts)), lists], [*kept, "n_words", "windows"])
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(np.concatenate(counts)), lists], [*kept, "n_words", "marks"])
 
 
-def _fingerprint_filter(spans: DataFrame) -> np.ndarray:
-    """Bitmap of the fingerprints in ``spans``: a fixed number of bits, so at most 128 K words reach the driver."""
+def _fingerprint_filter(marks: DataFrame) -> np.ndarray:
+    """Bitmap of the fingerprints in ``marks``: a fixed number of bits, so at most 128 K words reach the driver."""
     bit = F.col("fingerprint").bitwiseAND(FILTER_BITS - 1)
-    rows = spans.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(fingerprint & 63 as int))")).alias("bits"))
+    rows = marks.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(fingerprint & 63 as int))")).alias("bits"))
     table = np.zeros(FILTER_BITS // 64, np.int64)
     for word, value in rows.collect():
         table[word] = value
     return table.view(np.uint8)
 
 
+def _common(a: Column, b: Column) -> Column:
+    """How many values two arrays have in common from the beginning."""
+    differs = F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False)
+    return F.when(differs == 0, F.size(a)).otherwise(differs - 1)
+
+
+def _extended(marks: DataFrame, tests: DataFrame) -> DataFrame:
+    """Stretches of words that texts share with items, from the fingerprints of both: (__row, start, end, items).
+
+    Items that have a fingerprint with the same words around it are compared once, and
+    a text's fingerprint gives one row at most, however many items share it.
+    """
+    alike = tests.groupBy("length", "fingerprint", "before", "after").agg(F.collect_set("item").alias("items"))
+    others = alike.groupBy("length", "fingerprint").agg(F.collect_list(F.struct("before", "after", "items")).alias("others"))
+    run = F.floor((F.col("length") + 1) / 2)
+    reach = F.transform("others", lambda o: F.struct(
+        _common(F.col("before"), o["before"]).alias("left"), _common(F.col("after"), o["after"]).alias("right"), o["items"].alias("items"),
+    ))
+    hits = marks.join(others, ["length", "fingerprint"]).select(
+        "__row", "place", run.alias("run"), F.filter(reach, lambda m: m["left"] + run + m["right"] >= F.col("length")).alias("hits")
+    )
+    # All stretches around a fingerprint overlap in it, so together they are one.
+    return hits.where(F.size("hits") > 0).select(
+        "__row", (F.col("place") - F.array_max("hits.left")).alias("start"),
+        (F.col("place") + F.col("run") + F.array_max("hits.right")).alias("end"), F.flatten("hits.items").alias("items"),
+    )
+
+
 def contamination(docs: DataFrame, items: DataFrame, keep: list[str], text: str = "text", item: str = "item_id", item_text: str = "text", span: int = SPAN) -> DataFrame:
     """How much of each text occurs in the benchmark.
 
@@ -114,17 +165,17 @@ def contamination(docs: DataFrame, items: DataFrame, keep: list[str], text: str
     empty texts have no words.  Items without words, or without an id, match nothing.
     """
     tests = items.select(F.col(item).cast("string").alias("item"), F.col(item_text).alias("text")).where("item is not null")
-    spans = written(tests.mapInArrow(partial(_item_spans, span=span), "item string, length long, fingerprint long, span long"), "benchmark_spans")
-    lengths = sorted(x[0] for x in spans.select("length").distinct().collect())
-    find = partial(_candidates, lengths=lengths, known=_fingerprint_filter(spans))
+    schema = "item string, length long, fingerprint long, before array<long>, after array<long>"
+    theirs = written(tests.mapInArrow(partial(_item_marks, span=span), schema), "benchmark_fingerprints")
+    lengths = sorted(x[0] for x in theirs.select("length").distinct().collect())
+    find = partial(_candidates, lengths=lengths, known=_fingerprint_filter(theirs))
     rows = docs.select(*(F.col(c).alias(f"__{i}") for i, c in enumerate(keep)), F.monotonically_increasing_id().alias("__row"), F.col(text).alias("__text"))
-    schema = StructType([*rows.drop("__text").schema.fields, StructField("n_words", LongType()), StructField("windows", _WINDOWS)])
+    schema = StructType([*rows.drop("__text").schema.fields, StructField("n_words", LongType()), StructField("marks", _MARKS)])
     found = written(rows.mapInArrow(find, schema), "contamination")
 
-    owners = spans.groupBy("fingerprint", "span").agg(F.sort_array(F.collect_set("item")).alias("items"))
-    hits = found.select("__row", F.inline("windows")).join(owners, ["fingerprint", "span"])
+    hits = _extended(found.select("__row", F.inline("marks")), theirs)
     covered = F.aggregate(
-        F.sort_array(F.collect_list(F.struct("start", (F.col("start") + F.col("length")).alias("end")))),
+        F.sort_array(F.collect_list(F.struct("start", "end"))),
         F.struct(F.lit(0).cast("long").alias("reach"), F.lit(0).cast("long").alias("n")),
         lambda seen, x: F.struct(
             F.greatest(seen["reach"], x["end"]).alias("reach"),
@@ -133,7 +184,7 @@ def contamination(docs: DataFrame, items: DataFrame, keep: list[str], text: str
         lambda seen: seen["n"],
     )
     by_row = hits.groupBy("__row").agg(covered.alias("n_hit"), F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
-    return found.drop("windows").join(by_row, "__row", "left").select(
+    return found.drop("marks").join(by_row, "__row", "left").select(
         *(F.col(f"__{i}").alias(c) for i, c in enumerate(keep)),
         "n_words",
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
