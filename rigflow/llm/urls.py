@@ -21,6 +21,7 @@ from rigflow.sources.tables import read_table
 ALLOW, BLOCK = "allow", "block"
 #: URLs that the trees learn from at most; which ones is decided by a hash of the URL.
 TRAINING_ROWS = 50_000
+TRAINING_TASKS = 16
 FEATURES = ["length", "host_length", "labels", "depth", "digits", "hyphens", "entropy", "parameters", "suffix_blocked"]
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -68,6 +69,10 @@ def _entropy(text: Column) -> Column:
     return F.coalesce(F.aggregate(F.array_distinct(chars), F.lit(0.0), lambda total, c: total - share(c) * F.log2(share(c))), F.lit(0.0))
 
 
+def _suffix() -> Column:
+    return F.element_at(F.split("host", r"\."), -1)
+
+
 def lexical_features(urls: DataFrame) -> DataFrame:
     """``urls`` (``url``, ``host``, ``path``) with the features that need no training, and the host's ``suffix``."""
     url = F.coalesce("url", F.lit(""))
@@ -82,20 +87,25 @@ def lexical_features(urls: DataFrame) -> DataFrame:
         "hyphens": count(F.col("host"), "-"),
         "entropy": _entropy(url),
         "parameters": count(url, "&=?"),
-        "suffix": F.element_at(F.split("host", r"\."), -1),
+        "suffix": _suffix(),
     })
 
 
 class UrlFilter:
-    """Trees over ``FEATURES``, fitted on rows with ``url``, ``host``, ``path`` and ``verdict``."""
+    """Trees over ``FEATURES``, fitted on rows with ``url``, ``host``, ``path`` and ``verdict``.
 
-    def __init__(self, labelled: DataFrame, rounds: int = 15, depth: int = 4, prior_rows: float = 20.0):
+    How often a host suffix was blocked is counted over ``counted`` (``host``,
+    ``verdict``): all rows with a verdict, of which ``labelled`` may be a sample.
+    """
+
+    def __init__(self, labelled: DataFrame, counted: DataFrame | None = None, rounds: int = 15, depth: int = 4, prior_rows: float = 20.0):
         blocked = (F.col("verdict") == BLOCK).cast("double")
         share = labelled.agg(F.avg(blocked)).first()[0]
         self.share = 0.0 if share is None else share
         smoothed = (F.sum(blocked) + prior_rows * self.share) / (F.count("*") + prior_rows)
         rows = lexical_features(labelled)
-        self.suffixes = written(rows.groupBy("suffix").agg(smoothed.alias("suffix_blocked")), "url_suffixes")
+        hosts = labelled if counted is None else counted
+        self.suffixes = written(hosts.groupBy(_suffix().alias("suffix")).agg(smoothed.alias("suffix_blocked")), "url_suffixes")
         self.model = None
         if 0 < self.share < 1:
             vectors = self._vectors(rows).select("features", blocked.alias("label"))
@@ -114,12 +124,18 @@ class UrlFilter:
 
 
 def filter_urls(pages: DataFrame, key: str, rules: list[Rule], url: str = "url") -> DataFrame:
-    """(key, host, path, rule, verdict) of every row of ``pages``: the verdict is the rule's, else the trees'."""
+    """(key, host, path, rule, verdict) of every row of ``pages``: the verdict is the rule's, else the trees'.
+
+    NULL, empty and other addresses without ``://`` have an empty host and path and
+    fit no rule.  Repeated rows each come back.  If the rules decide no URL at all,
+    the others are allowed.
+    """
     host, path = split_url(F.col(url))
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), host.alias("host"), path.alias("path"))
     ruled = apply_rules(rows, rules)
-    sample = ruled.where("rule is not null").orderBy(F.xxhash64("url"), "url").limit(TRAINING_ROWS)
-    judged = UrlFilter(written(sample.select("url", "host", "path", "verdict"), "url_labels")).judge(ruled)
+    decided = ruled.where("rule is not null")
+    sample = decided.select("url", "host", "path", "verdict").orderBy(F.xxhash64("url"), "url").limit(TRAINING_ROWS)
+    judged = UrlFilter(written(sample.repartition(TRAINING_TASKS, "url"), "url_labels"), decided).judge(ruled)
     return judged.select(F.col("key").alias(key), "host", "path", "rule", F.coalesce("verdict", "judged").alias("verdict"))
 
 
