@@ -76,20 +76,31 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(F.size(used) > 0, F.size(same) / F.size(used)).otherwise(1.0)
 
 
+def _stretch(rows: DataFrame, key: str) -> Column:
+    """Number of the stretch that a key lies in, rising with the key; -1 for NULL."""
+    n = math.ceil(math.sqrt(rows.count() + 1))
+    quantiles = rows.agg(F.percentile_approx(key, [i / n for i in range(1, n)] or [0.5], 10 * n)).first()[0] or []
+    cuts = sorted(set(quantiles))
+    # Cuts are looked up in two steps, first the group and then the place in it.
+    size = math.isqrt(len(cuts)) + 1
+    groups = [cuts[i : i + size] for i in range(0, len(cuts), size)]
+    up_to = lambda values: F.size(F.filter(values, lambda cut: cut <= F.col(key)))
+    group = up_to(F.from_json(F.lit(json.dumps([g[0] for g in groups])), "array<bigint>"))
+    inside = up_to(F.get(F.from_json(F.lit(json.dumps(groups)), "array<array<bigint>>"), group - 1))
+    return F.when(F.col(key).isNull(), -1).when(group == 0, 0).otherwise((group - 1) * size + inside).cast("long")
+
+
 def with_next(rows: DataFrame, key: str, columns: list[str], derived: dict[str, Column] | None = None) -> DataFrame:
     """``rows`` with ``next_<column>`` from the row that follows in descending ``key``; the first follows the last.
 
     ``derived`` are further columns to add first, which get a ``next_`` of their own.
 
     ``key`` is a whole number; NULL comes last, and rows with one key are ordered by
-    their hash.  The key's range is cut into about as many stretches as a stretch has
-    rows, so neither the stretches nor their list is too much for a task.  Each stretch
-    also gets the first row of the one below it.
+    their hash.  The keys are cut at quantiles into about as many stretches as a stretch
+    has rows, so neither the stretches nor their list is too much for a task, however
+    the keys are spread.  Each stretch also gets the first row of the one below it.
     """
-    span = rows.agg(F.count("*").alias("n"), F.min(key).alias("low"), F.max(key).alias("high")).first()
-    low, high = span.low or 0, span.high or 0
-    width = max(1, math.ceil((high - low + 1) / math.ceil(math.sqrt(span.n + 1))))
-    stretch = F.coalesce(F.floor((F.col(key) - low) / width), F.lit(-1)).cast("long")
+    stretch = _stretch(rows, key)
     derived = derived or {}
     placed = rows.withColumns({"__stretch": stretch, "__borrowed": F.lit(False)} | derived)
     order = Window.orderBy(F.desc("__stretch"))
