@@ -35,6 +35,8 @@ DEPTH = 3
 PLACES = 64
 #: Sketches at least this alike become candidates; well below the threshold, as a sketch only estimates.
 SKETCH_SIMILARITY = 0.5
+#: Members of a bucket with sketches at least this alike stand for each other in later batches.
+COVERED = 0.9
 BLOCK = 2000
 
 
@@ -191,20 +193,39 @@ def _link_bucket(keys: np.ndarray, sketches: np.ndarray, small: bool) -> Iterato
             rest = rest[~like]
 
 
+def _cover(sketches: np.ndarray) -> np.ndarray:
+    """Members of a bucket such that each member is one of them or nearly equals one.
+
+    Unlikeness adds up at most, so a near copy of any member is still a candidate with
+    the member that stands for it.
+    """
+    rest, chosen = np.arange(len(sketches)), []
+    while len(rest):
+        chosen.append(rest[0])
+        rest = rest[(sketches[rest] == sketches[rest[0]]).mean(axis=1) < COVERED]
+    return np.array(chosen)
+
+
 def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate edges from rows sorted by bucket; a bucket that spans batches is carried over by its last member."""
+    """Candidate edges from rows sorted by bucket.
+
+    A bucket that spans batches is carried over: large sets by a cover of its members,
+    small ones, which are compared by their elements, all.
+    """
     carried = None
     for batch in batches:
         if batch.num_rows == 0:
             continue
         bucket, keys = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("bucket", "set"))
         sketches = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint16).reshape(-1, PLACES)
-        if carried and carried[0] == bucket[0]:
-            bucket, keys = np.append(carried[0], bucket), np.append(carried[1], keys)
-            sketches = np.vstack([carried[2], sketches])
+        if carried and carried[0][0] == bucket[0]:
+            bucket, keys, sketches = (np.concatenate(x) for x in zip(carried, (bucket, keys, sketches), strict=True))
         bounds = np.flatnonzero(np.diff(bucket, prepend=bucket[0] - 1, append=bucket[-1] - 1))
         found = [x for a, b in zip(bounds[:-1], bounds[1:], strict=True) for x in _link_bucket(keys[a:b], sketches[a:b], bool(bucket[a] & 1))]
-        carried = bucket[bounds[-2]], keys[bounds[-2]], sketches[bounds[-2]]
+        last = np.arange(bounds[-2], bounds[-1])
+        if not bucket[-1] & 1:
+            last = last[_cover(sketches[last])]
+        carried = bucket[last], keys[last], sketches[last]
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], ["a", "b"])
 

@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,6 +62,32 @@ def test_equals_all_pairs(spark, monkeypatch, block):
     assert sum(a != b for a, b in zip(got, expected, strict=True)) <= 2
 
 
+def test_buckets_across_batches():
+    """Chains of alike sketches in one bucket stay linked however its rows are cut into batches; the sketches are made up."""
+    rng = np.random.default_rng(2)
+    rows = []
+    for chain in range(30):
+        sketch = rng.integers(1, 1 << 16, similar.PLACES, dtype=np.uint16)
+        for step in range(6):  # neighbours differ in 12 of 64 places, the ends in 60
+            rows.append((chain * 10 + step, sketch.copy()))
+            sketch[step * 12 : step * 12 + 12] = rng.integers(1, 1 << 16, len(sketch[step * 12 : step * 12 + 12]), dtype=np.uint16)
+    rows = [rows[i] for i in rng.permutation(len(rows))]
+    for size in (1, 7, len(rows)):
+        batches = [
+            pa.RecordBatch.from_arrays([pa.array([8] * len(part)), pa.array([k for k, _ in part]), pa.array([s.tobytes() for _, s in part])], ["bucket", "set", "sketch"])
+            for part in (rows[i : i + size] for i in range(0, len(rows), size))
+        ]
+        root = {k: k for k, _ in rows}
+        def find(k):
+            while root[k] != k:
+                k = root[k]
+            return k
+        for edges in similar._link(iter(batches)):
+            for a, b in zip(*(edges.column(c).to_pylist() for c in ("a", "b"))):
+                root[max(find(a), find(b))] = min(find(a), find(b))
+        assert {k: find(k) for k in root} == {k: k // 10 * 10 for k in root}
+
+
 def test_recall_by_text_length(spark):
     """Pairs at the threshold or just above it, by the number of five-word runs in the longer text."""
     rng = random.Random(4)
