@@ -110,7 +110,10 @@ def redact(text: Column, spans: Column, mark: str = "<secret>") -> Column:
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with the secrets in ``text`` replaced by a mark, and ``n_chars``, if there, brought up to date."""
+    """``docs`` with the secrets in ``text`` replaced by a mark, and ``n_chars``, if there, brought up to date.
+
+    Every row stays, repeated ones too; NULL, empty and clean texts are unchanged.
+    """
     kinds = scan(F.col("text"), learn_ratios(docs))
     found = docs.withColumn("__spans", F.concat(*kinds.values()))
     out = found.withColumn("text", redact(F.col("text"), F.col("__spans")))
