@@ -7,7 +7,8 @@ replayed micro-batch harmless:
 
 * appends write each batch into its own ``batch_id`` partition with dynamic
   partition overwrite, after removing rows other batches already hold;
-* upserts and aggregates merge into keyed tables with absolute values, so
+* counts are stored for each batch, in its own ``batch_id`` partition;
+* upserts and latest dates merge into keyed tables with absolute values, so
   applying a batch twice gives the same table.
 
 Aggregates that must count late rows use no event-time watermark: state is
@@ -37,15 +38,18 @@ from rigflow.streaming.state import BucketedTable, KeyedTable, replace_by_key
 
 BATCH = "batch_id"
 MONTH = "load_month"
+#: Bytes of new files that a micro-batch takes, or one larger file.
+BATCH_BYTES = 1 << 30
 
 
-def read_stream(spark: SparkSession, t: Tables, name: str, files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, t: Tables, name: str) -> DataFrame:
     """A table read as a stream of its files (schema taken from the table).
 
     A table stored as a folder streams that folder; a single-file table streams
-    its parent folder filtered to that file name.
+    its parent folder filtered to that file name.  Every micro-batch has costs of
+    its own, so their number follows the volume of the feed, not the number of its files.
     """
-    reader = spark.readStream.schema(t.get(name).schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(t.get(name).schema).option("maxBytesPerTrigger", BATCH_BYTES)
     path = t.path(name)
     if fs.is_dir(spark, path):
         return reader.parquet(path)
@@ -64,6 +68,13 @@ def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
         raise query.exception()
 
 
+def store_batch(rows: DataFrame, batch_id: int, path: str) -> None:
+    """Store a batch's rows as its partition of the table in ``path``; a replayed batch replaces its own."""
+    rows.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy(BATCH).parquet(path)
+
+
 # ------------------------------------------------------------------ appends
 
 def idempotent_append(table_root: str, columns: list[str], time_col: str) -> Callable[[DataFrame, int], None]:
@@ -164,9 +175,7 @@ def run_stream_equipment_upsert(spark: SparkSession, tables_dir: str, root: str
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(up.in_scope(F.col(spec.location_col), codes))
         keyed, quarantined = up.split_quarantine(rows, spec.key)
-        quarantined.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy(BATCH).parquet(f"{root}/quarantine")
+        store_batch(quarantined, batch_id, f"{root}/quarantine")
         kept = up.latest_changes(keyed, spec.key, spec.time_col)
         target.add_changes(target.store(kept))
 
@@ -239,15 +248,22 @@ def run_stream_measure_milestones(spark: SparkSession, tables_dir: str, root: st
 
 
 def run_stream_daily_status_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Status changes per day and code over the history stream; late rows still count."""
+    """Status changes per day and code over the history stream; late rows still count.
+
+    Every micro-batch stores its own counts, which are added up when read.
+    """
     t = Tables(spark, tables_dir)
     root = root or new_run_folder(spark, "stream_daily_status_counts")
-    stream = read_stream(spark, t, "status_history")
-    agg = stream.groupBy(
-        F.to_date("hiso_dt_modificacao_status").alias("dia"),
-        F.upper(F.trim("hiso_tx_breve_status")).alias("codigo"),
-    ).agg(F.count(F.lit(1)).alias("n_mudancas"))
-    schema = spark.createDataFrame([], "dia date, codigo string, n_mudancas long").schema
-    table = KeyedTable(spark, f"{root}/daily", ["dia", "codigo"], schema)
-    run_to_end(agg, lambda b, i: table.merge(b, replace_by_key(["dia", "codigo"])), f"{root}/checkpoint", update=True)
-    return table.read()
+    table = f"{root}/daily"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(
+            F.to_date("hiso_dt_modificacao_status").alias("dia"),
+            F.upper(F.trim("hiso_tx_breve_status")).alias("codigo"),
+        ).agg(F.count(F.lit(1)).alias("n_mudancas"))
+        store_batch(counts, batch_id, table)
+
+    run_to_end(read_stream(spark, t, "status_history"), handle, f"{root}/checkpoint")
+    schema = f"dia date, codigo string, n_mudancas long, {BATCH} long"
+    stored = spark.read.schema(schema).parquet(table) if fs.exists(spark, table) else spark.createDataFrame([], schema)
+    return stored.groupBy("dia", "codigo").agg(F.sum("n_mudancas").alias("n_mudancas"))

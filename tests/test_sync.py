@@ -1,6 +1,7 @@
 """Sync and streaming semantics on small tables built here: bookmarks, failures, replays, restarts."""
 
 import datetime as dt
+import os
 import tempfile
 import threading
 from concurrent.futures import ThreadPoolExecutor
@@ -313,7 +314,22 @@ def test_stream_append_restart_is_exactly_once(spark, tables):
     assert again.count() == n1 == 3
 
 
-def test_streams_over_many_micro_batches_equal_batch_results(spark, tables):
+@pytest.fixture()
+def batch_for_each_file(monkeypatch):
+    monkeypatch.setattr(streams, "BATCH_BYTES", 1)
+
+
+@pytest.mark.parametrize("name, feed", [
+    ("daily_status_counts", "status_history"),
+])
+def test_small_files_share_a_micro_batch(spark, tables, name, feed):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert len(spark.read.parquet(f"{tables}/{feed}.parquet").inputFiles()) > 1
+    getattr(streams, f"run_stream_{name}")(spark, tables, root)
+    assert [b for b in os.listdir(f"{root}/checkpoint/commits") if b.isdigit()] == ["0"]
+
+
+def test_streams_over_many_micro_batches_equal_batch_results(spark, tables, batch_for_each_file):
     """History split into several files streams one file per micro-batch; late and repeated rows included."""
     from rigflow.plans.reports import measure_milestones
 
@@ -335,12 +351,13 @@ def test_streams_over_many_micro_batches_equal_batch_results(spark, tables):
     assert got == want and got
     daily = {(r["dia"], r["codigo"]): r["n_mudancas"] for r in streams.run_stream_daily_status_counts(spark, folder).collect()}
     assert sum(daily.values()) == len(rows)
+    assert daily == {(r[0], r[1]): r[2] for r in df.groupBy(F.to_date("hiso_dt_modificacao_status"), F.upper(F.trim("hiso_tx_breve_status"))).count().collect()}
     appended = streams.run_stream_status_history_append(spark, folder)
     batch = spark.read.parquet(f"{folder}/status_history.parquet").where(F.col("hiso_cd_objeto") == "QM1").distinct()
     assert sorted(map(tuple, appended.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
 
 
-def test_backlog_stream_ignores_late_older_versions(spark, odd_dir):
+def test_backlog_stream_ignores_late_older_versions(spark, odd_dir, batch_for_each_file):
     from rigflow.plans.analytics import notification_backlog_by_platform_stage
 
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
