@@ -23,18 +23,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from rigflow.functions.text import norm_code, strip_spaces
+from rigflow.functions.text import strip_spaces
 from rigflow.operators import upsert as up
 from rigflow.plans.analytics import notification_backlog
 from rigflow.plans.history import HISTORY_COLUMNS, LONG_TEXT_COLUMNS
-from rigflow.plans.reports import MILESTONE_CODES, notification_report
+from rigflow.plans.reports import measure_milestones, notification_report
 from rigflow.plans.sync import EQUIPMENT, in_scope_codes, scoped_objects
 from rigflow.functions.versions import latest_order, latest_per_key
 from rigflow.session import new_run_folder
 from rigflow.sources import fs, store
 from rigflow.sources.tables import Tables
 from rigflow.streaming.state import BUCKET as BUCKET_COL
-from rigflow.streaming.state import BucketedTable, KeyedTable, replace_by_key
+from rigflow.streaming.state import BucketedTable, KeyedTable, greatest_by_key
 
 BATCH = "batch_id"
 MONTH = "load_month"
@@ -57,12 +57,9 @@ def read_stream(spark: SparkSession, t: Tables, name: str) -> DataFrame:
     return reader.option("pathGlobFilter", file_name).parquet(folder)
 
 
-def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, update: bool = False) -> None:
+def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process everything available now, then stop; progress is kept in ``checkpoint``."""
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    if update:
-        writer = writer.outputMode("update")
-    query = writer.trigger(availableNow=True).start()
+    query = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -234,16 +231,12 @@ def run_stream_measure_milestones(spark: SparkSession, tables_dir: str, root: st
     """Milestone dates per object maintained from the history stream (state per object, no late-data cut-off)."""
     t = Tables(spark, tables_dir)
     root = root or new_run_folder(spark, "stream_measure_milestones")
-    code = norm_code("hiso_tx_breve_status")
-    stream = read_stream(spark, t, "status_history").where(
-        F.col("hiso_in_status_inativo").isNull() & code.isin(*MILESTONE_CODES)
+    table = KeyedTable(spark, f"{root}/milestones", ["hiso_cd_objeto"], measure_milestones(t.status_history).schema)
+    run_to_end(
+        read_stream(spark, t, "status_history"),
+        lambda batch, _: table.merge(measure_milestones(batch), greatest_by_key(["hiso_cd_objeto"])),
+        f"{root}/checkpoint",
     )
-    agg = stream.groupBy("hiso_cd_objeto").agg(
-        *[F.max(F.when(code == c, F.col("hiso_dt_modificacao_status"))).alias(c.lower()) for c in MILESTONE_CODES]
-    )
-    schema = "hiso_cd_objeto string, ph timestamp_ntz, msuc timestamp_ntz, elim timestamp_ntz, canc timestamp_ntz"
-    table = KeyedTable(spark, f"{root}/milestones", ["hiso_cd_objeto"], spark.createDataFrame([], schema).schema)
-    run_to_end(agg, lambda b, i: table.merge(b, replace_by_key(["hiso_cd_objeto"])), f"{root}/checkpoint", update=True)
     return table.read()
 
 

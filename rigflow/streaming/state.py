@@ -104,3 +104,12 @@ def replace_by_key(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], Data
         return old.join(upd.select(*keys), list(keys), "left_anti").unionByName(upd)
 
     return combine
+
+
+def greatest_by_key(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """Merge rule: each column keeps the greatest value that a key ever had."""
+
+    def combine(old: DataFrame, upd: DataFrame) -> DataFrame:
+        return old.unionByName(upd).groupBy(*keys).agg(*[F.max(c).alias(c) for c in old.columns if c not in keys])
+
+    return combine
