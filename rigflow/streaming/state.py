@@ -91,9 +91,13 @@ class KeyedTable(BucketedTable):
         Returns the touched buckets (at most ``buckets`` numbers).
         """
         bucket = self.bucket_of(*[F.col(k) for k in self.keys])
-        touched = sorted(r[0] for r in updates.select(bucket).distinct().collect())
-        if touched:
-            self.replace(combine(self.read_buckets(touched), updates).withColumn(BUCKET, bucket))
+        updates = updates.persist()
+        try:
+            touched = sorted(r[0] for r in updates.select(bucket).distinct().collect())
+            if touched:
+                self.replace(combine(self.read_buckets(touched), updates).withColumn(BUCKET, bucket))
+        finally:
+            updates.unpersist()
         return touched
 
 

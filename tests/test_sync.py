@@ -330,6 +330,13 @@ def test_small_files_share_a_micro_batch(spark, tables, name, feed):
     assert [b for b in os.listdir(f"{root}/checkpoint/commits") if b.isdigit()] == ["0"]
 
 
+def test_small_files_of_notes_share_a_micro_batch(spark, odd_dir):
+    folder, root = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    spark.read.parquet(f"{odd_dir}/notifications.parquet").repartition(3).write.parquet(f"{folder}/notifications.parquet")
+    streams.run_stream_notification_backlog(spark, folder, root)
+    assert [b for b in os.listdir(f"{root}/checkpoint/commits") if b.isdigit()] == ["0"]
+
+
 def test_streams_over_many_micro_batches_equal_batch_results(spark, tables, batch_for_each_file):
     """History split into several files streams one file per micro-batch; late and repeated rows included."""
     from rigflow.plans.reports import measure_milestones
