@@ -322,6 +322,7 @@ def batch_for_each_file(monkeypatch):
 @pytest.mark.parametrize("name, feed", [
     ("daily_status_counts", "status_history"),
     ("measure_milestones", "status_history"),
+    ("long_text_append", "long_text"),
 ])
 def test_small_files_share_a_micro_batch(spark, tables, name, feed):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
