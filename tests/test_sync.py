@@ -323,6 +323,7 @@ def batch_for_each_file(monkeypatch):
     ("daily_status_counts", "status_history"),
     ("measure_milestones", "status_history"),
     ("long_text_append", "long_text"),
+    ("equipment_upsert", "equipment"),
 ])
 def test_small_files_share_a_micro_batch(spark, tables, name, feed):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
