@@ -212,11 +212,12 @@ TOP_TERMS = 6
 BACKLOG_TOPICS = 10
 
 
-def _stored_words(docs: DataFrame) -> DataFrame:
-    """Each different word of each document (``doc``, ``words``) once, stored."""
-    path = new_run_folder(docs.sparkSession, "document_words")
-    docs.select("doc", F.explode("words").alias("word")).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+def _stored_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents (``doc``, ``words`` and other columns), stored, and each different word of each document once."""
+    path = new_run_folder(docs.sparkSession, "documents")
+    docs.write.parquet(path)
+    docs = docs.sparkSession.read.parquet(path)
+    return docs, docs.select("doc", F.explode("words").alias("word"))
 
 
 def notification_text_topics(notes: DataFrame, long_text: DataFrame, topics: int = TOPICS) -> DataFrame:
@@ -234,14 +235,14 @@ def notification_text_topics(notes: DataFrame, long_text: DataFrame, topics: int
         F.lit("medida").alias("fonte"), F.col("objeto").alias("documento"),
         F.col("telo_cd_tipo_texto").alias("tipo_texto"), "texto",
     )
-    docs = note_docs.unionByName(text_docs).select(
-        F.struct("fonte", "documento", F.coalesce("tipo_texto", F.lit("")).alias("tipo")).alias("doc"), "fonte", "documento", "tipo_texto", words_of(F.col("texto")).alias("words")
-    )
-    words = _stored_words(docs)
+    # A number stands for each document, since it goes with every word through the shuffles.
+    docs, words = _stored_documents(note_docs.unionByName(text_docs).select(
+        F.monotonically_increasing_id().alias("doc"), "fonte", "documento", "tipo_texto", words_of(F.col("texto")).alias("words")
+    ))
     labels = learn_topics(words, topics)
     terms = topic_terms(words, labels, TOP_TERMS)
     named = labels.join(F.broadcast(terms), "topic", "left")
-    return docs.join(named, "doc", "left").select(
+    return docs.drop("words").join(named, "doc", "left").select(
         "fonte", "documento", "tipo_texto", F.coalesce("topic", F.lit(0)).alias("topico"), F.coalesce("weight", F.lit(1.0)).alias("peso"),
         F.coalesce(F.array_join("terms", " "), F.lit("")).alias("termos"),
     )
@@ -259,10 +260,7 @@ def measure_text_topics_by_platform(summary: DataFrame, findings: DataFrame, top
     docs = summary.where(F.col("pend") == 1).select("numero_objeto", "cod_plat", words_of(text).alias("words"), strip_spaces("numero_objeto").alias("__obj")).join(
         found, "__obj", "left"
     ).select(F.col("numero_objeto").alias("doc"), "cod_plat", F.array_union("words", F.coalesce("found", F.array().cast("array<string>"))).alias("words"))
-    path = new_run_folder(docs.sparkSession, "pending_measures")
-    docs.write.parquet(path)
-    docs = docs.sparkSession.read.parquet(path)
-    words = _stored_words(docs)
+    docs, words = _stored_documents(docs)
     labels = learn_topics(words, topics)
     names = topic_terms(words, labels, 1).select("topic", F.col("terms")[0].alias("termo"))
     placed = docs.join(labels, "doc", "left").join(F.broadcast(names), "topic", "left").groupBy("cod_plat", F.coalesce("topic", F.lit(0)).alias("topico")).agg(

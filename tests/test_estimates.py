@@ -2,6 +2,7 @@
 
 import random
 import re
+import pytest
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
@@ -121,3 +122,16 @@ def test_pending_measures_by_topic(spark, sf001):
         sizes[r["topico"]] += r["n_medidas"]
     by_chance = sum(sizes[k] * sum(w in x for x in texts) / len(texts) for k, w in terms.items())
     assert sum(r["n_com_termo"] for r in rows) >= 2 * by_chance > 0
+
+
+def test_topic_documents_go_by_number(spark, sf001, monkeypatch):
+    """A document's keys would go with every word through the shuffles."""
+    class Given(Exception):
+        pass
+
+    def learn(words, topics):
+        raise Given(dict(words.dtypes)["doc"])
+
+    monkeypatch.setattr(learning, "learn_topics", learn)
+    with pytest.raises(Given, match="bigint"):
+        learning.run_notification_text_topics(spark, sf001)
