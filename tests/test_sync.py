@@ -324,6 +324,7 @@ def batch_for_each_file(monkeypatch):
     ("measure_milestones", "status_history"),
     ("long_text_append", "long_text"),
     ("equipment_upsert", "equipment"),
+    ("status_history_append", "status_history"),
 ])
 def test_small_files_share_a_micro_batch(spark, tables, name, feed):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
