@@ -119,9 +119,10 @@ def stream_scoped_append(spark: SparkSession, tables_dir: str, feed: str, key: s
     t = Tables(spark, tables_dir)
     root = root or new_run_folder(spark, f"stream_{feed}_append")
     objects = scoped_objects(t.measures, t.notifications, in_scope_codes(t))
-    stream = read_stream(spark, t, feed)
-    k = strip_spaces(key) if strip_key else F.col(key)
-    scoped = stream.join(objects, k == F.col("__obj"), "left_semi")
+    # The objects are distinct, so the join repeats no row.  Unlike a semi join, an inner one keeps the key
+    # as a column below it; otherwise a sort strips the spaces again at every comparison.
+    keyed = read_stream(spark, t, feed).withColumn("__key", strip_spaces(key) if strip_key else F.col(key))
+    scoped = keyed.join(objects, F.col("__key") == F.col("__obj"))
     table = f"{root}/table"
     run_to_end(scoped, idempotent_append(table, columns, time_col), f"{root}/checkpoint")
     return read_appended(spark, table, columns, t.get(feed))

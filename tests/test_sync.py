@@ -368,6 +368,16 @@ def test_streams_over_many_micro_batches_equal_batch_results(spark, tables, batc
     assert sorted(map(tuple, appended.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
 
 
+def test_stream_append_strips_the_spaces_of_a_key_once(spark, tables, monkeypatch):
+    """The join sorts by a column: an expression would be worked out again at every comparison."""
+    plans = []
+    monkeypatch.setattr(streams, "run_to_end", lambda stream, handler, checkpoint: plans.append(stream))
+    monkeypatch.setattr(streams, "read_stream", lambda spark, t, name: t.get(name))
+    streams.run_stream_long_text_append(spark, tables, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    joins = [line for line in plans[0].hint("merge")._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+    assert joins and "translate(" not in joins[0]
+
+
 def test_backlog_stream_ignores_late_older_versions(spark, odd_dir, batch_for_each_file):
     from rigflow.plans.analytics import notification_backlog_by_platform_stage
 
