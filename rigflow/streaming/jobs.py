@@ -84,10 +84,10 @@ def idempotent_append(table_root: str, columns: list[str], time_col: str) -> Cal
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*columns).distinct().withColumn(MONTH, month).persist()
-        months = [r[0] for r in rows.select(MONTH).distinct().collect()]
-        fresh = rows
+        rows = fresh = batch.select(*columns).distinct().withColumn(MONTH, month)
         if fs.exists(spark, table_root):
+            rows.persist()
+            months = [r[0] for r in rows.select(MONTH).distinct().collect()]
             fresh = rows.subtract(stored_rows(spark, table_root, rows.drop(MONTH).schema, months).where(F.col(BATCH) != batch_id).select(*rows.columns))
         (
             fresh.withColumn(BATCH, F.lit(batch_id).cast("long"))
@@ -118,13 +118,18 @@ def read_appended(spark: SparkSession, table_root: str, columns: list[str], sche
 def stream_scoped_append(spark: SparkSession, tables_dir: str, feed: str, key: str, strip_key: bool, columns: list[str], time_col: str, root: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
     root = root or new_run_folder(spark, f"stream_{feed}_append")
-    objects = scoped_objects(t.measures, t.notifications, in_scope_codes(t))
+    # Kept while the stream runs, so that they are worked out once and not for every micro-batch.  Rebalanced
+    # rows are dealt anew for the join, which lets Spark split an object with very many rows among tasks.
+    objects = scoped_objects(t.measures, t.notifications, in_scope_codes(t)).hint("rebalance").persist()
     # The objects are distinct, so the join repeats no row.  Unlike a semi join, an inner one keeps the key
     # as a column below it; otherwise a sort strips the spaces again at every comparison.
     keyed = read_stream(spark, t, feed).withColumn("__key", strip_spaces(key) if strip_key else F.col(key))
     scoped = keyed.join(objects, F.col("__key") == F.col("__obj"))
     table = f"{root}/table"
-    run_to_end(scoped, idempotent_append(table, columns, time_col), f"{root}/checkpoint")
+    try:
+        run_to_end(scoped, idempotent_append(table, columns, time_col), f"{root}/checkpoint")
+    finally:
+        objects.unpersist()
     return read_appended(spark, table, columns, t.get(feed))
 
 

@@ -368,6 +368,23 @@ def test_streams_over_many_micro_batches_equal_batch_results(spark, tables, batc
     assert sorted(map(tuple, appended.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
 
 
+def test_stream_appends_work_out_the_scoped_objects_once(spark, tables, batch_for_each_file, monkeypatch):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(key):
+        made.add(1)
+        return key
+
+    scoped = streams.scoped_objects
+    expected = scoped(*(spark.read.parquet(f"{tables}/{name}.parquet") for name in ["measures", "notifications"]), sync.in_scope_codes(streams.Tables(spark, tables))).count()
+    monkeypatch.setattr(streams, "scoped_objects", lambda *args: scoped(*args).select(counted.asNondeterministic()("__obj").alias("__obj")))
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert streams.run_stream_status_history_append(spark, tables, root).count() == 3
+    assert len([b for b in os.listdir(f"{root}/checkpoint/commits") if b.isdigit()]) > 1
+    assert made.value == expected > 0
+
+
 def test_stream_append_strips_the_spaces_of_a_key_once(spark, tables, monkeypatch):
     """The join sorts by a column: an expression would be worked out again at every comparison."""
     plans = []
